@@ -6,7 +6,7 @@ code generation and run on the JVM next to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.schema import CORRUPT_FIELD, payload_schema, payload_schema_with_corrupt
@@ -30,11 +30,27 @@ def parse_lenient(text: Column | str) -> Column:
     Text that is not a JSON object, such as a truncated payload or one holding
     Python literals, gives a null struct, so every field reads as null. Spark
     would otherwise keep the fields it read before the error.
+
+    As a single expression this refers to the parse twice; on DataFrames prefer
+    :func:`with_payload`, which parses each row once.
     """
     parsed = parse_flagged(text)
     return F.when(parsed[CORRUPT_FIELD].isNull(), parsed.dropFields(CORRUPT_FIELD))
 
 
+def with_payload(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: ``text`` parsed as :func:`parse_lenient` does, parsing once.
+
+    The raw parse goes into its own projection; Spark does not merge a costly
+    expression into a projection that would evaluate it several times, so the
+    null-out step reads the parsed struct instead of parsing again.
+    """
+    tmp = f"_{out}_raw"
+    df = df.withColumn(tmp, parse_flagged(text))
+    nulled = F.when(F.col(tmp)[CORRUPT_FIELD].isNull(), F.col(tmp).dropFields(CORRUPT_FIELD))
+    return df.withColumn(out, nulled).drop(tmp)
+
+
 def parse_flagged(text: Column | str) -> Column:
     """Parse as :func:`parse_lenient`, keeping the raw text of unparseable input.
 

@@ -9,8 +9,8 @@ what crosses a chunk boundary: the neighbouring row, the number of rows before
 the chunk, the running total before it, or the last value set before it.
 
 The summary holds one row per chunk, so it is tiny next to the events, and it is
-joined back on ``(group, chunk)``. The event rows are shuffled once, by
-``(group, chunk)``, and every later step reuses that partitioning.
+joined back on ``(group, chunk)``. Rows entering a pipeline are written once
+and shuffled by ``(group, chunk)``; later steps keep that partitioning.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.workspace import materialize
+
 CHUNK = "_chunk"
 _BEFORE = "_before"
 _AFTER = "_after"
@@ -70,14 +72,18 @@ class Ordering:
         return Window.partitionBy(*self.group).orderBy(CHUNK)
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        """Add the chunk key and hash-partition rows by ``(group, chunk)``.
+        """Add the chunk key, write the rows once, and hash-partition them by ``(group, chunk)``.
 
-        Call once; the result can go through any number of the operators below
-        (and filters between them) without another shuffle of the event rows.
+        Every operator below reads its input in two branches (the window pass
+        and the chunk summary), and pipelines chain several operators. Writing
+        the rows once means expensive upstream work (scanning, deduplicating and
+        parsing the feed) runs a single time however many branches follow.
+        Call once; later operators and filters reuse the result.
         """
         if CHUNK in df.columns:
             return df
-        return df.withColumn(CHUNK, self.chunk()).repartition(*self.group, CHUNK)
+        staged = materialize(df.withColumn(CHUNK, self.chunk()), "ordered-rows")
+        return staged.repartition(*self.group, CHUNK)
 
     def _join_edges(self, df: DataFrame, edges: DataFrame) -> DataFrame:
         return df.join(edges, [*self.group, CHUNK], "left")

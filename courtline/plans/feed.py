@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.payload import event_time, int_text, parse_lenient
+from courtline.functions.payload import event_time, int_text, with_payload
 from courtline.operators.sequence import Ordering
 from courtline.schema import END_STATE, HEADER_STATE
 
@@ -56,7 +56,7 @@ def feed_events(raw: DataFrame, flag_parse: bool = False) -> DataFrame:
     was a JSON object).
     """
     events = latest_copies(raw)
-    events = events.withColumn("e", parse_lenient("match_element"))
+    events = with_payload(events, "match_element", "e")
     if flag_parse:
         events = events.withColumn("parsed", F.col("e").isNotNull())
     return events.withColumn("seq_num", F.col("e.seqNum")).withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from courtline.functions.flatten import flatten_struct, leaf_columns
 from courtline.functions.payload import (
-    event_time, int_text, parse_flagged, parse_lenient, parse_strict, parsed_ok,
+    event_time, int_text, parse_flagged, parse_strict, parsed_ok, with_payload,
 )
 from courtline.functions.schema_infer import (
     contains, infer_json_schema, schema_table, sorted_ddl,
@@ -97,8 +97,7 @@ def payload_schema_for_type(raw: DataFrame, event_types=SAMPLE_TYPES) -> DataFra
 
 def json_parse_lenient(raw: DataFrame) -> DataFrame:
     """Every row with its payload parsed into one column per leaf, plus ``parsed``."""
-    p = raw.select("_c0", "match_id", "message_id", "match_element",
-                   parse_lenient("match_element").alias("p"))
+    p = with_payload(raw.select("_c0", "match_id", "message_id", "match_element"), "match_element", "p")
     p = p.withColumn("parsed", F.col("p").isNotNull())
     return p.select("_c0", "match_id", "message_id",
                     *leaf_columns(F.col("p"), payload_schema()), "parsed")
@@ -123,14 +122,14 @@ SELECT _c0, match_id, message_id FROM match_feed WHERE contains(match_element, '
 
 def flatten_feed(raw: DataFrame) -> DataFrame:
     """Every row with its payload expanded into ``match_element_<path>`` columns."""
-    p = raw.withColumn("match_element", parse_lenient("match_element"))
+    p = with_payload(raw, "match_element", "match_element")
     return flatten_struct(p, "match_element", sep="_",
                           keep=["_c0", "match_id", "message_id", "ingest_ts"])
 
 
 def flatten_payload(raw: DataFrame) -> DataFrame:
     """Row keys plus the payload expanded into one column per leaf path, no prefix."""
-    p = raw.select("match_id", "message_id", parse_lenient("match_element").alias("match_element"))
+    p = with_payload(raw.select("match_id", "message_id", "match_element"), "match_element", "match_element")
     return flatten_struct(p, "match_element", prefix="", sep="_", keep=["match_id", "message_id"])
 
 

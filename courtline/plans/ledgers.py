@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.plans.feed import MATCH_ORDER, MESSAGE_ORDER, feed_events, headers
+from courtline.plans.feed import MATCH_ORDER, MESSAGE_ORDER, feed_events, is_status
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, js
-from courtline.schema import ACE, OUTCOME_TYPES, TEAM_A, TEAM_B
+from courtline.schema import ACE, HEADER_STATE, OUTCOME_TYPES, TEAM_A, TEAM_B
 
 
 def _flag(cond: Column) -> Column:
@@ -51,16 +51,27 @@ FROM fe2
 # ---------------------------------------------------------- start-anchored ledger
 
 def _start_rows(events: DataFrame) -> DataFrame:
-    """``PointStarted`` rows with neighbours and serve numbers, still chunk-partitioned."""
-    ev = events.select(
+    """``PointStarted`` rows with neighbours and serve numbers, still chunk-partitioned.
+
+    The narrow event columns (with the header's player names on header rows)
+    are written once and read by every branch (window pass, chunk summaries,
+    header), so the feed is parsed a single time.
+    """
+    ms = "e.matchStatus"
+    header_row = is_status(HEADER_STATE)
+    ev = MATCH_ORDER.prepare(events.select(
         "match_id", "message_id", "seq_num", "event_type",
         F.col("e.server.team").alias("server_team"),
         F.col("e.details.scoredBy").alias("scored_by"),
-    )
-    ev = MATCH_ORDER.neighbours(ev, ["event_type", "scored_by"])
+        F.when(header_row, F.struct(F.col(f"{ms}.teamAPlayer1").alias("player_a"),
+                                    F.col(f"{ms}.teamBPlayer1").alias("player_b"))).alias("header"),
+    ))
+    players = (ev.where(F.col("header").isNotNull()).groupBy("match_id")
+               .agg(F.min_by("header", F.struct("seq_num", "message_id")).alias("h"))
+               .select("match_id", "h.player_a", "h.player_b"))
+    ev = MATCH_ORDER.neighbours(ev.drop("header"), ["event_type", "scored_by"])
     starts = ev.where(F.col("event_type") == F.lit("PointStarted"))
     starts = MATCH_ORDER.number(starts, "serve_id")
-    players = headers(events).select("match_id", "player_a", "player_b")
     starts = MATCH_ORDER.attach(starts, players, "inner")
     nxt = F.col("next_event_type")
     return starts.select(

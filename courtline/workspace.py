@@ -37,3 +37,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as parquet in a new run folder and return a scan of it.
+
+    Used where a plan reads the same parsed rows in several branches: Spark
+    prunes columns per branch, so the branches would not share one shuffle and
+    would each scan and parse the raw feed again. A written table is read
+    column-pruned by every branch instead, and survives executor loss.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
