@@ -18,7 +18,7 @@ from courtline.functions.payload import (
 from courtline.functions.schema_infer import (
     contains, infer_json_schema, schema_table, sorted_ddl,
 )
-from courtline.plans.feed import feed_events, keyed, latest_copies
+from courtline.plans.feed import feed_events, keyed, latest_copies, latest_per_key
 from courtline.plans.feed_sql import FEED_EVENTS, QUOTE_FIX, event_time as sql_event_time, js, jn
 from courtline.plans.ledgers import SERVE_NUMBER_COLUMNS, outcome_rows, with_serve_number
 from courtline.plans.scores import repair_scores
@@ -364,6 +364,79 @@ SELECT match_id, message_id, seq_num, event_type, {sql_event_time(js('timestamp'
 FROM fe2 WHERE j IS NOT NULL
 """
 
+# ------------------------------------------------------------- upsert merge
+
+BATCH_COLUMN = "batch_hour"
+COMMIT_COLUMN = "commit"
+
+
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def apply_hourly_batches(spark: SparkSession, raw: DataFrame, base: str, until=None) -> None:
+    """Merge every not-yet-applied hourly batch of the feed into the keyed table at ``base``.
+
+    Batches are UTC hours of ``ingest_ts``; those received before ``until``
+    (all when None) are applied. Each batch is reduced to its latest copy per
+    key. One run writes the pending batches as a new commit folder
+    ``<base>/commits/commit=<n>`` and then records the batch hours it holds in
+    ``<base>/progress/commit=<n>``; the progress record is the commit point. A
+    restart skips recorded batches and overwrites a commit folder that a crash
+    left without a record, so no batch is applied twice. All pending hours go
+    in one distributed job rather than one job per hour.
+    """
+    # Hours since the epoch in UTC, whatever the session time zone.
+    rows = keyed(raw).withColumn(
+        BATCH_COLUMN, F.floor(F.unix_micros("ingest_ts") / F.lit(3_600_000_000)).cast("bigint"))
+    if until is not None:
+        rows = rows.where(F.col("ingest_ts") < F.lit(until))
+    progress = _read_if_present(spark, f"{base}/progress")
+    commit = 0
+    if progress is not None:
+        rows = rows.join(progress.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
+        commit = (progress.agg(F.max(COMMIT_COLUMN)).first()[0] or 0) + 1
+    winners = latest_per_key(rows, [BATCH_COLUMN, "match_id", "message_id"],
+                             [F.col("ingest_ts").desc(), F.col("_c0").desc()])
+    data_path = f"{base}/commits/{COMMIT_COLUMN}={commit}"
+    winners.select("match_id", "message_id", "_c0", "ingest_ts", "match_element", BATCH_COLUMN).write.mode(
+        "overwrite").parquet(data_path)
+    batches = spark.read.parquet(data_path).select(BATCH_COLUMN).distinct()
+    batches.write.mode("overwrite").parquet(f"{base}/progress/{COMMIT_COLUMN}={commit}")
+
+
+def keyed_table(spark: SparkSession, base: str) -> DataFrame:
+    """The merged table: per key, the latest received row over all committed batches."""
+    progress = spark.read.parquet(f"{base}/progress").select(COMMIT_COLUMN).distinct()
+    log = spark.read.parquet(f"{base}/commits").join(progress, COMMIT_COLUMN, "left_semi")
+    latest = latest_per_key(log, ["match_id", "message_id"], [F.col("ingest_ts").desc(), F.col("_c0").desc()])
+    return latest.select("match_id", "message_id", F.col("_c0").alias("kept_c0"), "ingest_ts", "match_element")
+
+
+def feed_upsert_merge(spark: SparkSession, raw: DataFrame, base: str | None = None) -> DataFrame:
+    """Apply the feed in hourly batches as upserts into a keyed message table and
+    return the final table. Calling again with the same ``base`` resumes after
+    the batches already applied."""
+    base = base or run_dir(spark, "feed-upsert")
+    apply_hourly_batches(spark, raw, base)
+    return keyed_table(spark, base)
+
+
+FEED_UPSERT_MERGE_SQL = """
+WITH k AS (
+  SELECT *, TRY_CAST(trim(message_id) AS BIGINT) AS msg FROM match_feed
+  WHERE TRY_CAST(trim(message_id) AS BIGINT) IS NOT NULL
+)
+SELECT match_id, msg AS message_id, _c0 AS kept_c0, ingest_ts, match_element FROM k
+QUALIFY row_number() OVER (PARTITION BY match_id, msg ORDER BY ingest_ts DESC, _c0 DESC) = 1
+"""
+
+
 # ------------------------------------------------------------ the CSV job
 
 
@@ -444,6 +517,10 @@ def feed_curate_job(spark, folder: str) -> DataFrame:
     return feed_curate(spark, read_match_feed(spark, folder))
 
 
+def feed_upsert_merge_job(spark, folder: str) -> DataFrame:
+    return feed_upsert_merge(spark, read_match_feed(spark, folder))
+
+
 def match_feed_job_run(spark, folder: str) -> DataFrame:
     return match_feed_job(spark, read_match_feed(spark, folder))
 
