@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.workspace import materialize
+from courtline.workspace import bucketed
 
 CHUNK = "_chunk"
 _BEFORE = "_before"
@@ -72,24 +72,92 @@ class Ordering:
         return Window.partitionBy(*self.group).orderBy(CHUNK)
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        """Add the chunk key, write the rows once, and hash-partition them by ``(group, chunk)``.
+        """Add the chunk key and write the rows once, bucketed by ``(group, chunk)``.
 
         Every operator below reads its input in two branches (the window pass
         and the chunk summary), and pipelines chain several operators. Writing
         the rows once means expensive upstream work (scanning, deduplicating and
-        parsing the feed) runs a single time however many branches follow.
-        Call once; later operators and filters reuse the result.
+        parsing the feed) runs a single time, and the bucketed table is read
+        already partitioned by ``(group, chunk)``, so no branch shuffles the rows
+        again. Call once; later operators and filters reuse the result.
         """
         if CHUNK in df.columns:
             return df
-        staged = materialize(df.withColumn(CHUNK, self.chunk()), "ordered-rows")
-        return staged.repartition(*self.group, CHUNK)
+        return bucketed(df.withColumn(CHUNK, self.chunk()), [*self.group, CHUNK], "ordered-rows")
+
+    def restage(self, df: DataFrame) -> DataFrame:
+        """Write rows that already carry the chunk key again, bucketed.
+
+        An ordered pass reads its input twice (rows and chunk summaries); when
+        that input is itself the output of earlier passes, staging it first
+        keeps Spark from computing those earlier passes once per branch.
+        """
+        return bucketed(df, [*self.group, CHUNK], "ordered-rows")
 
     def _join_edges(self, df: DataFrame, edges: DataFrame) -> DataFrame:
         return df.join(edges, [*self.group, CHUNK], "left")
 
     # -- operators -------------------------------------------------------
 
+    def scan(self, df: DataFrame, *, neighbours: Seq[str] = (), prev_prefix: str = "prev_",
+             next_prefix: str = "next_", sums: dict[str, Column] | None = None,
+             lasts: dict[str, Column] | None = None) -> DataFrame:
+        """One ordered pass computing several things at once.
+
+        * ``neighbours``: the preceding and following row's values of these
+          columns, as ``prev_<c>`` and ``next_<c>`` (null at the ends of a group);
+        * ``sums``: ``name -> value``, the running sum of ``value`` (nulls as 0)
+          over the group's rows up to and including this one;
+        * ``lasts``: ``name -> value``, the last non-null ``value`` among the
+          group's strictly earlier rows.
+
+        All results share one window pass over each ``(group, chunk)``, one
+        aggregate giving each chunk's summary, one window over the summaries in
+        chunk order, and one join of the (small) summaries back to the rows.
+        """
+        sums, lasts = dict(sums or {}), dict(lasts or {})
+        df = self.prepare(df)
+        base_cols = list(df.columns)
+        work = df.select("*", *[F.coalesce(v.cast("bigint"), F.lit(0)).alias(f"_s{i}")
+                                for i, v in enumerate(sums.values())],
+                         *[v.alias(f"_l{i}") for i, v in enumerate(lasts.values())])
+        w = self.window()
+        before_me = w.rowsBetween(Window.unboundedPreceding, -1)
+        upto_me = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        packed = F.struct(*[F.col(c) for c in neighbours]) if neighbours else None
+        win, aggs, carry = [], [], []
+        if neighbours:
+            win += [F.lag(packed).over(w).alias("_prev_in"), F.lead(packed).over(w).alias("_next_in")]
+            aggs += [F.min_by(packed, self.key()).alias("_head"), F.max_by(packed, self.key()).alias("_tail")]
+        for i in range(len(sums)):
+            win.append(F.sum(f"_s{i}").over(upto_me).alias(f"_s{i}_in"))
+            aggs.append(F.sum(f"_s{i}").alias(f"_s{i}_t"))
+        for i in range(len(lasts)):
+            win.append(F.last(f"_l{i}", ignorenulls=True).over(before_me).alias(f"_l{i}_in"))
+            aggs.append(F.max_by(f"_l{i}", F.when(F.col(f"_l{i}").isNotNull(), self.key())).alias(f"_l{i}_t"))
+        inner = work.select("*", *win)
+        wc = self.chunk_window()
+        wc_before = wc.rowsBetween(Window.unboundedPreceding, -1)
+        if neighbours:
+            carry += [F.lag("_tail").over(wc).alias("_before"), F.lead("_head").over(wc).alias("_after")]
+        for i in range(len(sums)):
+            carry.append(F.coalesce(F.sum(f"_s{i}_t").over(wc_before), F.lit(0)).alias(f"_s{i}_off"))
+        for i in range(len(lasts)):
+            carry.append(F.last(f"_l{i}_t", ignorenulls=True).over(wc_before).alias(f"_l{i}_carry"))
+        edges = work.groupBy(*self.group, CHUNK).agg(*aggs).select(*self.group, CHUNK, *carry)
+        out = self._join_edges(inner, edges)
+        results = []
+        if neighbours:
+            prev = F.coalesce(F.col("_prev_in"), F.col(_BEFORE))
+            nxt = F.coalesce(F.col("_next_in"), F.col(_AFTER))
+            results += [prev[c].alias(prev_prefix + c) for c in neighbours]
+            results += [nxt[c].alias(next_prefix + c) for c in neighbours]
+        for i, name in enumerate(sums):
+            results.append((F.col(f"_s{i}_in") + F.col(f"_s{i}_off")).cast("bigint").alias(name))
+        for i, name in enumerate(lasts):
+            results.append(F.coalesce(F.col(f"_l{i}_in"), F.col(f"_l{i}_carry")).alias(name))
+        return out.select(*base_cols, *results)
+
     def neighbours(self, df: DataFrame, columns: Seq[str], prev_prefix: str = "prev_",
                    next_prefix: str = "next_") -> DataFrame:
         """Add the immediately preceding and following row's ``columns``.
@@ -97,78 +165,19 @@ class Ordering:
         Null at a group's first (last) row. Works like ``lag``/``lead`` by one
         over the whole group.
         """
-        df = self.prepare(df)
-        packed = F.struct(*[F.col(c) for c in columns])
-        w = self.window()
-        inner = df.select("*", F.lag(packed).over(w).alias("_prev_in"),
-                          F.lead(packed).over(w).alias("_next_in"))
-        edges = df.groupBy(*self.group, CHUNK).agg(
-            F.min_by(packed, self.key()).alias("_head"), F.max_by(packed, self.key()).alias("_tail")
-        )
-        wc = self.chunk_window()
-        edges = edges.select(*self.group, CHUNK, F.lag("_tail").over(wc).alias(_BEFORE),
-                             F.lead("_head").over(wc).alias(_AFTER))
-        out = self._join_edges(inner, edges)
-        prev = F.coalesce(F.col("_prev_in"), F.col(_BEFORE))
-        nxt = F.coalesce(F.col("_next_in"), F.col(_AFTER))
-        lifted = [prev[c].alias(prev_prefix + c) for c in columns] + [
-            nxt[c].alias(next_prefix + c) for c in columns
-        ]
-        return out.select(*[c for c in df.columns], *lifted)
+        return self.scan(df, neighbours=columns, prev_prefix=prev_prefix, next_prefix=next_prefix)
 
     def number(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``name``: the row's 1-based position in its group."""
-        df = self.prepare(df)
-        inner = df.withColumn("_pos_in", F.row_number().over(self.window()))
-        edges = df.groupBy(*self.group, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
-        edges = edges.select(
-            *self.group, CHUNK,
-            F.coalesce(
-                F.sum("_n").over(self.chunk_window().rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ).alias(_BEFORE),
-        )
-        out = self._join_edges(inner, edges)
-        return out.select(*df.columns, (F.col("_pos_in") + F.col(_BEFORE)).cast("bigint").alias(name))
+        return self.scan(df, sums={name: F.lit(1)})
 
     def running_sum(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
-        df = self.prepare(df).withColumn("_v", F.coalesce(value.cast("bigint"), F.lit(0)))
-        inner = df.withColumn(
-            "_run_in",
-            F.sum("_v").over(self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-        edges = df.groupBy(*self.group, CHUNK).agg(F.sum("_v").alias("_t"))
-        edges = edges.select(
-            *self.group, CHUNK,
-            F.coalesce(
-                F.sum("_t").over(self.chunk_window().rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ).alias(_BEFORE),
-        )
-        out = self._join_edges(inner, edges)
-        cols = [c for c in df.columns if c != "_v"]
-        return out.select(*cols, (F.col("_run_in") + F.col(_BEFORE)).cast("bigint").alias(name))
+        return self.scan(df, sums={name: value})
 
     def last_before(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the last non-null ``value`` among the group's strictly earlier rows."""
-        df = self.prepare(df).withColumn("_v", value)
-        inner = df.withColumn(
-            "_last_in",
-            F.last("_v", ignorenulls=True).over(self.window().rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        edges = df.groupBy(*self.group, CHUNK).agg(
-            F.max_by("_v", F.when(F.col("_v").isNotNull(), self.key())).alias("_t")
-        )
-        edges = edges.select(
-            *self.group, CHUNK,
-            F.last("_t", ignorenulls=True)
-            .over(self.chunk_window().rowsBetween(Window.unboundedPreceding, -1))
-            .alias(_BEFORE),
-        )
-        out = self._join_edges(inner, edges)
-        cols = [c for c in df.columns if c != "_v"]
-        return out.select(*cols, F.coalesce(F.col("_last_in"), F.col(_BEFORE)).alias(name))
+        return self.scan(df, lasts={name: value})
 
     def attach(self, df: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join a one-row-per-group table to the rows without reshuffling them by group.

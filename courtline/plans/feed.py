@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions.payload import event_time, int_text, with_payload
 from courtline.operators.sequence import Ordering
 from courtline.schema import END_STATE, HEADER_STATE
+from courtline.workspace import materialize
 
 GROUP = ("match_id",)
 
@@ -64,6 +65,18 @@ def feed_events(raw: DataFrame, flag_parse: bool = False) -> DataFrame:
     )
 
 
+def staged_events(raw: DataFrame) -> DataFrame:
+    """Feed events parsed once and written to the shared folder, then scanned.
+
+    For jobs that read the events in several branches (per-match counts, the
+    header, the winner): without staging, each branch would scan, deduplicate
+    and parse the raw feed again. Parquet keeps the parsed payload column by
+    column, so each branch reads only the payload fields it uses.
+    """
+    cols = ["_c0", "match_id", "message_id", "ingest_ts", "seq_num", "event_type", "e"]
+    return materialize(feed_events(raw).select(*cols), "feed-events")
+
+
 def is_type(name: str) -> Column:
     return F.col("event_type") == F.lit(name)
 

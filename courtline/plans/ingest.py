@@ -20,7 +20,7 @@ from courtline.functions.schema_infer import (
 )
 from courtline.plans.feed import feed_events, keyed, latest_copies, latest_per_key
 from courtline.plans.feed_sql import FEED_EVENTS, QUOTE_FIX, event_time as sql_event_time, js, jn
-from courtline.plans.ledgers import SERVE_NUMBER_COLUMNS, outcome_rows, with_serve_number
+from courtline.plans.ledgers import SERVE_NUMBER_COLUMNS, outcome_rows
 from courtline.plans.scores import repair_scores
 from courtline.schema import CORRUPT_FIELD, EVENT_TYPES, payload_schema
 from courtline.sources.csv_export import (
@@ -454,7 +454,7 @@ def match_feed_job(spark: SparkSession, raw: DataFrame) -> DataFrame:
     events = feed_events(typed)
     events.write.parquet(f"{base}/events")
     parsed = spark.read.parquet(f"{base}/events")
-    with_serve_number(outcome_rows(parsed)).select(*SERVE_NUMBER_COLUMNS).write.parquet(f"{base}/serve_number")
+    outcome_rows(parsed, serve_numbers=True).select(*SERVE_NUMBER_COLUMNS).write.parquet(f"{base}/serve_number")
     repair_scores(parsed).write.parquet(f"{base}/set_score_repair")
     return spark.read.parquet(f"{base}/serve_number")
 

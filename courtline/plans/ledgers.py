@@ -69,9 +69,10 @@ def _start_rows(events: DataFrame) -> DataFrame:
     players = (ev.where(F.col("header").isNotNull()).groupBy("match_id")
                .agg(F.min_by("header", F.struct("seq_num", "message_id")).alias("h"))
                .select("match_id", "h.player_a", "h.player_b"))
-    ev = MATCH_ORDER.neighbours(ev.drop("header"), ["event_type", "scored_by"])
+    # One ordered pass: neighbours of every event, and each start's number among starts.
+    is_start = (F.col("event_type") == F.lit("PointStarted")).cast("int")
+    ev = MATCH_ORDER.scan(ev.drop("header"), neighbours=["event_type", "scored_by"], sums={"serve_id": is_start})
     starts = ev.where(F.col("event_type") == F.lit("PointStarted"))
-    starts = MATCH_ORDER.number(starts, "serve_id")
     starts = MATCH_ORDER.attach(starts, players, "inner")
     nxt = F.col("next_event_type")
     return starts.select(
@@ -101,7 +102,7 @@ def serve_ledger(raw: DataFrame) -> DataFrame:
 
 def second_serve_flag(raw: DataFrame) -> DataFrame:
     """The serve ledger plus ``second_serve``: the previous serve of the match was a fault."""
-    rows = _start_rows(feed_events(raw))
+    rows = MATCH_ORDER.restage(_start_rows(feed_events(raw)))
     rows = MATCH_ORDER.neighbours(rows, ["point_fault"])
     return rows.select(
         "match_id", "serve_id", "server",
@@ -148,20 +149,35 @@ FROM led
 
 # ------------------------------------------------------------------ outcome ledger
 
-def outcome_rows(events: DataFrame) -> DataFrame:
-    """Outcome-ledger rows (still chunk-partitioned) from feed events."""
+def _fault_state() -> Column:
+    """True on a fault, false on any other non-let row, null on a let (which carries)."""
+    t = F.col("event_type")
+    return F.when(t != F.lit("PointLet"), t == F.lit("PointFault"))
+
+
+def outcome_rows(events: DataFrame, serve_numbers: bool = False) -> DataFrame:
+    """Outcome-ledger rows (still chunk-partitioned) from feed events.
+
+    With ``serve_numbers`` the same ordered pass also adds ``serve_number``:
+    2 exactly when the latest earlier non-let row is a fault. A let carries the
+    serve number over; a physio row or a scored point resets it to a first
+    serve. Nothing carries from one match into another.
+    """
     ev = events.where(F.col("event_type").isin(*OUTCOME_TYPES)).select(
         "match_id", "message_id", "event_type",
         F.col("e.server.team").alias("server_team"),
         F.col("e.details.scoredBy").alias("scored_by"),
     )
-    ev = MESSAGE_ORDER.number(ev, "serve_id")
+    lasts = {"_after_fault": _fault_state()} if serve_numbers else {}
+    ev = MESSAGE_ORDER.scan(ev, sums={"serve_id": F.lit(1)}, lasts=lasts)
     t = F.col("event_type")
     scored = t == F.lit("PointScored")
+    extra = ([F.when(F.col("_after_fault"), F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("serve_number")]
+             if serve_numbers else [])
     return ev.select(
         "match_id", "message_id", "_chunk", "event_type", "server_team",
         _flag(t == F.lit("PhysioCalled")).alias("physio_called"),
-        "serve_id",
+        "serve_id", *extra,
         _flag(t == F.lit("PointFault")).alias("point_fault"),
         _flag(t == F.lit("PointLet")).alias("point_let"),
         _flag(scored & (F.col("scored_by") == F.lit(TEAM_A))).alias("team_a_scored"),
@@ -170,14 +186,8 @@ def outcome_rows(events: DataFrame) -> DataFrame:
 
 
 def with_serve_number(rows: DataFrame) -> DataFrame:
-    """Add ``serve_number``: 2 exactly when the latest earlier non-let row is a fault.
-
-    A let carries the serve number over; a physio row or a scored point resets
-    it to a first serve. Nothing carries from one match into another.
-    """
-    t = F.col("event_type")
-    fault_state = F.when(t != F.lit("PointLet"), t == F.lit("PointFault"))
-    rows = MESSAGE_ORDER.last_before(rows, fault_state, "_after_fault")
+    """Add ``serve_number`` to rows holding ``event_type`` (one ordered pass)."""
+    rows = MESSAGE_ORDER.last_before(rows, _fault_state(), "_after_fault")
     return rows.withColumn(
         "serve_number", F.when(F.col("_after_fault"), F.lit(2)).otherwise(F.lit(1)).cast("bigint")
     ).drop("_after_fault")
@@ -196,12 +206,12 @@ def outcome_ledger(raw: DataFrame) -> DataFrame:
 
 def serve_number(raw: DataFrame) -> DataFrame:
     """The outcome ledger plus the first/second serve number, carried through lets."""
-    return with_serve_number(outcome_rows(feed_events(raw))).select(*SERVE_NUMBER_COLUMNS)
+    return outcome_rows(feed_events(raw), serve_numbers=True).select(*SERVE_NUMBER_COLUMNS)
 
 
 def first_serve_stats(raw: DataFrame) -> DataFrame:
     """Per match and serving side: first serves, first-serve faults, in-rate, double faults."""
-    rows = with_serve_number(outcome_rows(feed_events(raw)))
+    rows = outcome_rows(feed_events(raw), serve_numbers=True)
     rows = rows.where(F.col("server_team").isin(TEAM_A, TEAM_B))
     first = F.col("serve_number") == 1
     t = F.col("event_type")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.payload import event_time, millis_between, seconds_between
 from courtline.plans.feed import (
+    staged_events,
     MATCH_ORDER, MESSAGE_ORDER, feed_events, headers, is_status, winners, with_event_time,
 )
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, event_time as sql_event_time, js
@@ -126,7 +127,7 @@ EVENT_TYPE_PIVOT_SQL = FEED_EVENTS + "\nSELECT match_id, " + ", ".join(
 def match_summary(raw: DataFrame) -> DataFrame:
     """One row per match: players, points, aces, double faults, faults, lets, physio calls,
     winner and the span of payload times."""
-    ev = with_event_time(feed_events(raw))
+    ev = with_event_time(staged_events(raw))
     t = F.col("event_type")
     scored = t == F.lit("PointScored")
     ptype = F.col("e.details.pointType")
@@ -186,7 +187,7 @@ def longest_point_streak(raw: DataFrame) -> DataFrame:
     ev = feed_events(raw).where(F.col("event_type") == F.lit("PointScored")).select(
         "match_id", "message_id", F.col("e.details.scoredBy").alias("scorer")
     )
-    ev = MESSAGE_ORDER.neighbours(ev, ["scorer"], next_prefix="_next_")
+    ev = MESSAGE_ORDER.restage(MESSAGE_ORDER.neighbours(ev, ["scorer"], next_prefix="_next_"))
     team = F.col("scorer").isin(TEAM_A, TEAM_B)
     starts = ~(team & F.coalesce(F.col("prev_scorer") == F.col("scorer"), F.lit(False)))
     ev = MESSAGE_ORDER.running_sum(ev, starts.cast("int"), "run")

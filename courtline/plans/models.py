@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from courtline.functions.payload import int_text
 from courtline.operators.ranking import global_position
 from courtline.operators.sequence import Ordering
-from courtline.plans.feed import MESSAGE_ORDER, decided_matches, feed_events, headers
-from courtline.plans.ledgers import with_serve_number
+from courtline.plans.feed import MESSAGE_ORDER, decided_matches, feed_events, headers, staged_events
 from courtline.plans.scores import last_scored
 from courtline.schema import ACE, OUTCOME_TYPES, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players
@@ -83,7 +82,7 @@ def _server_relative(points_a: Column, points_b: Column, server: Column) -> tupl
 def serve_rows(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Every serve (a fault or a scored point) with its serve number, the score
     before it, match context and the server's registered hand and country."""
-    events = feed_events(raw)
+    events = staged_events(raw)
     scored = F.col("event_type") == "PointScored"
     ev = events.where(F.col("event_type").isin(*OUTCOME_TYPES)).select(
         "match_id", "message_id", "event_type",
@@ -99,8 +98,10 @@ def serve_rows(raw: DataFrame, players: DataFrame) -> DataFrame:
             F.coalesce(F.size("e.score.previousSetsScore"), F.lit(0)).alias("sets_done"),
         )).alias("score"),
     )
-    ev = with_serve_number(ev)
-    ev = MESSAGE_ORDER.last_before(ev, F.col("score"), "before")
+    t = F.col("event_type")
+    ev = MESSAGE_ORDER.scan(ev, lasts={"_after_fault": F.when(t != "PointLet", t == "PointFault"),
+                                       "before": F.col("score")})
+    ev = ev.withColumn("serve_number", F.when(F.col("_after_fault"), 2).otherwise(1).cast("bigint"))
     serves = ev.where(F.col("event_type").isin("PointFault", "PointScored"))
     h = headers(events).select("match_id", "num_sets", int_text("player_a_id").alias("a_id"),
                                int_text("player_b_id").alias("b_id"))
@@ -149,8 +150,7 @@ def _player_history(events: DataFrame) -> DataFrame:
     pm = sides.join(per_side, ["match_id", "side"], "left").na.fill(0, ["served", "won"])
     pm = global_position(pm, [F.col("header_time").asc_nulls_last(), F.col("match_id"), F.col("side")])
     order = Ordering.by(["player_id"], ["pos"])
-    pm = order.running_sum(pm, F.col("served"), "_served_to")
-    pm = order.running_sum(pm, F.col("won"), "_won_to")
+    pm = order.scan(pm, sums={"_served_to": F.col("served"), "_won_to": F.col("won")})
     return pm.select("match_id", "side", "player_id",
                      (F.col("_served_to") - F.col("served")).alias("prior_served"),
                      (F.col("_won_to") - F.col("won")).alias("prior_won"))
@@ -162,7 +162,7 @@ def point_win_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     rows = serve_rows(raw, players).where(
         (F.col("event_type") == "PointScored") & F.col("server_team").isin(TEAM_A, TEAM_B)
         & F.col("scored_by").isin(TEAM_A, TEAM_B))
-    hist = _player_history(feed_events(raw)).select(
+    hist = _player_history(staged_events(raw)).select(
         "match_id", F.col("side").alias("server_team"), "prior_served", "prior_won")
     rows = rows.join(hist, ["match_id", "server_team"], "left")
     rows = rows.withColumn("server_won", (F.col("scored_by") == F.col("server_team")).cast("double")).withColumn(
@@ -179,7 +179,7 @@ def point_win_model(raw: DataFrame, players: DataFrame) -> DataFrame:
 def match_outcome_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Chance that side A wins each decided match, from the first set's result and both
     players' win records in earlier matches."""
-    events = feed_events(raw)
+    events = staged_events(raw)
     decided = decided_matches(events)
     first = last_scored(events).select(
         "match_id", F.col("history")[0].alias("s1"))
@@ -191,8 +191,7 @@ def match_outcome_model(raw: DataFrame, players: DataFrame) -> DataFrame:
                     (F.col("winner") == TEAM_B).cast("long").alias("won")))
     sides = global_position(sides, [F.col("header_time").asc_nulls_last(), F.col("match_id"), F.col("player_id")])
     order = Ordering.by(["player_id"], ["pos"])
-    sides = order.number(sides, "_n")
-    sides = order.running_sum(sides, F.col("won"), "_w")
+    sides = order.scan(sides, sums={"_n": F.lit(1), "_w": F.col("won")})
     prior = sides.select("match_id", "player_id", (F.col("_n") - 1).alias("prior_matches"),
                          (F.col("_w") - F.col("won")).alias("prior_wins"))
     pa = prior.select("match_id", F.col("player_id").alias("player_a_num"),

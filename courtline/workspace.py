@@ -50,3 +50,19 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` once as a table bucketed by ``keys`` and return a scan of it.
+
+    A bucketed scan is already hash-partitioned by ``keys``, so every later
+    window, aggregate or join on those keys reads its bucket in place instead
+    of shuffling the rows again, however many branches read the table. The
+    table lives under a new run folder and is registered under a unique name.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    name = "courtline_" + path.rsplit("/", 1)[-1].replace("-", "_")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(n, *keys).option("path", path).saveAsTable(name)
+    return spark.table(name)
