@@ -343,17 +343,19 @@ CURATED_COLUMNS = ("match_id", "message_id", "seq_num", "event_type", "event_tim
 
 
 def feed_curate(spark: SparkSession, raw: DataFrame, buckets: int = 64) -> DataFrame:
-    """Write the curated event table, parsed once and hash-bucketed by match.
+    """Write the curated event table, parsed once, with each match's events together.
 
-    Rows of one match land in one bucket file, sorted by message number, so
-    readers that join or window by match find its events together. Bucketing
-    (not ``partitionBy(match_id)``) keeps the file count fixed however many
-    matches there are.
+    Rows go to folder ``match_bucket=<hash of match_id mod buckets>``, so a
+    reader looking for one match opens one folder, and the folder count stays
+    fixed however many matches there are. Writers are split by match bucket
+    *and* message range, so a very long match is written by many tasks (into
+    the same folder), and each file is sorted by match and message.
     """
     path = run_dir(spark, "curated-feed")
-    cur = curated_events(raw)
-    (cur.repartition(buckets, "match_id").sortWithinPartitions("match_id", "message_id")
-     .write.parquet(path))
+    cur = curated_events(raw).withColumn("match_bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets)))
+    span = F.floor(F.col("message_id") / F.lit(65_536))
+    (cur.repartition("match_bucket", span).sortWithinPartitions("match_id", "message_id")
+     .write.partitionBy("match_bucket").parquet(path))
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
 
 

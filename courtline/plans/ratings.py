@@ -23,7 +23,7 @@ from courtline.operators.sequence import Ordering
 from courtline.plans.feed import feed_events, headers, player_ids, staged_events
 from courtline.plans.feed import decided_matches as decided
 from courtline.sources.tables import read_match_feed
-from courtline.workspace import cut_lineage
+from courtline.workspace import RoundState, cut_lineage
 
 START_RATING = 1500.0
 K_FACTOR = 32.0
@@ -40,7 +40,7 @@ def _decided_in_order(events: DataFrame) -> DataFrame:
     return global_position(d, [F.col("header_time").asc_nulls_last(), F.col("match_id").asc()])
 
 
-def player_elo(raw: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def player_elo(raw: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
     """Final Elo rating (start 1500, K = 32) and matches played for every player of a decided match."""
     matches = _decided_in_order(staged_events(raw))
     # Each player's k-th decided match in time order.
@@ -50,38 +50,38 @@ def player_elo(raw: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     per_player = Ordering.by(["player_id"], ["pos"]).number(sides, "k").drop("_chunk")
     ka = per_player.select("match_id", F.col("player_id").alias("a"), F.col("k").alias("ka"))
     kb = per_player.select("match_id", F.col("player_id").alias("b"), F.col("k").alias("kb"))
-    pending = cut_lineage(matches.join(ka, ["match_id", "a"]).join(kb, ["match_id", "b"])
+    # Static: every decided match with its index in each player's sequence.
+    indexed = cut_lineage(matches.join(ka, ["match_id", "a"]).join(kb, ["match_id", "b"])
                           .select("match_id", "a", "b", "w", "ka", "kb"))
-    ratings = cut_lineage(
+    state = RoundState(raw.sparkSession, "elo")
+    ratings = state.keep("ratings", (
         sides.groupBy("player_id").agg(F.count(F.lit(1)).alias("matches"))
         .select("player_id", F.lit(START_RATING).alias("rating"), F.lit(0).cast("bigint").alias("done"), "matches")
-    )
-    rounds = 0
-    while pending.limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("Elo rounds did not finish")
-        ra = ratings.select(F.col("player_id").alias("a"), F.col("rating").alias("ra"), F.col("done").alias("da"))
-        rb = ratings.select(F.col("player_id").alias("b"), F.col("rating").alias("rb"), F.col("done").alias("db"))
-        ready = (pending.join(ra, "a").join(rb, "b")
-                 .where((F.col("da") == F.col("ka") - 1) & (F.col("db") == F.col("kb") - 1)))
+    ))
+    for _ in range(max_rounds):
+        # A match is ready when it is the next unrated match of both its players.
+        ra = ratings.select(F.col("player_id").alias("a"), F.col("rating").alias("ra"),
+                            (F.col("done") + 1).alias("ka"))
+        rb = ratings.select(F.col("player_id").alias("b"), F.col("rating").alias("rb"),
+                            (F.col("done") + 1).alias("kb"))
+        ready = indexed.join(ra, ["a", "ka"]).join(rb, ["b", "kb"])
         ea = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("rb") - F.col("ra")) / 400.0))
         eb = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("ra") - F.col("rb")) / 400.0))
         a_won = F.col("w") == F.col("a")
         new_a = F.when(a_won, F.col("ra") + K_FACTOR * (1.0 - ea)).otherwise(F.col("ra") - K_FACTOR * ea)
         new_b = F.when(a_won, F.col("rb") - K_FACTOR * eb).otherwise(F.col("rb") + K_FACTOR * (1.0 - eb))
-        ready = cut_lineage(ready.select("match_id", "a", "b", new_a.alias("na"), new_b.alias("nb")))
-        updates = ready.select(F.col("a").alias("player_id"), F.col("na").alias("new")).unionByName(
-            ready.select(F.col("b").alias("player_id"), F.col("nb").alias("new"))
-        )
-        ratings = cut_lineage(
-            ratings.join(updates, "player_id", "left").select(
-                "player_id", F.coalesce("new", "rating").alias("rating"),
-                (F.col("done") + F.when(F.col("new").isNotNull(), 1).otherwise(0)).alias("done"),
-                "matches",
-            )
-        )
-        pending = cut_lineage(pending.join(ready.select("match_id"), "match_id", "left_anti"))
+        updates = ready.select(F.col("a").alias("player_id"), new_a.alias("new")).unionByName(
+            ready.select(F.col("b").alias("player_id"), new_b.alias("new")))
+        nxt = state.keep("ratings", ratings.join(updates, "player_id", "left").select(
+            "player_id", F.coalesce("new", "rating").alias("rating"),
+            (F.col("done") + F.when(F.col("new").isNotNull(), 1).otherwise(0)).alias("done"),
+            "matches", F.col("new").isNotNull().alias("_moved"),
+        ))
+        ratings = nxt.drop("_moved")
+        if nxt.where("_moved").limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError("Elo rounds did not finish")
     return ratings.select("player_id", "rating", F.col("matches").cast("bigint"))
 
 
@@ -109,6 +109,7 @@ def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return nodes.select("player_id", F.lit(0.0).alias("rank"))
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    state = RoundState(raw.sparkSession, "pagerank")
     for _ in range(max_iter):
         contrib = (edges.join(ranks.select(F.col("player_id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
@@ -117,7 +118,7 @@ def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             "player_id", "dangling", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = cut_lineage(new)
+        new = state.keep("ranks", new)
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm")).first()
         ranks = new.drop("_old")
@@ -144,6 +145,7 @@ def player_groups(raw: DataFrame, max_iter: int = 10_000) -> DataFrame:
         h.select(F.col("a").alias("player_id")).unionByName(h.select(F.col("b").alias("player_id")))
         .distinct().withColumn("label", F.col("player_id"))
     )
+    state = RoundState(raw.sparkSession, "player-groups")
     for _ in range(max_iter):
         offered = links.join(labels.select(F.col("player_id").alias("src"), "label"), "src").groupBy("dst").agg(
             F.min("label").alias("offer")
@@ -152,7 +154,7 @@ def player_groups(raw: DataFrame, max_iter: int = 10_000) -> DataFrame:
             "player_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
         )
-        new = cut_lineage(new)
+        new = state.keep("labels", new)
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:

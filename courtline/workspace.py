@@ -66,3 +66,26 @@ def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = Non
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(n, *keys).option("path", path).saveAsTable(name)
     return spark.table(name)
+
+
+class RoundState:
+    """Keeps an iterative job's state from one round to the next as written tables.
+
+    Each round's state is written as parquet to a new folder under the job's
+    run folder and read back. That cuts the lineage every round (the next
+    round's plan starts from a file scan, so plans do not grow with the number
+    of rounds), survives executor loss, and costs one write of the (small)
+    state per round.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.base = run_dir(spark, job)
+        self.rounds: dict[str, int] = {}
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        n = self.rounds.get(name, 0) + 1
+        self.rounds[name] = n
+        path = f"{self.base}/{name}/round={n}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
