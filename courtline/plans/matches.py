@@ -348,6 +348,60 @@ FROM fe2 WHERE event_type = 'PointScored' GROUP BY ALL
 """
 
 
+# ------------------------------------------------------------------ break points
+
+def break_points(raw: DataFrame) -> DataFrame:
+    """Per match and serving side: break points faced, saved and converted.
+
+    The game score before a scored point is the score the previous scored point
+    of the match reported (0-0 before the first). A break point is a point in a
+    standard game where the receiver needs one more point to win the game: the
+    receiver has the advantage, or has 40 while the server has 0, 15 or 30.
+    """
+    ev = feed_events(raw).where(F.col("event_type") == F.lit("PointScored")).select(
+        "match_id", "message_id",
+        F.col("e.server.team").alias("server_team"), F.col("e.details.scoredBy").alias("scored_by"),
+        F.struct(F.col("e.score.currentGameScore.pointsA").alias("pa"),
+                 F.col("e.score.currentGameScore.pointsB").alias("pb"),
+                 F.col("e.score.currentGameScore.gameType").alias("game_type")).alias("after"),
+    ).where(F.col("server_team").isin(TEAM_A, TEAM_B))
+    ev = MESSAGE_ORDER.last_before(ev, F.col("after"), "before")
+    a_first = F.col("server_team") == TEAM_A
+    server_pts = F.coalesce(F.when(a_first, F.col("before.pa")).otherwise(F.col("before.pb")), F.lit("0"))
+    receiver_pts = F.coalesce(F.when(a_first, F.col("before.pb")).otherwise(F.col("before.pa")), F.lit("0"))
+    standard = F.coalesce(F.col("before.game_type"), F.lit("Standard")) != F.lit("TieBreak")
+    is_bp = standard & ((receiver_pts == "AD") | ((receiver_pts == "40") & server_pts.isin("0", "15", "30")))
+    bp = ev.where(is_bp)
+    return bp.groupBy("match_id", "server_team").agg(
+        F.count(F.lit(1)).alias("break_points"),
+        _count_if(F.col("scored_by") == F.col("server_team")).alias("saved"),
+        _count_if(F.col("scored_by").isin(TEAM_A, TEAM_B) & (F.col("scored_by") != F.col("server_team")))
+        .alias("converted"),
+    )
+
+
+BREAK_POINTS_SQL = FEED_EVENTS + f"""
+, p AS (
+  SELECT match_id, message_id, {js('server.team')} AS server_team, {js('details.scoredBy')} AS scored_by,
+         lag({js('score.currentGameScore.pointsA')}) OVER w AS pa,
+         lag({js('score.currentGameScore.pointsB')}) OVER w AS pb,
+         lag({js('score.currentGameScore.gameType')}) OVER w AS gt
+  FROM fe2 WHERE event_type = 'PointScored' AND {js('server.team')} IN ('TeamA', 'TeamB')
+  WINDOW w AS (PARTITION BY match_id ORDER BY message_id)
+), q AS (
+  SELECT *, coalesce(CASE WHEN server_team = 'TeamA' THEN pa ELSE pb END, '0') AS sp,
+            coalesce(CASE WHEN server_team = 'TeamA' THEN pb ELSE pa END, '0') AS rp
+  FROM p
+)
+SELECT match_id, server_team, count(*) AS break_points,
+       count(*) FILTER (WHERE scored_by = server_team) AS saved,
+       count(*) FILTER (WHERE scored_by IN ('TeamA', 'TeamB') AND scored_by <> server_team) AS converted
+FROM q
+WHERE coalesce(gt, 'Standard') <> 'TieBreak' AND (rp = 'AD' OR (rp = '40' AND sp IN ('0', '15', '30')))
+GROUP BY match_id, server_team
+"""
+
+
 # ------------------------------------------------------------- jobs over tables
 
 def first_event_per_type_job(spark, folder: str) -> DataFrame:
@@ -400,3 +454,7 @@ def busiest_matches_job(spark, folder: str) -> DataFrame:
 
 def point_type_share_job(spark, folder: str) -> DataFrame:
     return point_type_share(read_match_feed(spark, folder))
+
+
+def break_points_job(spark, folder: str) -> DataFrame:
+    return break_points(read_match_feed(spark, folder))
