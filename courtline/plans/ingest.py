@@ -15,6 +15,7 @@ from courtline.functions.flatten import flatten_struct, leaf_columns
 from courtline.functions.payload import (
     event_time, int_text, parse_flagged, parse_strict, parsed_ok, with_payload,
 )
+from courtline.operators.encode import one_hot
 from courtline.functions.schema_infer import (
     contains, infer_json_schema, schema_table, sorted_ddl,
 )
@@ -135,31 +136,6 @@ def flatten_payload(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- one-hot
 
-MAX_CATEGORIES = 10_000
-
-
-def one_hot(df: DataFrame, columns: list[str], names: list[str] | None = None) -> DataFrame:
-    """Replace each text column by ``<name>_<value>`` 0/1 columns, one per value found.
-
-    Values are discovered with one distinct pass per column, sorted, and null
-    gives all zeros. The set of values is schema, not data, so a column with
-    more than ``MAX_CATEGORIES`` values is refused rather than silently cut.
-    """
-    names = names or columns
-    out = df
-    for col, name in zip(columns, names):
-        values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-                  .limit(MAX_CATEGORIES + 1).collect()]
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"column {col!r} has more than {MAX_CATEGORIES} distinct values")
-        indicators = [
-            F.when(F.col(col) == F.lit(v), 1).otherwise(0).cast("bigint").alias(f"{name}_{v}")
-            for v in sorted(values)
-        ]
-        out = out.select(*[c for c in out.columns if c != col], *indicators)
-    return out
-
-
 def one_hot_event_types(raw: DataFrame) -> DataFrame:
     """Each feed event with indicator columns for every event type and scorer in the data."""
     ev = feed_events(raw).select(

@@ -123,3 +123,35 @@ def test_running_aces(feed):
     for (m, n), v in got.items():
         expected = int((m == "1" and n >= 9) or (m == "2" and n >= 3))
         assert v == expected, (m, n)
+
+
+def test_edge_cases(spark):
+    # Made-up feed: a match id with a letter, two headers, tied seqNum, fault-let-let-scored.
+    rows = [
+        ("m-1", 1, _payload(1, "MatchStatusUpdate", players=("Eve", "Fay"))),
+        ("m-1", 2, _payload(2, "MatchStatusUpdate", players=("EVE ", "Fay"))),
+        ("m-1", 3, _payload(3, "PointStarted", "TeamA")),
+        ("m-1", 4, _payload(4, "PointFault", "TeamA")),
+        ("m-1", 5, _payload(5, "PointStarted", "TeamA")),
+        ("m-1", 6, _payload(5, "PointLet", "TeamA")),
+        ("m-1", 7, _payload(7, "PointStarted", "TeamA")),
+        ("m-1", 8, _payload(8, "PointLet", "TeamA")),
+        ("m-1", 9, _payload(9, "PointStarted", "TeamA")),
+        ("m-1", 10, _payload(10, "PointScored", "TeamA", "TeamA", None, [], (0, 0))),
+    ]
+    feed = spark.createDataFrame([(i, m, str(n), t, T0) for i, (m, n, t) in enumerate(rows)],
+                                 "_c0 bigint, match_id string, message_id string, match_element string, "
+                                 "ingest_ts timestamp")
+    ledger = sorted((r.message_id, r.serve_id, r.server, r.point_fault, r.point_let)
+                    for r in ledgers.serve_ledger(feed).collect())
+    assert ledger == [(3, 1, "Eve", 1, 0), (5, 2, "Eve", 0, 1), (7, 3, "Eve", 0, 1), (9, 4, "Eve", 0, 0)]
+    numbers = sorted((r.message_id, r.serve_number) for r in ledgers.serve_number(feed).collect())
+    assert numbers == [(4, 1), (6, 2), (8, 2), (10, 2)]
+
+
+def test_pivot_flags_keeps_unlisted_groups(spark):
+    from courtline.operators.encode import pivot_flags
+
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, v string")
+    got = {r.k: (r.x, r.y) for r in pivot_flags(df, ["k"], "v", ["x", "y"]).collect()}
+    assert got == {"a": (1, 1), "b": (None, None)}
