@@ -33,20 +33,23 @@ def keyed(raw: DataFrame) -> DataFrame:
     ).where(F.col("message_id").isNotNull())
 
 
-def latest_per_key(df: DataFrame, keys: list[str], newest_first: list[Column]) -> DataFrame:
-    """Keep one row per ``keys``: the first by ``newest_first``.
+def latest_per_key(df: DataFrame, keys: list[str], by: list[str], newest: bool = True) -> DataFrame:
+    """Keep one row per ``keys``: the one with the largest (``newest``) or smallest
+    ``by`` tuple. ``by`` must be unique within a key (a row index breaks ties).
 
-    The rank-1 filter lets Spark apply a per-partition group limit before the
-    shuffle, so repeated deliveries are dropped map-side where they meet.
+    Written as "equals the group's extreme" rather than a rank filter: Spark
+    would otherwise sort every input partition before the shuffle to pre-limit
+    groups, which costs more than the few repeated deliveries it removes.
     """
-    w = Window.partitionBy(*keys).orderBy(*newest_first)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    order = F.struct(*[F.col(c) for c in by])
+    w = Window.partitionBy(*keys)
+    extreme = (F.max if newest else F.min)(order).over(w)
+    return df.withColumn("_pick", order == extreme).where("_pick").drop("_pick")
 
 
 def latest_copies(raw: DataFrame) -> DataFrame:
     """One raw row per (match_id, message_id): the latest received copy."""
-    return latest_per_key(keyed(raw), ["match_id", "message_id"],
-                          [F.col("ingest_ts").desc(), F.col("_c0").desc()])
+    return latest_per_key(keyed(raw), ["match_id", "message_id"], ["ingest_ts", "_c0"])
 
 
 def feed_events(raw: DataFrame, flag_parse: bool = False) -> DataFrame:

@@ -379,8 +379,7 @@ def apply_hourly_batches(spark: SparkSession, raw: DataFrame, base: str, until=N
     if progress is not None:
         rows = rows.join(progress.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
         commit = (progress.agg(F.max(COMMIT_COLUMN)).first()[0] or 0) + 1
-    winners = latest_per_key(rows, [BATCH_COLUMN, "match_id", "message_id"],
-                             [F.col("ingest_ts").desc(), F.col("_c0").desc()])
+    winners = latest_per_key(rows, [BATCH_COLUMN, "match_id", "message_id"], ["ingest_ts", "_c0"])
     data_path = f"{base}/commits/{COMMIT_COLUMN}={commit}"
     winners.select("match_id", "message_id", "_c0", "ingest_ts", "match_element", BATCH_COLUMN).write.mode(
         "overwrite").parquet(data_path)
@@ -392,7 +391,7 @@ def keyed_table(spark: SparkSession, base: str) -> DataFrame:
     """The merged table: per key, the latest received row over all committed batches."""
     progress = spark.read.parquet(f"{base}/progress").select(COMMIT_COLUMN).distinct()
     log = spark.read.parquet(f"{base}/commits").join(progress, COMMIT_COLUMN, "left_semi")
-    latest = latest_per_key(log, ["match_id", "message_id"], [F.col("ingest_ts").desc(), F.col("_c0").desc()])
+    latest = latest_per_key(log, ["match_id", "message_id"], ["ingest_ts", "_c0"])
     return latest.select("match_id", "message_id", F.col("_c0").alias("kept_c0"), "ingest_ts", "match_element")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
@@ -52,8 +52,8 @@ def read_changelog(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path)
 
 
-def compacted(log: DataFrame, keys: list[str], newest_first: list[Column] | None = None) -> DataFrame:
-    """One row per ``keys``: the latest batch's row (ties broken by ``newest_first``)."""
-    order = [F.col(BATCH).desc()] + list(newest_first or [])
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH)
+def compacted(log: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``: the row from the latest batch that wrote the key."""
+    w = Window.partitionBy(*keys)
+    latest = log.withColumn("_last", F.max(BATCH).over(w))
+    return latest.where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
