@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed-event stage.
+"""Result SQL (DuckDB dialect) for the feed-event stage.
 
 Tests compare each Spark job with a plain SQL statement of what it computes.
 The statements share this prefix, which builds the same feed events as

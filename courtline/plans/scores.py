@@ -112,7 +112,7 @@ def match_results(raw: DataFrame) -> DataFrame:
     return out.join(winners(events), "match_id", "left")
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _TALLY = """
   CAST(coalesce(len(list_filter(h, lambda x: x.gamesA > x.gamesB)), 0) AS BIGINT) AS sets_a,
