@@ -38,26 +38,29 @@ def parse_lenient(text: Column | str) -> Column:
     return F.when(parsed[CORRUPT_FIELD].isNull(), parsed.dropFields(CORRUPT_FIELD))
 
 
-def with_payload(df: DataFrame, text: str, out: str) -> DataFrame:
+def with_payload(df: DataFrame, text: str, out: str, fields=None) -> DataFrame:
     """Add column ``out``: ``text`` parsed as :func:`parse_lenient` does, parsing once.
 
     The raw parse goes into its own projection; Spark does not merge a costly
     expression into a projection that would evaluate it several times, so the
-    null-out step reads the parsed struct instead of parsing again.
+    null-out step reads the parsed struct instead of parsing again. With
+    ``fields`` (dotted paths) only that part of the payload is built; the text
+    is still read whole, so unparseable text is caught exactly as before.
     """
     tmp = f"_{out}_raw"
-    df = df.withColumn(tmp, parse_flagged(text))
+    df = df.withColumn(tmp, parse_flagged(text, fields))
     nulled = F.when(F.col(tmp)[CORRUPT_FIELD].isNull(), F.col(tmp).dropFields(CORRUPT_FIELD))
     return df.withColumn(out, nulled).drop(tmp)
 
 
-def parse_flagged(text: Column | str) -> Column:
+def parse_flagged(text: Column | str, fields=None) -> Column:
     """Parse as :func:`parse_lenient`, keeping the raw text of unparseable input.
 
     The struct carries an extra ``_corrupt_record`` field, which is non-null
-    exactly when the text is not a JSON object.
+    exactly when the text is not a JSON object. ``fields`` limits the struct to
+    those dotted paths.
     """
-    return F.from_json(_col(text), payload_schema_with_corrupt())
+    return F.from_json(_col(text), payload_schema_with_corrupt(fields))
 
 
 def parsed_ok(text: Column | str, parsed: Column) -> Column:

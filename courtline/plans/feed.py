@@ -52,15 +52,23 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     return latest_per_key(keyed(raw), ["match_id", "message_id"], ["ingest_ts", "_c0"])
 
 
-def feed_events(raw: DataFrame, flag_parse: bool = False) -> DataFrame:
+# Payload fields the header and end-of-match tables read.
+HEADER_FIELDS = ("matchStatus", "timestamp")
+
+
+def feed_events(raw: DataFrame, flag_parse: bool = False, fields=None) -> DataFrame:
     """Feed events with the parsed payload in column ``e``.
 
     Columns: ``_c0, match_id, message_id, message_text, match_element, ingest_ts,
     e, seq_num, event_type``; with ``flag_parse`` also ``parsed`` (the payload
-    was a JSON object).
+    was a JSON object). ``fields`` (dotted payload paths) limits the parse to
+    what a job reads, besides ``seqNum`` and ``eventElementType``; by default the
+    whole declared payload is built.
     """
     events = latest_copies(raw)
-    events = with_payload(events, "match_element", "e")
+    if fields is not None:
+        fields = ["seqNum", "eventElementType", *fields]
+    events = with_payload(events, "match_element", "e", fields)
     if flag_parse:
         events = events.withColumn("parsed", F.col("e").isNotNull())
     return events.withColumn("seq_num", F.col("e.seqNum")).withColumn(

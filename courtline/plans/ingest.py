@@ -138,7 +138,7 @@ def flatten_payload(raw: DataFrame) -> DataFrame:
 
 def one_hot_event_types(raw: DataFrame) -> DataFrame:
     """Each feed event with indicator columns for every event type and scorer in the data."""
-    ev = feed_events(raw).select(
+    ev = feed_events(raw, fields=["details.scoredBy"]).select(
         "match_id", "message_id", F.col("event_type").alias("eventElementType"),
         F.col("e.details.scoredBy").alias("scoredBy"),
     )

@@ -32,7 +32,7 @@ def _flag(cond: Column) -> Column:
 
 def running_aces(raw: DataFrame) -> DataFrame:
     """Every feed event with its match's running ace count, in message order."""
-    ev = feed_events(raw).select(
+    ev = feed_events(raw, fields=["details.pointType"]).select(
         "match_id", "message_id", _flag(F.col("e.details.pointType") == F.lit(ACE)).alias("ace")
     )
     out = MESSAGE_ORDER.running_sum(ev, F.col("ace"), "total_match_aces")
@@ -88,6 +88,11 @@ def _start_rows(events: DataFrame) -> DataFrame:
 
 
 LEDGER_COLUMNS = ("physio_called", "point_fault", "point_let", "team_a_scored", "team_b_scored")
+# Payload fields the start-anchored ledger reads.
+START_FIELDS = ("server.team", "details.scoredBy", "matchStatus.matchState.state",
+                "matchStatus.teamAPlayer1", "matchStatus.teamBPlayer1")
+# Payload fields the outcome ledger reads.
+OUTCOME_FIELDS = ("server.team", "details.scoredBy")
 
 
 def serve_ledger(raw: DataFrame) -> DataFrame:
@@ -96,13 +101,13 @@ def serve_ledger(raw: DataFrame) -> DataFrame:
     ``physio_called`` looks at the immediately preceding event; the outcome
     flags at the immediately following one. Any event counts as a neighbour.
     """
-    rows = _start_rows(feed_events(raw))
+    rows = _start_rows(feed_events(raw, fields=START_FIELDS))
     return rows.select("match_id", "message_id", "serve_id", "server", *LEDGER_COLUMNS)
 
 
 def second_serve_flag(raw: DataFrame) -> DataFrame:
     """The serve ledger plus ``second_serve``: the previous serve of the match was a fault."""
-    rows = MATCH_ORDER.restage(_start_rows(feed_events(raw)))
+    rows = MATCH_ORDER.restage(_start_rows(feed_events(raw, fields=START_FIELDS)))
     rows = MATCH_ORDER.neighbours(rows, ["point_fault"])
     return rows.select(
         "match_id", "serve_id", "server",
@@ -201,17 +206,17 @@ SERVE_NUMBER_COLUMNS = ("match_id", "message_id", "server_team", "physio_called"
 
 def outcome_ledger(raw: DataFrame) -> DataFrame:
     """One numbered, indicator-encoded row per physio call, let, fault or scored point."""
-    return outcome_rows(feed_events(raw)).select(*OUTCOME_COLUMNS)
+    return outcome_rows(feed_events(raw, fields=OUTCOME_FIELDS)).select(*OUTCOME_COLUMNS)
 
 
 def serve_number(raw: DataFrame) -> DataFrame:
     """The outcome ledger plus the first/second serve number, carried through lets."""
-    return outcome_rows(feed_events(raw), serve_numbers=True).select(*SERVE_NUMBER_COLUMNS)
+    return outcome_rows(feed_events(raw, fields=OUTCOME_FIELDS), serve_numbers=True).select(*SERVE_NUMBER_COLUMNS)
 
 
 def first_serve_stats(raw: DataFrame) -> DataFrame:
     """Per match and serving side: first serves, first-serve faults, in-rate, double faults."""
-    rows = outcome_rows(feed_events(raw), serve_numbers=True)
+    rows = outcome_rows(feed_events(raw, fields=OUTCOME_FIELDS), serve_numbers=True)
     rows = rows.where(F.col("server_team").isin(TEAM_A, TEAM_B))
     first = F.col("serve_number") == 1
     t = F.col("event_type")

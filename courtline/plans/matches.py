@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.payload import event_time, millis_between, seconds_between
 from courtline.plans.feed import (
-    staged_events,
-    MATCH_ORDER, MESSAGE_ORDER, feed_events, headers, is_status, winners, with_event_time,
+    HEADER_FIELDS, MATCH_ORDER, MESSAGE_ORDER, feed_events, headers, is_status, staged_events, winners,
+    with_event_time,
 )
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, event_time as sql_event_time, js
 from courtline.schema import ACE, DOUBLE_FAULT, EVENT_TYPES, HEADER_STATE, TEAM_A, TEAM_B, snake_case
@@ -28,7 +28,7 @@ def _count_if(cond) -> F.Column:
 
 def first_event_per_type(raw: DataFrame) -> DataFrame:
     """For each match and event type, the first such event in match order and the count."""
-    ev = feed_events(raw).where(F.col("event_type").isNotNull())
+    ev = feed_events(raw, fields=["timestamp"]).where(F.col("event_type").isNotNull())
     first = F.struct(
         F.col("message_id"), F.col("seq_num"), event_time(F.col("e.timestamp")).alias("event_time")
     )
@@ -51,7 +51,7 @@ QUALIFY row_number() OVER (PARTITION BY match_id, event_type ORDER BY seq_num AS
 
 def match_players(raw: DataFrame) -> DataFrame:
     """Each match's players, umpire and court from its header event."""
-    h = headers(feed_events(raw))
+    h = headers(feed_events(raw, fields=HEADER_FIELDS))
     return h.select("match_id", "header_message_id", "header_count", "player_a", "player_b",
                     "player_a_id", "player_b_id", "umpire", "court_num", "num_sets")
 
@@ -65,7 +65,7 @@ FROM hdr
 
 def matches_without_header(raw: DataFrame) -> DataFrame:
     """Matches whose feed has no header event, with their event count and message range."""
-    ev = feed_events(raw)
+    ev = feed_events(raw, fields=["matchStatus.matchState.state"])
     per_match = ev.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("message_id").alias("first_message_id"),
@@ -87,7 +87,7 @@ HAVING count(*) FILTER (WHERE event_type = 'MatchStatusUpdate'
 
 def event_neighbours(raw: DataFrame) -> DataFrame:
     """Every event with the message number and type of its predecessor and successor in match order."""
-    ev = feed_events(raw).select("match_id", "message_id", "seq_num", "event_type")
+    ev = feed_events(raw, fields=[]).select("match_id", "message_id", "seq_num", "event_type")
     out = MATCH_ORDER.neighbours(ev, ["message_id", "event_type"])
     return out.select("match_id", "message_id", "event_type", "prev_message_id", "prev_event_type",
                       "next_message_id", "next_event_type")
@@ -112,7 +112,7 @@ def event_type_pivot(raw: DataFrame) -> DataFrame:
     t = F.col("event_type")
     counts = [_count_if(t == F.lit(name)).alias(snake_case(name)) for name in EVENT_TYPES]
     other = _count_if(t.isNull() | ~t.isin(*EVENT_TYPES)).alias("other")
-    return feed_events(raw).groupBy("match_id").agg(*counts, other)
+    return feed_events(raw, fields=[]).groupBy("match_id").agg(*counts, other)
 
 
 EVENT_TYPE_PIVOT_SQL = FEED_EVENTS + "\nSELECT match_id, " + ", ".join(
@@ -184,7 +184,7 @@ def longest_point_streak(raw: DataFrame) -> DataFrame:
     starts where the scorer changes, a running sum of starts numbers the runs,
     and runs are then measured by a grouped aggregate.
     """
-    ev = feed_events(raw).where(F.col("event_type") == F.lit("PointScored")).select(
+    ev = feed_events(raw, fields=["details.scoredBy"]).where(F.col("event_type") == F.lit("PointScored")).select(
         "match_id", "message_id", F.col("e.details.scoredBy").alias("scorer")
     )
     ev = MESSAGE_ORDER.restage(MESSAGE_ORDER.neighbours(ev, ["scorer"], next_prefix="_next_"))
@@ -238,7 +238,7 @@ def point_duration_rows(events: DataFrame) -> DataFrame:
 
 def point_durations(raw: DataFrame) -> DataFrame:
     """Time from each serve start to the event that settles it, in milliseconds."""
-    return point_duration_rows(feed_events(raw))
+    return point_duration_rows(feed_events(raw, fields=["timestamp"]))
 
 
 _DURATIONS_SQL = FEED_EVENTS + f"""
@@ -262,7 +262,7 @@ def point_duration_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFram
     ``percentile_approx`` keeps a mergeable sketch per match, combined map-side,
     so a very long match is summarised in parallel; rank error is 1/accuracy.
     """
-    d = point_duration_rows(feed_events(raw)).where(F.col("duration_ms").isNotNull())
+    d = point_duration_rows(feed_events(raw, fields=["timestamp"])).where(F.col("duration_ms").isNotNull())
     agg = d.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("duration_ms", [0.5, 0.9], accuracy).alias("q"),
@@ -273,7 +273,7 @@ def point_duration_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def match_durations(raw: DataFrame) -> DataFrame:
     """Per match: events, first and last payload time and the seconds between them."""
-    ev = with_event_time(feed_events(raw))
+    ev = with_event_time(feed_events(raw, fields=["timestamp"]))
     agg = ev.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_time").alias("first_event_time"),
@@ -292,7 +292,7 @@ FROM t GROUP BY match_id
 
 def match_pauses(raw: DataFrame, min_gap_seconds: float = 600.0) -> DataFrame:
     """Consecutive timed events of a match (message order) more than ``min_gap_seconds`` apart."""
-    ev = with_event_time(feed_events(raw)).where(F.col("event_time").isNotNull())
+    ev = with_event_time(feed_events(raw, fields=["timestamp"])).where(F.col("event_time").isNotNull())
     ev = ev.select("match_id", "message_id", "event_type", "event_time")
     ev = MESSAGE_ORDER.neighbours(ev, ["message_id", "event_time"], next_prefix="_next_")
     gap = seconds_between("event_time", "prev_event_time")
@@ -317,7 +317,7 @@ FROM n WHERE (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 > 600
 
 def busiest_matches(raw: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` matches with the most feed events, ties to the smaller match id."""
-    counts = feed_events(raw).groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
+    counts = feed_events(raw, fields=[]).groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
     best = counts.orderBy(F.col("events").desc(), F.col("match_id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("match_id").asc()))
     return best.select(rank.cast("bigint").alias("rank"), "match_id", "events")
@@ -332,7 +332,7 @@ FROM fe2 GROUP BY match_id ORDER BY rank LIMIT 10
 
 def point_type_share(raw: DataFrame) -> DataFrame:
     """Share of scored points by point type and scorer."""
-    ev = feed_events(raw).where(F.col("event_type") == F.lit("PointScored"))
+    ev = feed_events(raw, fields=["details"]).where(F.col("event_type") == F.lit("PointScored"))
     counts = ev.groupBy(
         F.col("e.details.pointType").alias("point_type"), F.col("e.details.scoredBy").alias("scorer")
     ).agg(F.count(F.lit(1)).alias("points"))
@@ -358,7 +358,8 @@ def break_points(raw: DataFrame) -> DataFrame:
     standard game where the receiver needs one more point to win the game: the
     receiver has the advantage, or has 40 while the server has 0, 15 or 30.
     """
-    ev = feed_events(raw).where(F.col("event_type") == F.lit("PointScored")).select(
+    ev = feed_events(raw, fields=["server.team", "details.scoredBy", "score.currentGameScore"]).where(
+        F.col("event_type") == F.lit("PointScored")).select(
         "match_id", "message_id",
         F.col("e.server.team").alias("server_team"), F.col("e.details.scoredBy").alias("scored_by"),
         F.struct(F.col("e.score.currentGameScore.pointsA").alias("pa"),

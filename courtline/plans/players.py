@@ -310,7 +310,7 @@ FROM sides s LEFT JOIN win USING (match_id) WHERE s.player_id IS NOT NULL
 
 def player_incidents(raw: DataFrame) -> DataFrame:
     """Per player: code violations, physio calls and the longest violation reason."""
-    ev = feed_events(raw).where(F.col("event_type").isin("CodeViolation", "PhysioCalled"))
+    ev = feed_events(raw, fields=["playerId", "reason"]).where(F.col("event_type").isin("CodeViolation", "PhysioCalled"))
     ev = ev.where(F.col("e.playerId").isNotNull())
     viol = F.col("event_type") == "CodeViolation"
     return ev.groupBy(F.col("e.playerId").alias("player_id")).agg(

@@ -104,7 +104,8 @@ def _replay_fn():
 
 def score_replay(raw: DataFrame) -> DataFrame:
     """Per scored point: the score rebuilt from points alone beside the reported one."""
-    ev = feed_events(raw)
+    ev = feed_events(raw, fields=["details.scoredBy", "score.currentGameScore", "score.currentSetScore",
+                                  "score.overallSetScore", "matchStatus.matchState.state"])
     ended = is_status(END_STATE)
     base = ev.select(
         "match_id", "message_id", "event_type",

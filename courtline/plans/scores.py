@@ -27,7 +27,7 @@ REPORTED_B = "e.score.overallSetScore.setsB"
 
 def set_score_derive(raw: DataFrame) -> DataFrame:
     """Every feed event with sets won recomputed (strict rule) beside the reported score."""
-    ev = feed_events(raw)
+    ev = feed_events(raw, fields=["score.previousSetsScore", "score.overallSetScore"])
     a, b = sets_won_strict(F.col(HISTORY))
     return ev.select(
         "match_id", "message_id", "event_type",
@@ -55,12 +55,12 @@ def repair_scores(events: DataFrame) -> DataFrame:
 
 def set_score_repair(raw: DataFrame) -> DataFrame:
     """Scored points with the reported set score overwritten from the set history."""
-    return repair_scores(feed_events(raw))
+    return repair_scores(feed_events(raw, fields=["score.previousSetsScore", "score.overallSetScore"]))
 
 
 def set_score_audit(raw: DataFrame) -> DataFrame:
     """Scored points whose reported set score disagrees with the strict tally."""
-    ev = feed_events(raw).where(F.col("event_type") == F.lit("PointScored"))
+    ev = feed_events(raw, fields=["score.previousSetsScore", "score.overallSetScore"]).where(F.col("event_type") == F.lit("PointScored"))
     a, b = sets_won_strict(F.col(HISTORY))
     out = ev.select(
         "match_id", "message_id",
@@ -89,7 +89,7 @@ def last_scored(events: DataFrame) -> DataFrame:
 
 def tiebreak_sets(raw: DataFrame) -> DataFrame:
     """Per match: finished sets, tie-break sets and sets recorded level, from its last scored point."""
-    last = last_scored(feed_events(raw))
+    last = last_scored(feed_events(raw, fields=["score.previousSetsScore"]))
     hist = F.coalesce(F.col("history"), F.array())
     return last.select(
         "match_id", "last_message_id",

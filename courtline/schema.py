@@ -91,9 +91,49 @@ def payload_schema() -> T.StructType:
     return T.DataType.fromDDL(PAYLOAD_DDL)
 
 
-def payload_schema_with_corrupt() -> T.StructType:
-    """The payload schema plus a text field that holds unparseable input."""
-    schema = payload_schema()
+def prune_schema(schema: T.StructType, paths) -> T.StructType:
+    """The part of ``schema`` holding the given dotted paths, nesting kept.
+
+    A path that names a struct keeps the whole struct; arrays are kept whole.
+    Unknown paths are an error, so a typo cannot silently read nulls.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = path.split(".")
+        for i, part in enumerate(parts):
+            if node is True:
+                break
+            node = node.setdefault(part, True if i == len(parts) - 1 else {})
+            if i == len(parts) - 1:
+                parent = tree
+                for q in parts[:-1]:
+                    parent = parent[q]
+                parent[part] = True
+
+    def walk(st: T.StructType, node: dict, prefix: str) -> T.StructType:
+        names = {f.name: f for f in st.fields}
+        for name in node:
+            if name not in names:
+                raise KeyError(f"payload has no field {prefix}{name}")
+        out = []
+        for f in st.fields:
+            if f.name not in node:
+                continue
+            sub = node[f.name]
+            if sub is True or not isinstance(f.dataType, T.StructType):
+                out.append(f)
+            else:
+                out.append(T.StructField(f.name, walk(f.dataType, sub, f"{prefix}{f.name}."), f.nullable))
+        return T.StructType(out)
+
+    return walk(schema, tree, "")
+
+
+def payload_schema_with_corrupt(fields=None) -> T.StructType:
+    """The payload schema (or its part holding ``fields``) plus a text field that
+    holds unparseable input."""
+    schema = payload_schema() if fields is None else prune_schema(payload_schema(), fields)
     return T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
