@@ -59,12 +59,16 @@ def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = Non
     window, aggregate or join on those keys reads its bucket in place instead
     of shuffling the rows again, however many branches read the table. The
     table lives under a new run folder and is registered under a unique name.
+    ``buckets`` defaults to the session's shuffle partition count.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
     name = "courtline_" + path.rsplit("/", 1)[-1].replace("-", "_")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(n, *keys).option("path", path).saveAsTable(name)
+    # Hash-partitioning by the bucket keys into as many partitions as buckets
+    # sends each bucket to one writer: one file per bucket instead of one per
+    # bucket and task.
+    (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path).saveAsTable(name))
     return spark.table(name)
 
 
