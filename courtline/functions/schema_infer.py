@@ -52,9 +52,10 @@ def sorted_ddl(dtype: DataType) -> str:
 
 
 def schema_of_sample(spark: SparkSession, text: str) -> str:
-    """Schema text of one JSON document, via Spark's ``schema_of_json``."""
+    """Schema text of one JSON document (single quotes allowed), via Spark's
+    ``schema_of_json``, with struct fields sorted by name."""
     ddl = spark.range(1).select(F.schema_of_json(F.lit(text))).first()[0]
-    return sorted_ddl(StructType.fromDDL(ddl) if hasattr(StructType, "fromDDL") else DataType.fromDDL(ddl))
+    return sorted_ddl(DataType.fromDDL(ddl))
 
 
 def contains(column: str, needle: str) -> Column:

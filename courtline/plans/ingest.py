@@ -9,16 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from courtline.functions.flatten import flatten_struct, leaf_columns
 from courtline.functions.payload import (
     event_time, int_text, parse_flagged, parse_strict, parsed_ok, with_payload,
 )
 from courtline.operators.encode import one_hot
-from courtline.functions.schema_infer import (
-    contains, infer_json_schema, schema_table, sorted_ddl,
-)
+from courtline.functions.schema_infer import contains, infer_json_schema, schema_of_sample, schema_table
 from courtline.plans.feed import feed_events, keyed, latest_copies, latest_per_key
 from courtline.plans.feed_sql import FEED_EVENTS, QUOTE_FIX, event_time as sql_event_time, js, jn
 from courtline.plans.ledgers import SERVE_NUMBER_COLUMNS, outcome_rows
@@ -88,8 +85,7 @@ def payload_schema_for_type(raw: DataFrame, event_types=SAMPLE_TYPES) -> DataFra
         if c0 is None:
             raise ValueError(f"no payload names event type {t!r}")
         text = raw.where(F.col("_c0") == F.lit(c0)).select("match_element").first()[0]
-        ddl = spark.range(1).select(F.schema_of_json(F.lit(text))).first()[0]
-        rows.append((t, int(c0), sorted_ddl(DataType.fromDDL(ddl))))
+        rows.append((t, int(c0), schema_of_sample(spark, text)))
     return spark.createDataFrame(rows, "event_type string, sample_c0 bigint, schema string")
 
 

@@ -190,14 +190,6 @@ def outcome_rows(events: DataFrame, serve_numbers: bool = False) -> DataFrame:
     )
 
 
-def with_serve_number(rows: DataFrame) -> DataFrame:
-    """Add ``serve_number`` to rows holding ``event_type`` (one ordered pass)."""
-    rows = MESSAGE_ORDER.last_before(rows, _fault_state(), "_after_fault")
-    return rows.withColumn(
-        "serve_number", F.when(F.col("_after_fault"), F.lit(2)).otherwise(F.lit(1)).cast("bigint")
-    ).drop("_after_fault")
-
-
 OUTCOME_COLUMNS = ("match_id", "message_id", "server_team", "physio_called", "serve_id",
                    "point_fault", "point_let", "team_a_scored", "team_b_scored")
 SERVE_NUMBER_COLUMNS = ("match_id", "message_id", "server_team", "physio_called", "serve_id",

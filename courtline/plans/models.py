@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtline.functions.payload import int_text
 from courtline.operators.ranking import global_position
 from courtline.operators.sequence import Ordering
-from courtline.plans.feed import MESSAGE_ORDER, decided_matches, feed_events, headers, staged_events
+from courtline.plans.feed import MESSAGE_ORDER, decided_matches, headers, staged_events
 from courtline.plans.scores import last_scored
 from courtline.schema import ACE, OUTCOME_TYPES, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players

@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.payload import int_text
 from courtline.plans.feed import feed_events, headers, player_ids, winners, staged_events
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, js, jn
 from courtline.schema import ACE, DOUBLE_FAULT, TEAM_A, TEAM_B

@@ -68,3 +68,19 @@ def test_attach_keeps_rows_and_partitioning(spark):
     got = order.attach(df, dim, "inner").select("rid", "name").collect()
     want = {r[2]: {"g0": "zero", "g2": "two"}[r[0]] for r in rows if r[0] in ("g0", "g2")}
     assert {r.rid: r.name for r in got} == want
+
+
+def test_long_group_is_split_across_buckets(spark):
+    # Made-up rows: one group holds most of the rows, as a replayed match can.
+    rows = [("hot", i, i % 7) for i in range(1, 20_001)] + [(f"g{j}", i, 1) for j in range(20) for i in range(1, 51)]
+    df = spark.createDataFrame(rows, "g string, seq bigint, v bigint")
+    order = Ordering.by(["g"], ["seq"], width=512)
+    staged = order.prepare(df)
+    hot_buckets = (staged.where("g = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count())
+    assert hot_buckets > 1
+    out = order.scan(staged, sums={"run": F.col("v")}, neighbours=["seq"])
+    got = {r.seq: (r.run, r.prev_seq) for r in out.where("g = 'hot'").collect()}
+    total = 0
+    for i in range(1, 20_001):
+        total += i % 7
+        assert got[i] == (total, i - 1 if i > 1 else None)
