@@ -318,6 +318,8 @@ FROM n WHERE (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 > 600
 def busiest_matches(raw: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` matches with the most feed events, ties to the smaller match id."""
     counts = feed_events(raw, fields=[]).groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
+    # orderBy + limit runs as a per-partition top-k merged once; the ranking
+    # window then sees only the ``top`` rows that are left.
     best = counts.orderBy(F.col("events").desc(), F.col("match_id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("match_id").asc()))
     return best.select(rank.cast("bigint").alias("rank"), "match_id", "events")

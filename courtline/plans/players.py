@@ -113,6 +113,7 @@ def ace_leaderboard(raw: DataFrame, players: DataFrame, top: int = 10) -> DataFr
     """The ``top`` players by aces served (at least one), ties to the smaller id."""
     aces = serving_players(staged_events(raw)).groupBy("player_id").agg(F.sum("aces").alias("aces"))
     order = [F.col("aces").desc(), F.col("player_id").asc()]
+    # Per-partition top-k merged once; the ranking window sees only ``top`` rows.
     best = aces.where(F.col("aces") > 0).orderBy(*order).limit(top)
     ranked = best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
                          "player_id", F.col("aces").cast("bigint").alias("aces"))
