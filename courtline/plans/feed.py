@@ -76,16 +76,17 @@ def feed_events(raw: DataFrame, flag_parse: bool = False, fields=None) -> DataFr
     )
 
 
-def staged_events(raw: DataFrame) -> DataFrame:
+def staged_events(raw: DataFrame, fields=None) -> DataFrame:
     """Feed events parsed once and written to the shared folder, then scanned.
 
     For jobs that read the events in several branches (per-match counts, the
     header, the winner): without staging, each branch would scan, deduplicate
     and parse the raw feed again. Parquet keeps the parsed payload column by
-    column, so each branch reads only the payload fields it uses.
+    column, so each branch reads only the payload fields it uses; ``fields``
+    limits the parse (and the table) to the payload paths the job reads.
     """
     cols = ["_c0", "match_id", "message_id", "ingest_ts", "seq_num", "event_type", "e"]
-    return materialize(feed_events(raw).select(*cols), "feed-events")
+    return materialize(feed_events(raw, fields=fields).select(*cols), "feed-events")
 
 
 def is_type(name: str) -> Column:

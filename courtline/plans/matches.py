@@ -127,7 +127,7 @@ EVENT_TYPE_PIVOT_SQL = FEED_EVENTS + "\nSELECT match_id, " + ", ".join(
 def match_summary(raw: DataFrame) -> DataFrame:
     """One row per match: players, points, aces, double faults, faults, lets, physio calls,
     winner and the span of payload times."""
-    ev = with_event_time(staged_events(raw))
+    ev = with_event_time(staged_events(raw, fields=["details", "server.team", *HEADER_FIELDS]))
     t = F.col("event_type")
     scored = t == F.lit("PointScored")
     ptype = F.col("e.details.pointType")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtline.functions.payload import int_text
 from courtline.operators.ranking import global_position
 from courtline.operators.sequence import Ordering
-from courtline.plans.feed import MESSAGE_ORDER, decided_matches, headers, staged_events
+from courtline.plans.feed import HEADER_FIELDS, MESSAGE_ORDER, decided_matches, headers, staged_events
 from courtline.plans.scores import last_scored
 from courtline.schema import ACE, OUTCOME_TYPES, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players
@@ -82,7 +82,7 @@ def _server_relative(points_a: Column, points_b: Column, server: Column) -> tupl
 def serve_rows(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Every serve (a fault or a scored point) with its serve number, the score
     before it, match context and the server's registered hand and country."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=["server.team", "details", "score", *HEADER_FIELDS])
     scored = F.col("event_type") == "PointScored"
     ev = events.where(F.col("event_type").isin(*OUTCOME_TYPES)).select(
         "match_id", "message_id", "event_type",
@@ -162,7 +162,7 @@ def point_win_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     rows = serve_rows(raw, players).where(
         (F.col("event_type") == "PointScored") & F.col("server_team").isin(TEAM_A, TEAM_B)
         & F.col("scored_by").isin(TEAM_A, TEAM_B))
-    hist = _player_history(staged_events(raw)).select(
+    hist = _player_history(staged_events(raw, fields=["server.team", "details.scoredBy", *HEADER_FIELDS])).select(
         "match_id", F.col("side").alias("server_team"), "prior_served", "prior_won")
     rows = rows.join(hist, ["match_id", "server_team"], "left")
     rows = rows.withColumn("server_won", (F.col("scored_by") == F.col("server_team")).cast("double")).withColumn(
@@ -179,7 +179,7 @@ def point_win_model(raw: DataFrame, players: DataFrame) -> DataFrame:
 def match_outcome_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Chance that side A wins each decided match, from the first set's result and both
     players' win records in earlier matches."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=["score.previousSetsScore", *HEADER_FIELDS])
     decided = decided_matches(events)
     first = last_scored(events).select(
         "match_id", F.col("history")[0].alias("s1"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.plans.feed import feed_events, headers, player_ids, winners, staged_events
+from courtline.plans.feed import HEADER_FIELDS, feed_events, headers, player_ids, staged_events, winners
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, js, jn
 from courtline.schema import ACE, DOUBLE_FAULT, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players
@@ -59,7 +59,7 @@ def serving_players(events: DataFrame) -> DataFrame:
 def player_serve_stats(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Per player named in a header: matches, points served, aces, double faults,
     service points won and win rate, with registered name and country."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=["details", "server.team", *HEADER_FIELDS])
     named = header_sides(events).where(F.col("player_id").isNotNull())
     matches = named.groupBy("player_id").agg(F.count_distinct("match_id").alias("matches"))
     served = serving_players(events).groupBy("player_id").agg(
@@ -111,7 +111,7 @@ FROM m LEFT JOIN t USING (player_id) LEFT JOIN players p USING (player_id)
 
 def ace_leaderboard(raw: DataFrame, players: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` players by aces served (at least one), ties to the smaller id."""
-    aces = serving_players(staged_events(raw)).groupBy("player_id").agg(F.sum("aces").alias("aces"))
+    aces = serving_players(staged_events(raw, fields=["details", "server.team", *HEADER_FIELDS])).groupBy("player_id").agg(F.sum("aces").alias("aces"))
     order = [F.col("aces").desc(), F.col("player_id").asc()]
     # Per-partition top-k merged once; the ranking window sees only ``top`` rows.
     best = aces.where(F.col("aces") > 0).orderBy(*order).limit(top)
@@ -131,7 +131,7 @@ SELECT rank, r.player_id, p.full_name, aces FROM r LEFT JOIN players p USING (pl
 
 def aces_by_country(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Aces, points served and serving players per registered country (null for unknown)."""
-    per_player = serving_players(staged_events(raw)).groupBy("player_id").agg(
+    per_player = serving_players(staged_events(raw, fields=["details", "server.team", *HEADER_FIELDS])).groupBy("player_id").agg(
         F.sum("points").alias("points"), F.sum("aces").alias("aces")
     )
     with_country = per_player.join(players.select("player_id", "country"), "player_id", "left")
@@ -151,7 +151,7 @@ FROM sp LEFT JOIN players p USING (player_id) GROUP BY p.country
 
 def head_to_head(raw: DataFrame) -> DataFrame:
     """Matches and wins between every pair of players who have met."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=HEADER_FIELDS)
     h = player_ids(headers(events)).where(
         F.col("player_a_num").isNotNull() & F.col("player_b_num").isNotNull()
         & (F.col("player_a_num") != F.col("player_b_num"))
@@ -255,7 +255,7 @@ def players_dedup(players: DataFrame) -> DataFrame:
 
 def umpire_workload(raw: DataFrame) -> DataFrame:
     """Per umpire code: name, matches officiated, overrules and challenges in them."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=["numOverrules", *HEADER_FIELDS])
     t = F.col("event_type")
     per_match = events.groupBy("match_id").agg(
         F.sum(F.when(t == "Overrule", F.coalesce(F.col("e.numOverrules"), F.lit(0))).otherwise(0)).alias("overrules"),
@@ -288,7 +288,7 @@ FROM hdr LEFT JOIN pm USING (match_id) WHERE umpire_code IS NOT NULL GROUP BY um
 
 def player_match_history(raw: DataFrame) -> DataFrame:
     """Every match of every player: side, opponent, result and date."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=HEADER_FIELDS)
     sides = header_sides(events).where(F.col("player_id").isNotNull())
     j = sides.join(winners(events), "match_id", "left")
     other = F.when(F.col("side") == TEAM_A, F.lit(TEAM_B)).otherwise(F.lit(TEAM_A))

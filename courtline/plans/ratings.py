@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.ranking import global_position
 from courtline.operators.sequence import Ordering
-from courtline.plans.feed import feed_events, headers, player_ids, staged_events
+from courtline.plans.feed import HEADER_FIELDS, feed_events, headers, player_ids, staged_events
 from courtline.plans.feed import decided_matches as decided
 from courtline.sources.tables import read_match_feed
 from courtline.workspace import RoundState, cut_lineage
@@ -42,7 +42,7 @@ def _decided_in_order(events: DataFrame) -> DataFrame:
 
 def player_elo(raw: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
     """Final Elo rating (start 1500, K = 32) and matches played for every player of a decided match."""
-    matches = _decided_in_order(staged_events(raw))
+    matches = _decided_in_order(staged_events(raw, fields=HEADER_FIELDS))
     # Each player's k-th decided match in time order.
     sides = matches.select("match_id", "pos", F.col("a").alias("player_id")).unionByName(
         matches.select("match_id", "pos", F.col("b").alias("player_id"))
@@ -93,7 +93,7 @@ def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     edges spread their rank evenly over all nodes; every node gets
     ``(1 - damping) / N``.
     """
-    d = decided(staged_events(raw)).select(
+    d = decided(staged_events(raw, fields=HEADER_FIELDS)).select(
         F.col("player_a_num").alias("a"), F.col("player_b_num").alias("b"), "winner"
     )
     win = F.when(F.col("winner") == "TeamA", F.col("a")).otherwise(F.col("b"))
@@ -134,7 +134,7 @@ def player_groups(raw: DataFrame, max_iter: int = 10_000) -> DataFrame:
     Min-label propagation: every player takes the smallest label among itself
     and its opponents until no label changes.
     """
-    h = player_ids(headers(feed_events(raw))).select(
+    h = player_ids(headers(feed_events(raw, fields=HEADER_FIELDS))).select(
         F.col("player_a_num").alias("a"), F.col("player_b_num").alias("b")
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     links = h.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtline.functions.sets import (
     level_count, scoreline, sets_won_level_to_b, sets_won_strict, tiebreak_count,
 )
-from courtline.plans.feed import feed_events, winners, staged_events
+from courtline.plans.feed import HEADER_FIELDS, feed_events, staged_events, winners
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, jn
 from courtline.sources.tables import read_match_feed
 
@@ -101,7 +101,7 @@ def tiebreak_sets(raw: DataFrame) -> DataFrame:
 
 def match_results(raw: DataFrame) -> DataFrame:
     """Each match's final scoreline, sets won (strict) and winner."""
-    events = staged_events(raw)
+    events = staged_events(raw, fields=["score.previousSetsScore", *HEADER_FIELDS])
     last = last_scored(events)
     a, b = sets_won_strict(F.col("history"))
     out = last.select(
