@@ -212,10 +212,11 @@ def validation_status(raw: DataFrame) -> DataFrame:
     ).drop("_pf", "_copy")
 
 
-def feed_validate(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def feed_validate(spark: SparkSession, raw: DataFrame, base: str | None = None) -> DataFrame:
     """Validate every row; write valid rows (parsed) and quarantined rows (with their
-    status) as two tables, and return ``_c0, match_id, message_id, status`` for all."""
-    base = run_dir(spark, "feed-validate")
+    status) as two tables under ``base`` (a new run folder by default), and return
+    ``_c0, match_id, message_id, status`` for all."""
+    base = base or run_dir(spark, "feed-validate")
     checked = validation_status(raw)
     checked.where(F.col("status") == "valid").select(
         "_c0", "match_id", "message_id", F.col("_msg").alias("message_number"), "ingest_ts",
@@ -314,7 +315,7 @@ CURATED_COLUMNS = ("match_id", "message_id", "seq_num", "event_type", "event_tim
                    "scored_by", "point_type", "ingest_ts")
 
 
-def feed_curate(spark: SparkSession, raw: DataFrame, buckets: int = 64) -> DataFrame:
+def feed_curate(spark: SparkSession, raw: DataFrame, buckets: int = 64, path: str | None = None) -> DataFrame:
     """Write the curated event table, parsed once, with each match's events together.
 
     Rows go to folder ``match_bucket=<hash of match_id mod buckets>``, so a
@@ -323,7 +324,7 @@ def feed_curate(spark: SparkSession, raw: DataFrame, buckets: int = 64) -> DataF
     *and* message range, so a very long match is written by many tasks (into
     the same folder), and each file is sorted by match and message.
     """
-    path = run_dir(spark, "curated-feed")
+    path = path or run_dir(spark, "curated-feed")
     cur = curated_events(raw).withColumn("match_bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets)))
     span = F.floor(F.col("message_id") / F.lit(65_536))
     (cur.repartition("match_bucket", span).sortWithinPartitions("match_id", "message_id")
@@ -413,7 +414,7 @@ QUALIFY row_number() OVER (PARTITION BY match_id, msg ORDER BY ingest_ts DESC, _
 # ------------------------------------------------------------ the CSV job
 
 
-def match_feed_job(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def match_feed_job(spark: SparkSession, raw: DataFrame, base: str | None = None) -> DataFrame:
     """From the CSV export: parse once, write the serve-number ledger and the repaired
     set scores as two tables, and return the ledger.
 
@@ -421,7 +422,7 @@ def match_feed_job(spark: SparkSession, raw: DataFrame) -> DataFrame:
     that table, so payloads are not parsed twice and the two writes do not
     recompute the CSV scan.
     """
-    base = run_dir(spark, "match-feed-job")
+    base = base or run_dir(spark, "match-feed-job")
     csv_path = export_feed_csv(spark, raw)
     typed = read_feed_csv_typed(spark, csv_path).withColumn("message_id", F.col("message_id").cast("string"))
     events = feed_events(typed)
