@@ -149,7 +149,7 @@ def sort_keys():
     return [F.col("match_id").asc(), msg.asc_nulls_last(), F.col("ingest_ts").asc(), F.col("_c0").asc()]
 
 
-def sorted_feed_export(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def sorted_feed_export(spark: SparkSession, raw: DataFrame, path: str | None = None) -> DataFrame:
     """Write the feed sorted by match, numeric message number, receive time and row index.
 
     ``orderBy`` range-partitions the rows, so the sort runs in parallel and the
@@ -157,7 +157,7 @@ def sorted_feed_export(spark: SparkSession, raw: DataFrame) -> DataFrame:
     back from the files: each row's index inside its file plus the row count of
     the files before it (a table with one row per file, so it is tiny).
     """
-    path = run_dir(spark, "sorted-feed")
+    path = path or run_dir(spark, "sorted-feed")
     raw.orderBy(*sort_keys()).write.parquet(path)
     files = spark.read.parquet(path).select(
         "_c0", "match_id", "message_id",

@@ -46,3 +46,28 @@ def test_match_feed_job_writes_both_outputs(spark, sf0001):
     ingest.match_feed_job(spark, raw, base)
     assert_same(rows_of(spark.read.parquet(f"{base}/serve_number")), rows_of(ledgers.serve_number(raw)))
     assert_same(rows_of(spark.read.parquet(f"{base}/set_score_repair")), rows_of(scores.set_score_repair(raw)))
+
+
+def test_sorted_export_files_in_name_order_hold_the_order(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from oracle import run_sql
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "sorted")
+    ingest.sorted_feed_export(spark, _feed(spark, sf0001), path=path)
+    files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    order = [c for f in files for c in pq.read_table(os.path.join(path, f), columns=["_c0"]).column("_c0").to_pylist()]
+    want = [r[0] for r in run_sql(sf0001, "SELECT _c0 FROM match_feed ORDER BY match_id, "
+                                          "TRY_CAST(trim(message_id) AS BIGINT) ASC NULLS LAST, ingest_ts, _c0")]
+    assert order == want
+
+
+def test_archive_is_partitioned_by_arrival_date(spark, sf0001):
+    from courtline.streaming import live
+    from courtline.streaming.records import read_record_stream
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = live.raw_archive(spark, read_record_stream(spark, os.path.join(sf0001, "feed_stream.parquet")), base)
+    folders = {d for d in os.listdir(f"{base}/archive") if d.startswith("arrival_date=")}
+    assert folders == {f"arrival_date={r.arrival_date}" for r in out.select("arrival_date").distinct().collect()}
+    assert out.count() == spark.read.parquet(os.path.join(sf0001, "feed_stream.parquet")).count()
