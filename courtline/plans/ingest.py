@@ -271,10 +271,10 @@ def dedup_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def feed_dedup(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def feed_dedup(spark: SparkSession, raw: DataFrame, path: str | None = None) -> DataFrame:
     """Collapse repeated deliveries to the latest copy per match message and write them
     as a table, with copy counts; returns the per-key summary read from that table."""
-    path = run_dir(spark, "feed-dedup")
+    path = path or run_dir(spark, "feed-dedup")
     kept = latest_copies(raw).drop("message_text")
     stats = dedup_summary(raw)
     kept.join(stats, ["match_id", "message_id"]).write.parquet(path)

@@ -71,3 +71,25 @@ def test_archive_is_partitioned_by_arrival_date(spark, sf0001):
     folders = {d for d in os.listdir(f"{base}/archive") if d.startswith("arrival_date=")}
     assert folders == {f"arrival_date={r.arrival_date}" for r in out.select("arrival_date").distinct().collect()}
     assert out.count() == spark.read.parquet(os.path.join(sf0001, "feed_stream.parquet")).count()
+
+
+def test_dedup_table_holds_the_kept_rows(spark, sf0001):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "dedup")
+    raw = _feed(spark, sf0001)
+    ingest.feed_dedup(spark, raw, path=path)
+    table = spark.read.parquet(path)
+    assert table.where("_c0 <> kept_c0").count() == 0
+    assert table.groupBy("match_id", "message_id").count().where("count > 1").count() == 0
+    assert "match_element" in table.columns
+
+
+def test_stream_curated_table_keeps_the_payload(spark, sf0001):
+    from courtline.streaming import live
+    from courtline.streaming.records import read_record_stream
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = live.stream_curate(spark, read_record_stream(spark, os.path.join(sf0001, "feed_stream.parquet")), base)
+    log = spark.read.parquet(f"{base}/changelog")
+    payload_fields = log.schema["r"].dataType["payload"].dataType.fieldNames()
+    assert "score" in payload_fields and "matchStatus" in payload_fields
+    assert log.select("match_id", "message_id").distinct().count() == out.count()
