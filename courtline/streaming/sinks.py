@@ -18,6 +18,11 @@ BATCH = "_batch"
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink writing each batch to ``<path>/_batch=<id>``.
+
+    The only files it ever replaces are a batch folder it wrote itself for the
+    same batch id, when Spark replays an uncommitted batch after a failure.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
