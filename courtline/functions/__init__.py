@@ -1,0 +1 @@
+"""Column functions: payload parsing, flattening, schema inference, set tallies."""

@@ -1,0 +1 @@
+"""DataFrame operators: chunked ordered passes, global positions, indicator encodings."""

@@ -1,0 +1 @@
+"""Readers and writers: parquet tables and the CSV export."""
