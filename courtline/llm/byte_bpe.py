@@ -16,15 +16,16 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from courtline.llm.batches import map_texts
 from courtline.sources.tables import read_table
 
 #: Pre-tokens: English contractions, letters, digits or other signs with one space before them, white space.
@@ -65,7 +66,7 @@ def _number(field: int, n: int) -> bytes:
     return _varint(field << 3) + _varint(n)
 
 
-def sentencepiece_model(pieces: list[bytes]) -> bytes:
+def sentencepiece_model(pieces: Sequence[bytes]) -> bytes:
     """A serialised SentencePiece BPE model in which the id of each piece is its rank.
 
     The unknown piece, which every model needs, comes last; no text reaches it
@@ -87,73 +88,79 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 class ByteBpe:
     """Encodes texts to token ids and decodes ids to bytes."""
 
-    def __init__(self, pieces: list[bytes], pre_token: str = PRE_TOKEN):
+    def __init__(self, pieces: Sequence[bytes], pre_token: str = PRE_TOKEN):
         import regex
         import sentencepiece
 
         self.pieces = pieces
+        self.lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.split = regex.compile(pre_token).findall
-        self.whole = {piece: [rank] for rank, piece in enumerate(pieces)}
+        self.whole = {piece: rank for rank, piece in enumerate(pieces)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        tokens = self.split(text)
-        new = set(tokens).difference(self.known)
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = set(tokens)
-            self._learn(list(new))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, tokens)), dtype=np.int32)
-
-    def _learn(self, tokens: list[str]) -> None:
+        #: The ids of pre-tokens seen so far, as bytes of int32, which join fast.
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text begin (one more entry: the end)."""
+        tokens = [self.split(text) for text in texts]
+        used = set().union(*tokens)
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, used
+        self._learn(new)
+        coded = [b"".join(map(self.known.__getitem__, t)) for t in tokens]
+        bounds = np.zeros(len(texts) + 1, dtype=np.int64)
+        np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)) // 4, out=bounds[1:])
+        return np.frombuffer(b"".join(coded), dtype=np.int32), bounds
+
+    def _learn(self, tokens: Iterable[str]) -> None:
         # A pre-token that is a piece is that piece, even where no merges lead to it.
         rest = []
         for token in tokens:
-            ids = self.whole.get(token.encode())
-            if ids is None:
+            rank = self.whole.get(token.encode())
+            if rank is None:
                 rest.append(token)
             else:
-                self.known[token] = ids
-        if rest:
-            self.known.update(zip(rest, self.model.encode([as_characters(t.encode()) for t in rest], num_threads=1), strict=True))
+                self.known[token] = struct.pack("=i", rank)
+        coded = self.model.encode([as_characters(t.encode()) for t in rest], num_threads=1) if rest else []
+        for token, ids in zip(rest, coded, strict=True):
+            self.known[token] = struct.pack(f"={len(ids)}i", *ids)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of all texts in a row, and where those of each text begin."""
+        ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())), ends[bounds]
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(pieces: tuple[bytes, ...], pre_token: str) -> ByteBpe:
     """One tokenizer for each Python worker."""
-    return ByteBpe(list(pieces), pre_token)
+    return ByteBpe(pieces, pre_token)
 
 
-def encode_texts(docs: DataFrame, pieces: list[bytes], text: str = "text", pre_token: str = PRE_TOKEN,
-                 to: str = "token_ids") -> DataFrame:
-    """``docs`` with the column ``to``: the token ids of the whole text (array of int)."""
+def encode_texts(docs: DataFrame, pieces: Sequence[bytes], text: str = "text", pre_token: str = PRE_TOKEN,
+                 decode: bool = False) -> DataFrame:
+    """``docs`` with the column ``token_ids`` (array of int): the ids of the whole text.
+
+    With ``decode``, also ``decoded`` (binary): the bytes that those ids stand
+    for. Columns of these names in ``docs`` are replaced.
+    """
+    added = {"token_ids": "array<int>"} | ({"decoded": "binary"} if decode else {})
+    docs = docs.drop(*added)
+    schema = StructType(docs.schema.fields + StructType.fromDDL(", ".join(f"{k} {v}" for k, v in added.items())).fields)
     shared = docs.sparkSession.sparkContext.broadcast((tuple(pieces), pre_token))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def code(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokenizer = _tokenizer(*shared.value)
-        for texts in batches:
-            yield pd.Series([tokenizer.encode(t or "") for t in texts], dtype=object)
-
-    return docs.withColumn(to, encode(docs[text]))
-
-
-def decode_tokens(tokens: DataFrame, pieces: list[bytes], ids: str = "token_ids", to: str = "decoded") -> DataFrame:
-    """``tokens`` with the column ``to``: the bytes that the ids stand for."""
-    shared = tokens.sparkSession.sparkContext.broadcast(pieces)
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = shared.value.__getitem__
-        for rows in batches:
-            yield pd.Series([b"".join(map(piece, () if r is None else r.tolist())) for r in rows], dtype=object)
+        ids, bounds = tokenizer.encode([t or "" for t in batch.column(text).to_pylist()])
+        columns = [*batch.columns, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+        if decode:
+            data, ends = tokenizer.decode(ids, bounds)
+            columns.append(pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                           .cast(pa.binary()))
+        return pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *added])
 
-    return tokens.withColumn(to, decode(tokens[ids]))
+    return map_texts(docs, text, schema, code)
 
 
 def token_digests_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -164,8 +171,7 @@ def token_digests_job(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     """
     pieces = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = decode_tokens(encode_texts(docs, pieces), pieces)
-    return coded.select(
+    return encode_texts(docs, pieces, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -36,9 +36,10 @@ def test_same_ids_as_the_reference_on_random_texts(pieces, reference):
     alphabet = "eeeaattoinsr  .,'-\n\t0189ÄéñçßœжшΩ中文한🎾 ​"
     for _ in range(3000):
         text = "".join(rng.choices(alphabet, k=rng.randint(0, 60)))
-        ids = own.encode(text)
-        assert ids.tolist() == reference.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+        ids, bounds = own.encode([text, text])
+        assert ids.tolist() == reference.encode_ordinary(text) * 2
+        data, ends = own.decode(ids, bounds)
+        assert data[:ends[1]] == data[ends[1]:] == text.encode()
 
 
 def test_job_on_odd_texts_and_columns(spark, pieces, reference, tmp_path):
@@ -55,4 +56,4 @@ def test_job_on_odd_texts_and_columns(spark, pieces, reference, tmp_path):
 
 def test_empty_table(spark, pieces):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    assert byte_bpe.decode_tokens(byte_bpe.encode_texts(empty, pieces), pieces).collect() == []
+    assert byte_bpe.encode_texts(empty, pieces, decode=True).collect() == []
