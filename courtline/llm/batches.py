@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text that a task works on at a time; a longer text is taken alone.
 SLICE_BYTES = 2_000_000
@@ -23,7 +24,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
-def map_texts(docs: DataFrame, column: str, schema: str, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+def map_texts(docs: DataFrame, column: str, schema: str | StructType, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """Apply ``function`` to ``docs`` in slices of limited size."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
