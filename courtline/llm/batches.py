@@ -37,7 +37,7 @@ def map_texts(docs: DataFrame, column: str, schema: str | StructType, function:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all ``texts`` in a row, and where each begins (one more entry: the end). Nulls are empty."""
-    rows = [b"" if t is None else t.encode() for t in texts.to_pylist()]
+    rows = [b"" if t is None else t if isinstance(t, bytes) else t.encode() for t in texts.to_pylist()]
     bounds = np.zeros(len(rows) + 1, dtype=np.int64)
     np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)), out=bounds[1:])
     return np.frombuffer(b"".join(rows), dtype=np.uint8), bounds
