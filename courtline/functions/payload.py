@@ -35,7 +35,7 @@ def parse_lenient(text: Column | str) -> Column:
     :func:`with_payload`, which parses each row once.
     """
     parsed = parse_flagged(text)
-    return F.when(parsed[CORRUPT_FIELD].isNull(), parsed.dropFields(CORRUPT_FIELD))
+    return F.when(_is_object(parsed), parsed.dropFields(CORRUPT_FIELD))
 
 
 def with_payload(df: DataFrame, text: str, out: str, fields=None) -> DataFrame:
@@ -49,23 +49,30 @@ def with_payload(df: DataFrame, text: str, out: str, fields=None) -> DataFrame:
     """
     tmp = f"_{out}_raw"
     df = df.withColumn(tmp, parse_flagged(text, fields))
-    nulled = F.when(F.col(tmp)[CORRUPT_FIELD].isNull(), F.col(tmp).dropFields(CORRUPT_FIELD))
+    nulled = F.when(_is_object(F.col(tmp)), F.col(tmp).dropFields(CORRUPT_FIELD))
     return df.withColumn(out, nulled).drop(tmp)
 
 
 def parse_flagged(text: Column | str, fields=None) -> Column:
     """Parse as :func:`parse_lenient`, keeping the raw text of unparseable input.
 
-    The struct carries an extra ``_corrupt_record`` field, which is non-null
-    exactly when the text is not a JSON object. ``fields`` limits the struct to
-    those dotted paths.
+    The struct carries an extra ``_corrupt_record`` field with the text, which is
+    non-null when the text is not a JSON object and also when a field has
+    another type than declared; that field alone is then null. ``fields`` limits
+    the struct to those dotted paths.
     """
     return F.from_json(_col(text), payload_schema_with_corrupt(fields))
 
 
+def _is_object(parsed: Column) -> Column:
+    """Whether a :func:`parse_flagged` struct comes from a JSON object, whatever the types of its fields."""
+    marked = parsed[CORRUPT_FIELD]
+    return parsed.isNotNull() & (marked.isNull() | F.from_json(marked, "map<string,string>").isNotNull())
+
+
 def parsed_ok(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is a JSON object, given its :func:`parse_flagged` struct."""
-    return _col(text).isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return _col(text).isNotNull() & F.coalesce(_is_object(parsed), F.lit(False))
 
 
 def parse_strict(text: Column | str, single_quotes: bool = True) -> Column:

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
-
 
 def pivot_flags(df: DataFrame, keys: Sequence[str], column: str, values: Sequence[str]) -> DataFrame:
     """One row per ``keys`` and one column per listed value: 1 when some row of the
@@ -25,16 +23,12 @@ def one_hot(df: DataFrame, columns: list[str], names: list[str] | None = None) -
     """Replace each text column by ``<name>_<value>`` 0/1 columns, one per value found.
 
     Values are discovered with one distinct pass per column, sorted, and null
-    gives all zeros. The set of values becomes schema, so a column with more
-    than ``MAX_CATEGORIES`` values is refused rather than silently cut.
+    gives all zeros. The values become column names, so the driver receives them all.
     """
     names = names or columns
     out = df
     for col, name in zip(columns, names):
-        values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-                  .limit(MAX_CATEGORIES + 1).collect()]
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"column {col!r} has more than {MAX_CATEGORIES} distinct values")
+        values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()]
         indicators = [
             F.when(F.col(col) == F.lit(v), 1).otherwise(0).cast("bigint").alias(f"{name}_{v}")
             for v in sorted(values)

@@ -104,6 +104,9 @@ def json_parse_strict(raw: DataFrame) -> DataFrame:
     """Every row's payload parsed strictly: the job fails at the first payload that is
     not a JSON object (truncated text, Python literals)."""
     p = raw.select("_c0", "match_id", "message_id", parse_strict("match_element").alias("p"))
+    # True for every row, and needs the parsed payload: without it an action that
+    # reads no payload column, such as count(), would skip the check.
+    p = p.where(F.hash("p") >= F.lit(-2**31))
     return p.select("_c0", "match_id", "message_id", *leaf_columns(F.col("p"), payload_schema()))
 
 
@@ -361,8 +364,9 @@ def apply_hourly_batches(spark: SparkSession, raw: DataFrame, base: str, until=N
     (all when None) are applied. Each batch is reduced to its latest copy per
     key. One run writes the pending batches as a new commit folder
     ``<base>/commits/commit=<n>`` and then records the batch hours it holds in
-    ``<base>/progress/commit=<n>``; the progress record is the commit point. A
-    restart skips recorded batches and overwrites a commit folder that a crash
+    ``<base>/progress/commit=<n>``, each with the last message merged; the progress
+    record is the commit point. A restart goes on after that message, also in the
+    middle of an hour, and overwrites a commit folder that a crash
     left without a record, so no batch is applied twice. All pending hours go
     in one distributed job rather than one job per hour.
     """
@@ -374,13 +378,15 @@ def apply_hourly_batches(spark: SparkSession, raw: DataFrame, base: str, until=N
     progress = _read_if_present(spark, f"{base}/progress")
     commit = 0
     if progress is not None:
-        rows = rows.join(progress.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
+        merged = progress.groupBy(BATCH_COLUMN).agg(F.max("last").alias("last"))
+        rows = rows.join(merged, BATCH_COLUMN, "left").where(
+            F.col("last").isNull() | (F.struct("ingest_ts", "_c0") > F.col("last"))).drop("last")
         commit = (progress.agg(F.max(COMMIT_COLUMN)).first()[0] or 0) + 1
     winners = latest_per_key(rows, [BATCH_COLUMN, "match_id", "message_id"], ["ingest_ts", "_c0"])
     data_path = f"{base}/commits/{COMMIT_COLUMN}={commit}"
     winners.select("match_id", "message_id", "_c0", "ingest_ts", "match_element", BATCH_COLUMN).write.mode(
         "overwrite").parquet(data_path)
-    batches = spark.read.parquet(data_path).select(BATCH_COLUMN).distinct()
+    batches = spark.read.parquet(data_path).groupBy(BATCH_COLUMN).agg(F.max(F.struct("ingest_ts", "_c0")).alias("last"))
     batches.write.mode("overwrite").parquet(f"{base}/progress/{COMMIT_COLUMN}={commit}")
 
 

@@ -367,8 +367,9 @@ def break_points(raw: DataFrame) -> DataFrame:
         F.struct(F.col("e.score.currentGameScore.pointsA").alias("pa"),
                  F.col("e.score.currentGameScore.pointsB").alias("pb"),
                  F.col("e.score.currentGameScore.gameType").alias("game_type")).alias("after"),
-    ).where(F.col("server_team").isin(TEAM_A, TEAM_B))
-    ev = MESSAGE_ORDER.last_before(ev, F.col("after"), "before")
+    )
+    # Points without a valid server report a score too, so they go only after the scores are carried on.
+    ev = MESSAGE_ORDER.last_before(ev, F.col("after"), "before").where(F.col("server_team").isin(TEAM_A, TEAM_B))
     a_first = F.col("server_team") == TEAM_A
     server_pts = F.coalesce(F.when(a_first, F.col("before.pa")).otherwise(F.col("before.pb")), F.lit("0"))
     receiver_pts = F.coalesce(F.when(a_first, F.col("before.pb")).otherwise(F.col("before.pa")), F.lit("0"))
@@ -389,12 +390,12 @@ BREAK_POINTS_SQL = FEED_EVENTS + f"""
          lag({js('score.currentGameScore.pointsA')}) OVER w AS pa,
          lag({js('score.currentGameScore.pointsB')}) OVER w AS pb,
          lag({js('score.currentGameScore.gameType')}) OVER w AS gt
-  FROM fe2 WHERE event_type = 'PointScored' AND {js('server.team')} IN ('TeamA', 'TeamB')
+  FROM fe2 WHERE event_type = 'PointScored'
   WINDOW w AS (PARTITION BY match_id ORDER BY message_id)
 ), q AS (
   SELECT *, coalesce(CASE WHEN server_team = 'TeamA' THEN pa ELSE pb END, '0') AS sp,
             coalesce(CASE WHEN server_team = 'TeamA' THEN pb ELSE pa END, '0') AS rp
-  FROM p
+  FROM p WHERE server_team IN ('TeamA', 'TeamB')
 )
 SELECT match_id, server_team, count(*) AS break_points,
        count(*) FILTER (WHERE scored_by = server_team) AS saved,

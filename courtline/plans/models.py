@@ -26,7 +26,6 @@ from courtline.schema import ACE, OUTCOME_TYPES, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players
 
 HOLDOUT_BUCKETS = 5
-MAX_BROADCAST_PLAYERS = 1_000_000
 
 
 def split_of(match_id: Column) -> Column:
@@ -35,13 +34,8 @@ def split_of(match_id: Column) -> Column:
 
 
 def register_lookup(players: DataFrame) -> DataFrame:
-    """The player register, broadcast when its size is within a checked bound.
-
-    The register grows with players, not with matches; it is broadcast only
-    after counting it, and joined with a shuffle otherwise.
-    """
-    reg = players.select("player_id", "hand", "country")
-    return F.broadcast(reg) if reg.count() <= MAX_BROADCAST_PLAYERS else reg
+    """What the models use of the player register."""
+    return players.select("player_id", "hand", "country")
 
 
 def fit_and_score(rows: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
@@ -65,7 +59,7 @@ def fit_and_score(rows: DataFrame, label: str, categorical: list[str], numeric:
         OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + nums, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol=label, maxIter=10_000, tol=1e-6, regParam=0.001),
     ]
     model = Pipeline(stages=stages).fit(filled.where(F.col("split") == "train"))
     scored = model.transform(filled)

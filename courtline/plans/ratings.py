@@ -40,7 +40,7 @@ def _decided_in_order(events: DataFrame) -> DataFrame:
     return global_position(d, [F.col("header_time").asc_nulls_last(), F.col("match_id").asc()])
 
 
-def player_elo(raw: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+def player_elo(raw: DataFrame) -> DataFrame:
     """Final Elo rating (start 1500, K = 32) and matches played for every player of a decided match."""
     matches = _decided_in_order(staged_events(raw, fields=HEADER_FIELDS))
     # Each player's k-th decided match in time order.
@@ -58,7 +58,7 @@ def player_elo(raw: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
         sides.groupBy("player_id").agg(F.count(F.lit(1)).alias("matches"))
         .select("player_id", F.lit(START_RATING).alias("rating"), F.lit(0).cast("bigint").alias("done"), "matches")
     ))
-    for _ in range(max_rounds):
+    while True:
         # A match is ready when it is the next unrated match of both its players.
         ra = ratings.select(F.col("player_id").alias("a"), F.col("rating").alias("ra"),
                             (F.col("done") + 1).alias("ka"))
@@ -80,13 +80,10 @@ def player_elo(raw: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
         ratings = nxt.drop("_moved")
         if nxt.where("_moved").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("Elo rounds did not finish")
     return ratings.select("player_id", "rating", F.col("matches").cast("bigint"))
 
 
-def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_iter: int = 1000) -> DataFrame:
+def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Stationary PageRank over loser -> winner edges of decided matches.
 
     Power iteration until the L1 change falls below ``tol``. Nodes without out
@@ -110,7 +107,7 @@ def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     state = RoundState(raw.sparkSession, "pagerank")
-    for _ in range(max_iter):
+    while True:
         contrib = (edges.join(ranks.select(F.col("player_id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -128,7 +125,7 @@ def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return ranks.select("player_id", "rank")
 
 
-def player_groups(raw: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def player_groups(raw: DataFrame) -> DataFrame:
     """Connected components of the played-each-other graph, labelled by their smallest id.
 
     Min-label propagation: every player takes the smallest label among itself
@@ -146,7 +143,7 @@ def player_groups(raw: DataFrame, max_iter: int = 10_000) -> DataFrame:
         .distinct().withColumn("label", F.col("player_id"))
     )
     state = RoundState(raw.sparkSession, "player-groups")
-    for _ in range(max_iter):
+    while True:
         offered = links.join(labels.select(F.col("player_id").alias("src"), "label"), "src").groupBy("dst").agg(
             F.min("label").alias("offer")
         )

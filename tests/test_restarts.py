@@ -23,7 +23,10 @@ def test_upsert_merge_resumes_and_is_idempotent(spark, sf0001, scratch):
     raw = spark.read.parquet(os.path.join(sf0001, "match_feed.parquet"))
     times = sorted(r[0] for r in raw.select("ingest_ts").distinct().collect())
     base = os.path.join(scratch, "merge")
-    ingest.apply_hourly_batches(spark, raw, base, until=times[len(times) // 2])
+    # Stops in the middle of an hour lose nothing that the hour still brings.
+    mid_hour = [t for t, before in zip(times[1:], times, strict=False) if t.hour == before.hour and t.date() == before.date()]
+    for share in (4, 2):
+        ingest.apply_hourly_batches(spark, raw, base, until=mid_hour[len(mid_hour) // share])
     half = ingest.keyed_table(spark, base).count()
     ingest.apply_hourly_batches(spark, raw, base)
     ingest.apply_hourly_batches(spark, raw, base)
