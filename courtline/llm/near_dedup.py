@@ -8,11 +8,12 @@ have full signatures too. Documents that agree in all bins of a band share a
 bucket.
 
 Documents with equal sets are one node from the start. In a bucket, one centre
-is compared with every other node, not every node with every other. That alone
-could miss a link between two nodes that are both unlike the centre; buckets
-whose nodes are not yet in one component therefore go on with further centres,
-twice as many in each round, until each bucket is in one component or all its
-nodes have been centres. Every link is confirmed on the full sets.
+is compared with every other node, not every node with every other. The centre
+is the node that shares most buckets, which is the text that the others were
+copied from where there is one. Buckets whose nodes are not in one component
+then go on with the next centre, until a round confirms no new link. Every link
+is confirmed on the full sets. Two nodes can stay apart although they are alike
+if each is unlike every centre they met and no chain of links joins them.
 
 Texts without words are linked with nothing. Rows that share an identifier are
 documents of their own; a null identifier counts as the largest.
@@ -114,27 +115,30 @@ def similar_sets(docs: DataFrame, signed: DataFrame, state: RoundState) -> DataF
     """``node`` (a set id) and ``root`` (the same for linked sets) for every set that shares a bucket."""
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     rows = nodes.select("id", F.col("set_id").alias("node"), F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    # The order in which nodes become centres is the same in all buckets, so that the same pairs meet again.
-    going = state.keep("buckets", rows.join(shared, "bucket").select(
-        "bucket", "id", "node", F.col("node").alias("root"), F.xxhash64("node").alias("rank")))
-    ids = going.select("id").distinct()
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = state.keep("buckets", rows.join(shared, "bucket"))
+    # The text that others were copied from shares most buckets with most nodes.
+    known = members.groupBy("node").agg(F.sum("size").alias("known"))
+    going = state.keep("going", members.join(known, "node").select(
+        "bucket", "node", F.col("node").alias("root"), F.struct(-F.col("known"), "node").alias("rank")))
+    ids = members.select("id").distinct()
     sets = state.keep("sets", _full_sets(docs.join(ids, docs["id"].eqNullSafe(ids["id"]), "left_semi")))
 
-    roots, centres = going.select("node", "root").distinct(), 1
+    roots = going.select("node", "root").distinct()
     while not going.isEmpty():
-        chosen = going.groupBy("bucket", F.pmod("rank", F.lit(centres)).alias("part")).agg(
-            F.min_by(F.struct("node", "root"), "rank").alias("centre"))
+        chosen = going.groupBy("bucket").agg(F.min_by(F.struct("node", "root"), "rank").alias("centre"))
         pairs = going.join(chosen, "bucket").where("root != centre.root").select(
             F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
-        links = _confirmed(pairs, sets).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = state.keep("roots", connected_components(links, state))
+        links = state.keep("confirmed", _confirmed(pairs, sets))
+        if links.isEmpty():
+            break
+        roots = state.keep("roots", connected_components(
+            links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))), state))
         # A centre has been compared with its whole bucket and leaves it.
         rest = going.drop("root").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
         rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = rest.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
         going = state.keep("going", rest.join(apart.select("bucket"), "bucket"))
-        centres *= 2
     return roots
 
 
