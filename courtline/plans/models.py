@@ -22,7 +22,7 @@ from courtline.operators.ranking import global_position
 from courtline.operators.sequence import Ordering
 from courtline.plans.feed import HEADER_FIELDS, MESSAGE_ORDER, decided_matches, headers, staged_events
 from courtline.plans.scores import last_scored
-from courtline.schema import ACE, OUTCOME_TYPES, TEAM_A, TEAM_B
+from courtline.schema import ACE, DOUBLE_FAULT, OUTCOME_TYPES, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players
 
 HOLDOUT_BUCKETS = 5
@@ -107,7 +107,8 @@ def serve_rows(raw: DataFrame, players: DataFrame) -> DataFrame:
         (F.col("before.game_type") == "TieBreak").alias("tiebreak"),
         (F.coalesce(F.col("before.sets_done"), F.lit(0)) + 1).alias("set_number"),
         "num_sets",
-        F.when(F.col("server_team") == TEAM_B, F.col("b_id")).otherwise(F.col("a_id")).alias("server_id"),
+        F.when(F.col("server_team") == TEAM_A, F.col("a_id")).when(
+            F.col("server_team") == TEAM_B, F.col("b_id")).alias("server_id"),
     )
     reg = register_lookup(players)
     return out.join(reg, out.server_id == reg.player_id, "left").drop("player_id")
@@ -116,7 +117,8 @@ def serve_rows(raw: DataFrame, players: DataFrame) -> DataFrame:
 def ace_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Chance that each serve is an ace, from server side, serve number, score before
     the serve, set number, tie-break, match length and the server's hand and country."""
-    rows = serve_rows(raw, players)
+    # The point scored by a double fault follows its second fault and is no serve of its own.
+    rows = serve_rows(raw, players).where((F.col("event_type") == "PointFault") | ~F.col("point_type").eqNullSafe(DOUBLE_FAULT))
     rows = rows.withColumn("is_ace", ((F.col("event_type") == "PointScored") & (F.col("point_type") == ACE))
                            .cast("double")).withColumn("split", split_of(F.col("match_id")))
     scored = fit_and_score(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.plans import models, ratings, replay
-from courtline.plans.feed_sql import FEED_EVENTS, HEADERS
+from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, js
 from oracle import run_sql
 
 DECIDED_SQL = FEED_EVENTS + HEADERS + """
@@ -121,7 +121,10 @@ def test_ace_model_scores_every_serve_and_beats_chance(spark):
 
     folder = os.path.join(data_root(), "sf0.01")
     scored = models.ace_model_job(spark, folder).cache()
-    serves = run_sql(folder, FEED_EVENTS + " SELECT count(*) FROM fe2 WHERE event_type IN ('PointFault', 'PointScored')")
+    # The point that a double fault scores is no serve of its own.
+    serves = run_sql(folder, FEED_EVENTS + f"""
+        SELECT count(*) FROM fe2 WHERE event_type = 'PointFault'
+        OR event_type = 'PointScored' AND {js('details.pointType')} IS DISTINCT FROM 'DoubleFault'""")
     assert scored.count() == serves[0][0]
     assert scored.where(F.col("probability").isNull() | (F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     test = scored.where("split = 'test'")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -51,13 +53,15 @@ def _drop(landing: str, chunk, i: int) -> None:
 
 
 @pytest.mark.parametrize("name", ["raw_archive_stream", "stream_dedup", "live_running_aces", "live_serve_number",
-                                  "late_messages", "stream_ingest_contract", "latest_match_state"])
+                                  "late_messages", "stream_ingest_contract", "latest_match_state",
+                                  "stream_curate", "live_set_score_repair", "live_events_per_minute"])
 def test_stream_restart(spark, sf0001, scratch, name):
     runner = {
         "raw_archive_stream": live.raw_archive, "stream_dedup": live.stream_dedup,
         "live_running_aces": live.live_running_aces, "live_serve_number": live.live_serve_number,
         "late_messages": live.late_messages, "stream_ingest_contract": live.stream_ingest_contract,
-        "latest_match_state": live.latest_match_state,
+        "latest_match_state": live.latest_match_state, "stream_curate": live.stream_curate,
+        "live_set_score_repair": live.live_set_score_repair, "live_events_per_minute": live.live_events_per_minute,
     }[name]
     landing, chunks = _landing(sf0001, scratch)
     base = os.path.join(scratch, "job")
@@ -68,3 +72,22 @@ def test_stream_restart(spark, sf0001, scratch, name):
     out = runner(spark, read_record_stream(spark, landing, max_files_per_trigger=1), base)
     expected = run_sql(sf0001, getattr(live, f"{name.upper()}_SQL"))
     assert_same(rows_of(out), expected)
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+@pytest.mark.parametrize("name", ["latest_match_state", "live_set_score_repair", "live_events_per_minute"])
+def test_differing_copies_lose_to_the_first_record(spark, sf0001, scratch, name, batches):
+    """Copies made up for the test: event types swapped, larger stream numbers, and read before the originals."""
+    table = pq.read_table(os.path.join(sf0001, "feed_stream.parquet"))
+    data = table["data"]
+    for old, new in (("PointScored", "Swapped"), ("PointFault", "PointScored"), ("Swapped", "PointFault")):
+        data = pc.replace_substring(data, old, new)
+    seq = pc.add(table["stream_seq"], pa.scalar(10**9, table["stream_seq"].type))
+    copies = table.set_column(table.schema.get_field_index("data"), "data", data).set_column(
+        table.schema.get_field_index("stream_seq"), "stream_seq", seq)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, part in enumerate([copies, table] if batches == 2 else [pa.concat_tables([copies, table])]):
+        _drop(landing, part, i)
+        out = getattr(live, name)(spark, read_record_stream(spark, landing), os.path.join(scratch, "job"))
+    assert_same(rows_of(out), run_sql(sf0001, getattr(live, f"{name.upper()}_SQL")))
