@@ -11,9 +11,10 @@ Documents with equal sets are one node from the start. In a bucket, one centre
 is compared with every other node, not every node with every other. The centre
 is the node that shares most buckets, which is the text that the others were
 copied from where there is one. Buckets whose nodes are not in one component
-then go on with the next centre, until a round confirms no new link. Every link
-is confirmed on the full sets. Two nodes can stay apart although they are alike
-if each is unlike every centre they met and no chain of links joins them.
+then go on with the next centre, until a round confirms no new link. Nodes of
+buckets that are still not in one component are joined by the rarest shingles of
+their sets, which finds every pair that is alike enough. Every link is confirmed
+on the full sets.
 
 Texts without words are linked with nothing. Rows that share an identifier are
 documents of their own; a null identifier counts as the largest.
@@ -111,6 +112,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return common.where(f"100 * common >= {LEAST_PERCENT} * (total - common)").select("a", "b")
 
 
+def _alike_by_rare_shingles(nodes: DataFrame, sets: DataFrame, state: RoundState) -> DataFrame:
+    """All pairs (``a``, ``b``) of ``nodes`` (``node``, ``root``) with different roots that can be alike enough.
+
+    With the shingles of every set in one order, the first one that two sets
+    share bounds what they have in common: in both, only what follows it. So it
+    stands near the start of both sets. Rare shingles come first, so that few
+    sets meet.
+    """
+    all_shingles = state.keep("shingles", nodes.join(sets, nodes["node"] == sets["set_id"]).select(
+        "node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    shared = all_shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
+    # Shingles of one set only come first and meet nothing, so their number is enough.
+    ordered = all_shingles.join(shared, "shingle").groupBy("node", "root", "n").agg(
+        F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("ordered"))
+    starts = state.keep("starts", ordered.select("node", "root", "n", F.size("ordered").alias("n_shared"), F.posexplode("ordered").alias("place", "at")).select(
+        "node", "root", "n", "at.shingle", (F.col("n_shared") - F.col("place")).alias("left")).where(f"100 * left >= {LEAST_PERCENT} * n"))
+    a, b = starts.alias("a"), starts.alias("b")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & (
+        F.least("a.left", "b.left") * (100 + LEAST_PERCENT) >= (F.col("a.n") + F.col("b.n")) * LEAST_PERCENT)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def similar_sets(docs: DataFrame, signed: DataFrame, state: RoundState) -> DataFrame:
     """``node`` (a set id) and ``root`` (the same for linked sets) for every set that shares a bucket."""
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
@@ -124,21 +147,30 @@ def similar_sets(docs: DataFrame, signed: DataFrame, state: RoundState) -> DataF
     ids = members.select("id").distinct()
     sets = state.keep("sets", _full_sets(docs.join(ids, docs["id"].eqNullSafe(ids["id"]), "left_semi")))
 
-    roots = going.select("node", "root").distinct()
-    while not going.isEmpty():
+    roots, found = going.select("node", "root").distinct(), True
+
+    def linked(links: DataFrame) -> DataFrame:
+        return state.keep("roots", connected_components(
+            links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))), state))
+
+    while found and not going.isEmpty():
         chosen = going.groupBy("bucket").agg(F.min_by(F.struct("node", "root"), "rank").alias("centre"))
         pairs = going.join(chosen, "bucket").where("root != centre.root").select(
             F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
         links = state.keep("confirmed", _confirmed(pairs, sets))
-        if links.isEmpty():
-            break
-        roots = state.keep("roots", connected_components(
-            links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))), state))
+        found = not links.isEmpty()
+        if found:
+            roots = linked(links)
         # A centre has been compared with its whole bucket and leaves it.
         rest = going.drop("root").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
         rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = rest.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
         going = state.keep("going", rest.join(apart.select("bucket"), "bucket"))
+    if not going.isEmpty():
+        pairs = _alike_by_rare_shingles(going.select("node", "root").distinct(), sets, state)
+        links = state.keep("confirmed", _confirmed(pairs, sets))
+        if not links.isEmpty():
+            roots = linked(links)
     return roots
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from courtline.llm import near_dedup
+from courtline.workspace import RoundState
 
 
 def plain_groups(docs):
@@ -56,3 +59,15 @@ def test_repeated_and_missing_identifiers(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert run(spark, [], tmp_path) == set()
+
+
+def test_near_copies_beside_an_unlike_centre(spark):
+    # Made-up texts in one bucket; the first shares a further bucket, so it is the centre, and is like none of the others.
+    text = [f"word{i}" for i in range(60)]
+    rows = [(1, " ".join(f"centre{i}" for i in range(60)), [7, 8]), (2, " ".join(f"other{i}" for i in range(60)), [8]),
+            (3, " ".join(text), [7]), (4, " ".join([*text, "end"]), [7])]
+    docs = spark.createDataFrame(rows, "id long, text string, buckets array<long>")
+    signed = near_dedup.signatures(docs).drop("bands").join(docs.select("id", F.col("buckets").alias("bands")), "id")
+    roots = near_dedup.similar_sets(docs, signed, RoundState(spark, "test"))
+    root = {r.id: r.root for r in signed.join(roots, signed["set_id"] == roots["node"]).collect()}
+    assert root[3] == root[4] not in (root.get(1), root.get(2))
