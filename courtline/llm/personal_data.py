@@ -2,7 +2,7 @@
 
 Mail addresses, network addresses, card and telephone numbers have formats that
 are matched directly. These matches are the seeds of a bootstrap: the words
-before them and their shape are patterns, and a pattern counts for as much as
+before them and their coarse shape are patterns, and a pattern counts for as much as
 the part of everything it extracts that is known. Identifiers that a reliable
 pattern extracts are known from then on, wherever they occur, and support
 further patterns, until a round finds nothing new. All work is done by DataFrame
@@ -30,10 +30,13 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Anything with a digit between white space, quotes or brackets could be an identifier.
-MENTION = r"""(?<![^\s"'<>|=])[^\s"'<>|=0-9]*+[0-9][^\s"'<>|=]*+"""
+#: What could be an identifier: the formats, numbers with blanks or an area code in brackets, and any word with a digit or an at sign.
+MENTION = "|".join([FORMATS["email"], FORMATS["phone"], r"(?:\([0-9]++\)\x20?)?[0-9](?:[\x20-]?[0-9])++(?![\p{L}\p{N}@_.]*[\p{L}\p{N}@_])",
+                    r"""(?<![^\s"'<>|=:;,()])[^\s"'<>|=:;,()0-9@]*+[0-9@][^\s"'<>|=:;,()]*(?<=[\p{L}\p{N}])"""])
 #: A pattern is reliable from so many different known identifiers, and if so large a part of what it extracts is known.
 LEAST_KNOWN, LEAST_SHARE = 5, 0.8
+#: Numbers with fewer digits are years, rooms and the like; telephone and card numbers have up to so many.
+FEW_DIGITS, MANY_DIGITS = 6, 19
 #: Array elements added up at a time for running totals.
 _STRETCH = 128
 
@@ -105,17 +108,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` (spans of fixed formats) and ``spans`` (those and the discovered ones) for every row."""
     state = RoundState(docs.sparkSession, "personal-data")
     texts = with_once(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "base", formatted_spans(F.col("text")))
-    # The last two words before a mention, and its shape.
+    # The last two words before a mention, and what kind of sign it has: letters, an at sign, many dots, and few or many digits.
     context = lambda m: F.lower(F.regexp_extract(F.right(m["before"], F.lit(60)), r"((?:\S+\s+)?\S+)\s*$", 1))
-    shape = lambda m: F.regexp_replace(F.regexp_replace(m["value"], r"\p{L}+", "a"), "[0-9]", "0")
-    found = F.when(F.col("text").rlike("[0-9]"), F.transform(matches(F.col("text"), MENTION), lambda m: F.struct(
+    digits = lambda m: F.char_length(F.regexp_replace(m["value"], "[^0-9]", ""))
+    shape = lambda m: F.concat(
+        F.when(m["value"].rlike(r"\p{L}"), "a").otherwise(""), F.when(F.contains(m["value"], F.lit("@")), "@").otherwise(""),
+        F.when(m["value"].rlike(r"(?:\.[^.]+){3}"), ".").otherwise(""),
+        F.when(m["value"].rlike(r"\p{L}"), "").when(digits(m) > MANY_DIGITS, "000").when(digits(m) >= FEW_DIGITS, "00").otherwise("0"))
+    found = F.when(F.col("text").rlike("[0-9@]"), F.transform(matches(F.col("text"), MENTION), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value"), context(m).alias("context"), shape(m).alias("shape"))))
     staged = state.keep("spans", with_once(texts, "mentions", found).select(
         F.monotonically_increasing_id().alias("row_no"), "doc_id", "base", "mentions"))
-    mentions = staged.select("row_no", "base", F.inline("mentions")).select("row_no", "start", "end", "value", "context", "shape", F.get(
-        F.filter("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))), F.lit(0)).alias("over"))
-    # A mention at the start of a known span stands for it; one further inside is a part of it.
-    mentions = state.keep("mentions", mentions.where("over is null or over.start = start").withColumn("kind", F.col("over.kind")).drop("over"))
+    mentions = staged.select("row_no", "base", F.inline("mentions")).select("row_no", "start", "end", "value", "context", "shape",
+        F.get(F.filter("base", lambda b: (b["start"] == F.col("start")) & (b["end"] == F.col("end"))), F.lit(0))["kind"].alias("kind"),
+        F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))).alias("over"))
+    # Only a mention that is a whole known span stands for it; others that touch one are parts of it or hold it.
+    mentions = state.keep("mentions", mentions.where("kind is not null or not over").drop("over"))
     more = _discovered(mentions, state).groupBy("row_no").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
     return staged.join(more, "row_no", "left").select(
         "doc_id", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more"))).alias("spans"))

@@ -48,4 +48,16 @@ def test_contexts(spark):
     got = {r.doc_id: r for r in pd.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(r.base == r.spans for i, r in got.items() if i != 90)
     assert got[91].spans == []
+    assert [(s.start, pd.KINDS[s.kind], s.end) for s in got[90].spans] == [(12, "phone", 23)]
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_whole_identifiers(spark):
+    # Made-up calls and addresses: spaced numbers count whole, and names of machines have no digit.
+    rows = [(i, f"Please call +1 (743) 555-38{i:02} now") for i in range(20)] + [(90, "Please call (743) 555 3899 now"), (91, "grade +1 for 743")]
+    rows += [(i, f"Paid by card 4111 1111 1111 1111 in part {i}") for i in range(20, 30)] + [(92, "the year 4111")]
+    rows += [(i, f"write to {name}@mail.example today") for i, name in enumerate(["ann", "bo", "cy", "di", "ed", "flo"], 30)] + [(93, "write to gus@localhost today")]
+    got = {r.doc_id: r for r in pd.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {i: [(pd.KINDS[s.kind], text[s.start:s.end]) for s in got[i].spans] for i, text in rows if i >= 90}
+    assert found == {90: [("phone", "(743) 555 3899")], 91: [], 92: [], 93: [("email", "gus@localhost")]}
+    assert all(r.base == r.spans for i, r in got.items() if i < 90)
