@@ -4,14 +4,17 @@ A text is normalised before it is hashed: lower case, copyright lines removed,
 punctuation and white space made single blanks, and equivalent spellings made
 one. Digests of documents are then joined with those of known licences. A whole
 document can be a licence text, and so can each of its lines, because notices
-usually stand in a line of their own.
+usually stand in a line of their own. The folder ``licence_texts`` holds whole
+licence texts, and longer notices, in files named by their SPDX identifiers.
 
 Null texts and texts without letters or digits match nothing.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +44,15 @@ KNOWN = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
 }
 
+#: Titles that short licence texts can have.
+TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"], "ISC": ["ISC License", "The ISC License"],
+          "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"], "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"]}
+
 #: Equivalent spellings.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement",
-             "copyright owners": "copyright holders", "version": "v", "noncommercial": "nc"}
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©)[^\n]*?(?:\d{4}|\(c\)|©)[^\n]*+$"
+             "copyright owners": "copyright holders", "version": "v", "noncommercial": "nc", "https": "http"}
+COPYRIGHT_LINE = r"(?imd)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©)[^\n]*?(?:\d{4}|\(c\)|©)[^\n]*+$"
 
 
 def normalised(text: Column) -> Column:
@@ -54,7 +62,24 @@ def normalised(text: Column) -> Column:
     return F.trim(F.replace(plain, F.lit(" v "), F.lit(" v")))
 
 
-def known_digests(spark: SparkSession, known: Mapping[str, list[str]] = KNOWN) -> DataFrame:
+def licence_texts() -> dict[str, list[str]]:
+    """``KNOWN`` and the stored texts, in all the forms in which they are handed on."""
+    texts = {licence: list(found) for licence, found in KNOWN.items()}
+    for file in sorted(resources.files("courtline.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        forms = texts.setdefault(file.name.removesuffix(".txt").removesuffix(".notice"), [])
+        # The advice on how to apply a licence, after its terms, is often left out, and the line that ends them too.
+        forms += [text, *(text[:end] for m in re.finditer("END OF TERMS AND CONDITIONS", text) for end in m.span())]
+    for licence, titles in TITLES.items():
+        plain = [t for t in texts[licence] if len(t) > 500]
+        plain += [re.sub(r"(?m)^\s*\d\.\s+", "", t) for t in plain]
+        texts[licence] += [f"{title}\n{rights}\n{t}" for t in plain for title in ["", *titles] for rights in ("", "All rights reserved.")]
+    return texts
+
+
+def known_digests(spark: SparkSession, known: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """``licence`` and ``digest`` of every text of ``known``, or of all licence texts."""
+    known = licence_texts() if known is None else known
     rows = spark.createDataFrame([(k, t) for k, texts in known.items() for t in texts], "licence string, text string")
     return rows.select("licence", F.sha2(normalised(F.col("text")), 256).alias("digest")).distinct()
 
