@@ -2,7 +2,8 @@
 
 The model is fitted on a bounded sample of labelled documents, taken for each
 language by the hash of the identifier. Character n-grams are counted in a
-fixed number of hash buckets. The weights are learned online by
+fixed number of hash buckets, and their document frequencies come from all
+labelled documents. The weights are learned online by
 follow-the-regularised-leader with an elastic-net penalty, which leaves most of
 them at zero; a temperature fitted on a part of the sample that the weights
 have not seen turns the scores into calibrated probabilities. Every document is
@@ -77,15 +78,29 @@ class LanguageModel:
         return self.languages[best], float(chances[best])
 
 
-def fit(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 1.0, smoothing: float = 1.0,
+def document_frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many texts of ``docs`` each bucket occurs; the last entry is the number of texts."""
+    def count(batches):
+        found = np.zeros(BUCKETS + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                found[ngram_counts(text)[0]] += 1
+                found[BUCKETS] += 1
+        buckets = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(found[buckets])], names=["bucket", "found"])
+
+    total = np.zeros(BUCKETS + 1, dtype=np.int64)
+    for row in docs.select("text").mapInArrow(count, "bucket long, found long").groupBy("bucket").agg(F.sum("found").alias("found")).collect():
+        total[row.bucket] = row.found
+    return total
+
+
+def fit(texts: list[str], languages: list[str], frequencies: np.ndarray, epochs: int = 4, rate: float = 1.0, smoothing: float = 1.0,
         l1: float = 0.02, l2: float = 0.01) -> LanguageModel:
-    """Fit a model; every fifth text only serves the temperature."""
+    """Fit a model, given the ``document_frequencies``; every fifth text only serves the temperature."""
     model = LanguageModel(sorted(set(languages)))
     target = [model.languages.index(x) for x in languages]
-    found = np.zeros(BUCKETS)
-    for text in texts:
-        found[ngram_counts(text)[0]] += 1
-    model.idf = np.log((1 + len(texts)) / (1 + found)) + 1
+    model.idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
     rows = [model.features(text) for text in texts]
     order = np.random.default_rng(5).permutation(len(texts))
     held, learned = (order[::5], np.setdiff1d(order, order[::5])) if len(order) >= 10 else (order, order)
@@ -129,9 +144,10 @@ def fit_model(labelled: DataFrame, most: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     def train(batches):
         rows = sorted((x, t) for b in batches for x, t in zip(b.column("lang").to_pylist(), b.column("text").to_pylist(), strict=True))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit([t for _, t in rows], [x for x, _ in rows]))])], names=["model"])
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit([t for _, t in rows], [x for x, _ in rows], frequencies))])], names=["model"])
 
     usable = labelled.where("doc_id is not null and lang is not null and text rlike '\\\\p{L}'")
+    frequencies = document_frequencies(usable)
     found = sample_per_language(usable, most).repartition(1).mapInArrow(train, "model binary").collect()
     return pickle.loads(found[0].model) if found else None
 

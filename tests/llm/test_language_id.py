@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
+
 from courtline.llm import language_id
 
 
@@ -33,3 +35,12 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, lang string")
     assert language_id.fit_model(docs) is None
     assert language_id.in_a_language(docs).count() == 0
+
+
+def test_weights_count_all_documents(spark):
+    texts = [f"word {i} {'x' * (i % 7)}" for i in range(40)]
+    docs = spark.createDataFrame([(i, "en" if i % 2 else "de", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    found = np.zeros(language_id.BUCKETS)
+    for text in texts:
+        found[language_id.ngram_counts(text)[0]] += 1
+    assert np.allclose(language_id.fit_model(docs, most=3).idf, np.log(41 / (1 + found)) + 1)
