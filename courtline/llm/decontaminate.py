@@ -21,8 +21,9 @@ from courtline.llm.columns import with_once
 from courtline.sources.tables import read_table
 from courtline.workspace import materialize
 
-#: Places that count, in stretches of seven words.
-MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+#: Places that count, in stretches of seven words. However the words that may differ lie, one of these finds only words that agree.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 2, 3, 6), (0, 1, 2, 4, 5), (0, 1, 2, 4, 6), (0, 1, 4, 5, 6), (0, 2, 3, 4, 5),
+         (0, 2, 3, 4, 6), (0, 2, 3, 5, 6), (0, 2, 4, 5, 6), (2, 3, 4, 5, 6))
 SPAN = 7
 STRETCH = 16
 LEAST_AGREEING = 0.75

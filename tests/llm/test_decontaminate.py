@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
+from math import ceil
 
 from courtline.llm import decontaminate
 
@@ -28,3 +30,10 @@ def test_passages(spark):
     assert left.columns == d.columns
     assert {r.doc_id for r in left.collect()} == {i for i, _ in docs} - {i for i, _ in want} - {None}
     assert decontaminate.overlaps(d.limit(0), b).count() == decontaminate.overlaps(d, b.limit(0)).count() == 0
+
+
+def test_every_accepted_pattern_keeps_a_seed():
+    for width in range(decontaminate.SPAN, decontaminate.STRETCH + 1):
+        seeds = [{start + k for k in mask} for start in range(width - decontaminate.SPAN + 1) for mask in decontaminate.MASKS]
+        for replaced in combinations(range(width), width - ceil(width * decontaminate.LEAST_AGREEING)):
+            assert any(seed.isdisjoint(replaced) for seed in seeds), (width, replaced)
