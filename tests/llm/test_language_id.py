@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -32,9 +33,20 @@ def test_odd_rows(spark, tmp_path):
 
 
 def test_without_labels(spark):
-    docs = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
     assert language_id.fit_model(docs) is None
-    assert language_id.in_a_language(docs).count() == 0
+    assert [r.doc_id for r in language_id.in_a_language(docs).collect()] == [1]
+
+
+def test_letters_in_no_language(spark):
+    # Made-up texts of which one in ten has a wrong label, and junk: random letters and other scripts.
+    rng = random.Random(8)
+    words = {"en": "the cat and dog with this house that was there when they went home".split(),
+             "de": "der Hund und die Katze mit diesem Haus das nicht hier war als sie gingen".split()}
+    rows = [(i, " ".join(rng.choices(words["en" if i % 2 else "de"], k=20)), "en" if i % 2 ^ (rng.random() < 0.1) else "de") for i in range(400)]
+    junk = [(1000, "xq zzkp vvx jjqk qqz", None), (1001, "这是一个测试文本", None), (1002, "привет мир", None)]
+    left = language_id.in_a_language(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(400))
 
 
 def test_weights_count_all_documents(spark):
