@@ -59,16 +59,19 @@ HEADER_FIELDS = ("matchStatus", "timestamp")
 def feed_events(raw: DataFrame, flag_parse: bool = False, fields=None) -> DataFrame:
     """Feed events with the parsed payload in column ``e``.
 
-    Columns: ``_c0, match_id, message_id, message_text, match_element, ingest_ts,
-    e, seq_num, event_type``; with ``flag_parse`` also ``parsed`` (the payload
-    was a JSON object). ``fields`` (dotted payload paths) limits the parse to
-    what a job reads, besides ``seqNum`` and ``eventElementType``; by default the
-    whole declared payload is built.
+    Columns: ``_c0, match_id, message_id, ingest_ts, e, seq_num, event_type``;
+    with ``flag_parse`` also ``parsed`` (the payload was a JSON object).
+    ``fields`` (dotted payload paths) limits the parse to what a job reads,
+    besides ``seqNum`` and ``eventElementType``; by default the whole declared
+    payload is built.
+
+    Payloads are parsed next to the scan, repeats included, so the shuffle that
+    finds the latest copy moves the fields a job reads and not the payload text.
     """
-    events = latest_copies(raw)
     if fields is not None:
         fields = ["seqNum", "eventElementType", *fields]
-    events = with_payload(events, "match_element", "e", fields)
+    events = with_payload(keyed(raw), "match_element", "e", fields).drop("match_element", "message_text")
+    events = latest_per_key(events, ["match_id", "message_id"], ["ingest_ts", "_c0"])
     if flag_parse:
         events = events.withColumn("parsed", F.col("e").isNotNull())
     return events.withColumn("seq_num", F.col("e.seqNum")).withColumn(

@@ -107,7 +107,12 @@ def serve_ledger(raw: DataFrame) -> DataFrame:
 
 def second_serve_flag(raw: DataFrame) -> DataFrame:
     """The serve ledger plus ``second_serve``: the previous serve of the match was a fault."""
-    rows = MATCH_ORDER.restage(_start_rows(feed_events(raw, fields=START_FIELDS)))
+    return second_serves(feed_events(raw, fields=START_FIELDS))
+
+
+def second_serves(events: DataFrame) -> DataFrame:
+    """:func:`second_serve_flag` of parsed feed events."""
+    rows = MATCH_ORDER.restage(_start_rows(events))
     rows = MATCH_ORDER.neighbours(rows, ["point_fault"])
     return rows.select(
         "match_id", "serve_id", "server",
