@@ -14,8 +14,9 @@ from courtline.functions.flatten import flatten_struct, leaf_columns
 from courtline.functions.payload import (
     event_time, int_text, parse_flagged, parse_strict, parsed_ok, with_payload,
 )
-from courtline.operators.encode import one_hot
 from courtline.functions.schema_infer import contains, infer_json_schema, schema_of_sample, schema_table
+from courtline.keyed_table import KeyedTable
+from courtline.operators.encode import one_hot
 from courtline.plans.feed import feed_events, keyed, latest_copies, latest_per_key
 from courtline.plans.feed_sql import FEED_EVENTS, QUOTE_FIX, event_time as sql_event_time, js, jn
 from courtline.plans.ledgers import SERVE_NUMBER_COLUMNS, outcome_rows
@@ -344,58 +345,40 @@ FROM fe2 WHERE j IS NOT NULL
 
 # ------------------------------------------------------------- upsert merge
 
-BATCH_COLUMN = "batch_hour"
-COMMIT_COLUMN = "commit"
+MESSAGE_TABLE_DDL = "match_id string, message_id long, kept_c0 long, ingest_ts timestamp, match_element string"
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+def message_table(spark: SparkSession, base: str, buckets: int = 64) -> KeyedTable:
+    """The table of messages under ``base``: for each match and message number the latest-received row."""
+    return KeyedTable(spark, base, MESSAGE_TABLE_DDL, ["match_id", "message_id"], ["ingest_ts", "kept_c0"], buckets)
 
 
 def apply_hourly_batches(spark: SparkSession, raw: DataFrame, base: str, until=None) -> None:
-    """Merge every not-yet-applied hourly batch of the feed into the keyed table at ``base``.
-
-    Batches are UTC hours of ``ingest_ts``; those received before ``until``
-    (all when None) are applied. Each batch is reduced to its latest copy per
-    key. One run writes the pending batches as a new commit folder
-    ``<base>/commits/commit=<n>`` and then records the batch hours it holds in
-    ``<base>/progress/commit=<n>``, each with the last message merged; the progress
-    record is the commit point. A restart goes on after that message, also in the
-    middle of an hour, and overwrites a commit folder that a crash
-    left without a record, so no batch is applied twice. All pending hours go
-    in one distributed job rather than one job per hour.
+    """Merge the feed's rows that are not merged yet into the message table at ``base``.
+
+    Batches are UTC hours of ``ingest_ts``; those received before ``until`` (all
+    when None) are due. All due batches go in one merge, which gives the same
+    table as one merge for each and rewrites every bucket once at most. The merge
+    records the last row it took, in order of receipt, in the same step that
+    puts it into effect. A restart goes on after that row, also in the middle of
+    an hour, and a merge that was cut off is as if it had never begun.
     """
-    # Hours since the epoch in UTC, whatever the session time zone.
-    rows = keyed(raw).withColumn(
-        BATCH_COLUMN, F.floor(F.unix_micros("ingest_ts") / F.lit(3_600_000_000)).cast("bigint"))
+    rows = keyed(raw).select("match_id", "message_id", F.col("_c0").alias("kept_c0"), "ingest_ts", "match_element")
+    received = F.struct(F.unix_micros("ingest_ts").alias("at"), F.col("kept_c0").alias("row"))
     if until is not None:
         rows = rows.where(F.col("ingest_ts") < F.lit(until))
-    progress = _read_if_present(spark, f"{base}/progress")
-    commit = 0
-    if progress is not None:
-        merged = progress.groupBy(BATCH_COLUMN).agg(F.max("last").alias("last"))
-        rows = rows.join(merged, BATCH_COLUMN, "left").where(
-            F.col("last").isNull() | (F.struct("ingest_ts", "_c0") > F.col("last"))).drop("last")
-        commit = (progress.agg(F.max(COMMIT_COLUMN)).first()[0] or 0) + 1
-    winners = latest_per_key(rows, [BATCH_COLUMN, "match_id", "message_id"], ["ingest_ts", "_c0"])
-    data_path = f"{base}/commits/{COMMIT_COLUMN}={commit}"
-    winners.select("match_id", "message_id", "_c0", "ingest_ts", "match_element", BATCH_COLUMN).write.mode(
-        "overwrite").parquet(data_path)
-    batches = spark.read.parquet(data_path).groupBy(BATCH_COLUMN).agg(F.max(F.struct("ingest_ts", "_c0")).alias("last"))
-    batches.write.mode("overwrite").parquet(f"{base}/progress/{COMMIT_COLUMN}={commit}")
+    table = message_table(spark, base)
+    if done := table.state().progress:
+        at, row = map(int, done.split(":"))
+        rows = rows.where(received > F.struct(F.lit(at).alias("at"), F.lit(row).alias("row")))
+    last = rows.agg(F.max(received)).first()[0]
+    if last is not None:
+        table.merge(rows, f"{last['at']}:{last['row']}")
 
 
 def keyed_table(spark: SparkSession, base: str) -> DataFrame:
-    """The merged table: per key, the latest received row over all committed batches."""
-    progress = spark.read.parquet(f"{base}/progress").select(COMMIT_COLUMN).distinct()
-    log = spark.read.parquet(f"{base}/commits").join(progress, COMMIT_COLUMN, "left_semi")
-    latest = latest_per_key(log, ["match_id", "message_id"], ["ingest_ts", "_c0"])
-    return latest.select("match_id", "message_id", F.col("_c0").alias("kept_c0"), "ingest_ts", "match_element")
+    """The merged messages: one stored row for each match and message number."""
+    return message_table(spark, base).read()
 
 
 def feed_upsert_merge(spark: SparkSession, raw: DataFrame, base: str | None = None) -> DataFrame:

@@ -14,8 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.keyed_table import KeyedTable
+
 BATCH = "_batch"
 
+#: Map and timer state needs RocksDB. Timers ask for batches without end, so a run over what is there takes only those with data.
+STATEFUL = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing each batch to ``<path>/_batch=<id>``.
@@ -29,13 +37,27 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def upsert_writer(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink merging each batch's rows into ``table``, whose ``order`` is the column ``_batch``.
+
+    The table records the batch with the rows, so a batch that Spark replays is not merged again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = table.state().progress
+        if done is None or int(done) < batch_id:
+            table.merge(batch.withColumn(BATCH, F.lit(batch_id)), str(batch_id))
+
+    return write
+
+
 def run_to_end(stream_df: DataFrame, checkpoint: str, *, sink: Callable | None = None,
                output_mode: str = "append", fmt: str | None = None, path: str | None = None,
-               partition_by: list[str] | None = None, query_name: str | None = None) -> None:
+               partition_by: list[str] | None = None, query_name: str | None = None, rocksdb: bool = False) -> None:
     """Run a stream over everything available now, then stop.
 
     Progress and state live under ``checkpoint``; running again with the same
-    checkpoint continues after the last committed batch.
+    checkpoint continues after the last committed batch. ``rocksdb`` gives this
+    stream the settings that map and timer state needs.
     """
     w = stream_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -46,7 +68,16 @@ def run_to_end(stream_df: DataFrame, checkpoint: str, *, sink: Callable | None =
         w = w.format(fmt or "parquet").option("path", path)
         if partition_by:
             w = w.partitionBy(*partition_by)
-    q = w.trigger(availableNow=True).start()
+    conf = stream_df.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATEFUL} if rocksdb else {}
+    for name in before:
+        conf.set(name, STATEFUL[name])
+    try:
+        # A stream keeps the settings that it starts with.
+        q = w.trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     q.awaitTermination()
 
 

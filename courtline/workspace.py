@@ -72,24 +72,6 @@ def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = Non
     return spark.table(name)
 
 
-def publish_lookup(df: DataFrame, key: str, path: str, buckets: int = 16) -> DataFrame:
-    """Publish ``df`` under ``path`` as a table bucketed and sorted by ``key``.
-
-    A filter ``key = value`` on the table reads one bucket (Spark prunes the
-    others) and finds the row in a sorted file. Each publication goes to a new
-    version folder under ``path``; the table name, fixed per ``path``, is
-    pointed at the newest version, and earlier versions stay readable.
-    """
-    import hashlib
-
-    spark = df.sparkSession
-    name = "courtline_lookup_" + hashlib.sha1(path.encode()).hexdigest()[:12]
-    version = f"{path}/version={uuid.uuid4().hex[:12]}"
-    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
-     .option("path", version).saveAsTable(name))
-    return spark.table(name)
-
-
 class RoundState:
     """Keeps an iterative job's state from one round to the next as written tables.
 

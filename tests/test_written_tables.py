@@ -89,7 +89,19 @@ def test_stream_curated_table_keeps_the_payload(spark, sf0001):
 
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = live.stream_curate(spark, read_record_stream(spark, os.path.join(sf0001, "feed_stream.parquet")), base)
-    log = spark.read.parquet(f"{base}/changelog")
-    payload_fields = log.schema["r"].dataType["payload"].dataType.fieldNames()
+    table = spark.read.parquet(f"{base}/curated")
+    payload_fields = table.schema["payload"].dataType.fieldNames()
     assert "score" in payload_fields and "matchStatus" in payload_fields
-    assert log.select("match_id", "message_id").distinct().count() == out.count()
+    # Every message is stored once, so readers need not look for the current row.
+    assert table.select("match_id", "message_id").distinct().count() == table.count() == out.count()
+
+
+def test_match_rows_are_looked_up_in_one_bucket(spark, sf0001):
+    from courtline.streaming import live
+    from courtline.streaming.records import read_record_stream
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = live.latest_match_state(spark, read_record_stream(spark, os.path.join(sf0001, "feed_stream.parquet")), base).collect()
+    found = live.match_rows(spark, base).lookup(match_id=rows[0]["match_id"])
+    assert found.drop("_batch").collect() == rows[:1]
+    assert len(found.inputFiles()) == 1
