@@ -1,32 +1,42 @@
 """Infer the schema of JSON text held in a column.
 
-Spark infers a JSON schema while reading a dataset of JSON strings: every
-executor infers the schema of its split and the driver merges the partial
-schemas, so the pass is distributed and only schemas reach the driver.
-Integers become bigint, other numbers double, text string; bigint with double
-widens to double and any other conflict, or a field that is only ever null,
-becomes string. Text that does not parse contributes nothing.
+Every text is read as a variant, and Spark merges the variants' schemas as an
+aggregate: partial schemas are merged where the rows are, and one schema reaches
+the driver. Integers become bigint, other numbers double, text string; bigint
+with double widens to double and any other conflict, or a field that is only ever
+null, becomes string. Text that is not a JSON object contributes nothing.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from courtline.functions.flatten import leaf_paths
-from courtline.schema import CORRUPT_FIELD
+
+#: How the types of a variant's schema are written here.
+_AS_COLUMN_TYPE = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "FLOAT": "DOUBLE"}
+#: A quoted or plain field name with its colon, or a type.
+_NAME_OR_TYPE = re.compile(r"(?P<name>`(?:[^`]|``)*`|[^\s<>,:`]+)\s*:|(?P<type>DECIMAL\(\d+,\s*\d+\)|[A-Z]+)")
+
+
+def _column_type(found: re.Match) -> str:
+    if name := found["name"]:
+        return f"{name if name[0] == '`' else f'`{name}`'}:"
+    return "DOUBLE" if found["type"].startswith("DECIMAL") else _AS_COLUMN_TYPE.get(found["type"], found["type"])
 
 
 def infer_json_schema(df: DataFrame, column: str) -> StructType:
-    """Merged schema of every non-null JSON document in ``column`` (single quotes allowed)."""
-    spark = df.sparkSession
-    texts = df.where(F.col(column).isNotNull()).select(column).rdd.map(lambda r: r[0])
-    schema = (
-        spark.read.option("mode", "PERMISSIVE").option("allowSingleQuotes", "true")
-        .option("columnNameOfCorruptRecord", CORRUPT_FIELD).json(texts).schema
-    )
-    return StructType([f for f in schema.fields if f.name != CORRUPT_FIELD])
+    """Merged schema of every JSON object in ``column`` (single quotes allowed)."""
+    # Asked of the text, because asking the variant would parse it a second time.
+    objects = df.where(F.col(column).rlike(r"^\s*\{"))
+    found = objects.agg(F.schema_of_variant_agg(F.from_json(column, "variant", {"allowSingleQuotes": "true"}))).first()[0]
+    if found in (None, "VOID", "OBJECT<>"):
+        return StructType()
+    return DataType.fromDDL(_NAME_OR_TYPE.sub(_column_type, found))
 
 
 def schema_rows(schema: StructType) -> list[tuple[str, str]]:

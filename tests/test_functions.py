@@ -128,3 +128,14 @@ def test_players_dedup_matches_brute_force(spark):
     want = {i: (min(g), key[0]) for key, g in groups.items() for i in g}
     assert got == want
     assert got[1][0] == got[2][0] == got[3][0] == 1 and got[5][0] == got[6][0] == 5 and got[7][0] == got[8][0] == 7
+
+
+def test_schema_of_odd_json(spark):
+    # Texts made up for the test: conflicts, empty lists, odd names, and ones that are no JSON object.
+    texts = ["{'a':1,'b':[1,2.5],'c':{'x':null}}", "{'a':1.5,'c':{'y':'t'},'b':[]}", "{'a':True}", "{'a':1", "[1]", None, "{}",
+             "\n{'d':[{'q':1},{'r':2}], 'x y`<:,': 3, 'BIGINT':true, 'n':null,'emp':[]}", "{'d':5}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert dict(schema_rows(infer_json_schema(df, "t"))) == {
+        "a": "double", "b": "array<double>", "c.x": "string", "c.y": "string", "d": "string", "x y`<:,": "bigint", "BIGINT": "boolean",
+        "n": "string", "emp": "array<string>"}
+    assert schema_rows(infer_json_schema(df.where("t = '{}' or t is null"), "t")) == []
