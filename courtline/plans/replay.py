@@ -1,130 +1,102 @@
-"""Score replay: rebuild the game, set and tie-break score from scored points alone.
-
-Tennis scoring is a small state machine that has to see a match's points in
-order, so it runs in pandas per group (``applyInPandas``). Groups are *match
-segments*, not whole matches: a segment ends at a ``MatchEnded`` event, so a
-feed that replays the same match id many times (a certification match played
-over and over) splits into one group per replay instead of one huge group.
-Segments come from a chunked running count of end events, which is itself
-parallel inside a long match.
-
-Rules: games to four points with a two-point margin (0, 15, 30, 40, AD); a set
-to six games with a two-game margin, with a seven-point tie-break (two-point
-margin) at six all. The score is reported after each point, as the feed does:
-a game-winning point shows 0-0 in the next game, a set-winning point keeps the
-finished set's games. A point whose scorer is not TeamA or TeamB leaves the
-score unchanged and is flagged.
+"""Score replay: rebuild the game, set and tie-break score from who won each point.
+
+Each game is counted from the score reported before it, so an error in one place
+does not shift what follows. A scored point closes a stretch when the score after
+it stands at 0-0, when its scorer is missing, or when it reports no game score; the
+next point starts from that report. Stretches are a game at most, so counting
+within them is spread over all tasks, also for a match that is replayed endlessly.
+
+Rules: games to four points with a two-point margin (0, 15, 30, 40, AD); a set to
+six games with a two-game margin, with a seven-point tie-break (two-point margin)
+at six all. After a game the score shows 0-0; after a set it keeps the finished
+set's games until the next point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.plans.feed import MESSAGE_ORDER, feed_events, is_status
-from courtline.schema import END_STATE
+from courtline.plans.feed import MESSAGE_ORDER, feed_events, is_status, is_type
+from courtline.schema import END_STATE, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed
 
-REPLAY_SCHEMA = (
-    "match_id string, message_id long, segment long, scorer string, known_scorer boolean, "
-    "in_tiebreak boolean, points_a string, points_b string, games_a long, games_b long, "
-    "sets_a long, sets_b long, reported_points_a string, reported_points_b string, "
-    "reported_games_a long, reported_games_b long, reported_sets_a long, reported_sets_b long, "
-    "points_agree boolean, games_agree boolean, sets_agree boolean"
-)
-
-
-def _replay_fn():
-    """Group function: replays one match segment's scored points in message order."""
-    def fn(pdf):
-        import pandas as pd
-
-        names = {0: "0", 1: "15", 2: "30", 3: "40"}
-
-        def game_text(a, b, tiebreak):
-            if tiebreak:
-                return str(a), str(b)
-            if a >= 3 and b >= 3:
-                if a == b:
-                    return "40", "40"
-                return ("AD", "40") if a > b else ("40", "AD")
-            return names.get(a, str(a)), names.get(b, str(b))
-
-        pdf = pdf.sort_values("message_id", kind="stable")
-        pa = pb = ga = gb = sa = sb = 0
-        out = []
-        for row in pdf.itertuples(index=False):
-            tiebreak = ga == 6 and gb == 6
-            shown_ga, shown_gb = ga, gb
-            known = row.scorer in ("TeamA", "TeamB")
-            if known:
-                if row.scorer == "TeamA":
-                    pa += 1
-                else:
-                    pb += 1
-                target = 7 if tiebreak else 4
-                if max(pa, pb) >= target and abs(pa - pb) >= 2:
-                    if pa > pb:
-                        ga += 1
-                    else:
-                        gb += 1
-                    pa = pb = 0
-                    shown_ga, shown_gb = ga, gb
-                    set_won = (max(ga, gb) >= 6 and abs(ga - gb) >= 2) or max(ga, gb) == 7
-                    if set_won:
-                        if ga > gb:
-                            sa += 1
-                        else:
-                            sb += 1
-                        ga = gb = 0
-                else:
-                    shown_ga, shown_gb = ga, gb
-            text_a, text_b = game_text(pa, pb, tiebreak and (pa or pb))
-            out.append((
-                row.match_id, row.message_id, row.segment, row.scorer, known, bool(tiebreak),
-                text_a, text_b, shown_ga, shown_gb, sa, sb,
-                row.rep_points_a, row.rep_points_b, row.rep_games_a, row.rep_games_b,
-                row.rep_sets_a, row.rep_sets_b,
-            ))
-        cols = ["match_id", "message_id", "segment", "scorer", "known_scorer", "in_tiebreak",
-                "points_a", "points_b", "games_a", "games_b", "sets_a", "sets_b",
-                "reported_points_a", "reported_points_b", "reported_games_a", "reported_games_b",
-                "reported_sets_a", "reported_sets_b"]
-        res = pd.DataFrame(out, columns=cols)
-        res["points_agree"] = (res["points_a"] == res["reported_points_a"]) & (res["points_b"] == res["reported_points_b"])
-        res["games_agree"] = (res["games_a"] == res["reported_games_a"]) & (res["games_b"] == res["reported_games_b"])
-        res["sets_agree"] = (res["sets_a"] == res["reported_sets_a"]) & (res["sets_b"] == res["reported_sets_b"])
-        for c in ("games_a", "games_b", "sets_a", "sets_b", "reported_games_a", "reported_games_b",
-                  "reported_sets_a", "reported_sets_b"):
-            res[c] = res[c].astype("Int64")
-        return res
-
-    return fn
+#: Points won in a game as the score shows them; tie-breaks show plain numbers.
+SHOWN = {"0": 0, "15": 1, "30": 2, "40": 3, "AD": 4}
+
+REPORTED = {
+    "points_a": "currentGameScore.pointsA", "points_b": "currentGameScore.pointsB", "games_a": "currentSetScore.gamesA",
+    "games_b": "currentSetScore.gamesB", "sets_a": "overallSetScore.setsA", "sets_b": "overallSetScore.setsB",
+}
+
+
+def _won(a: Column, b: Column, target: Column) -> Column:
+    return (F.greatest(a, b) >= target) & (F.abs(a - b) >= 2)
+
+
+def _set_over(a: Column, b: Column) -> Column:
+    return _won(a, b, F.lit(6)) | (F.greatest(a, b) == 7)
+
+
+def _count(shown: Column, tiebreak: Column) -> Column:
+    """How many points a side has, from the text that shows them."""
+    in_game = F.element_at(F.create_map(*(F.lit(v) for pair in SHOWN.items() for v in pair)), shown)
+    return F.coalesce(F.when(tiebreak, shown.try_cast("int")).otherwise(in_game), F.lit(0))
+
+
+def _show(own: Column, other: Column, tiebreak: Column) -> Column:
+    """The text for ``own`` points against ``other`` in a game that goes on."""
+    deuce = (own >= 3) & (other >= 3)
+    text = F.when(deuce & (own > other), "AD").when(own >= 3, "40").when(own == 2, "30").when(own == 1, "15").otherwise("0")
+    return F.when(tiebreak, own.cast("string")).otherwise(text)
 
 
 def score_replay(raw: DataFrame) -> DataFrame:
-    """Per scored point: the score rebuilt from points alone beside the reported one."""
-    ev = feed_events(raw, fields=["details.scoredBy", "score.currentGameScore", "score.currentSetScore",
-                                  "score.overallSetScore", "matchStatus.matchState.state"])
-    ended = is_status(END_STATE)
-    base = ev.select(
-        "match_id", "message_id", "event_type",
-        F.coalesce(ended, F.lit(False)).cast("int").alias("_end"),
-        F.col("e.details.scoredBy").alias("scorer"),
-        F.col("e.score.currentGameScore.pointsA").alias("rep_points_a"),
-        F.col("e.score.currentGameScore.pointsB").alias("rep_points_b"),
-        F.col("e.score.currentSetScore.gamesA").alias("rep_games_a"),
-        F.col("e.score.currentSetScore.gamesB").alias("rep_games_b"),
-        F.col("e.score.overallSetScore.setsA").alias("rep_sets_a"),
-        F.col("e.score.overallSetScore.setsB").alias("rep_sets_b"),
-    )
-    seg = MESSAGE_ORDER.running_sum(base, F.col("_end"), "_ends")
-    seg = seg.withColumn("segment", F.col("_ends") - F.col("_end"))
-    points = seg.where(F.col("event_type") == "PointScored").select(
-        "match_id", "message_id", "segment", "scorer", "rep_points_a", "rep_points_b",
-        "rep_games_a", "rep_games_b", "rep_sets_a", "rep_sets_b",
-    )
-    return points.groupBy("match_id", "segment").applyInPandas(_replay_fn(), REPLAY_SCHEMA)
+    """Per scored point: the score rebuilt from the points beside the reported one, and whether they agree.
+
+    Where the scorer is missing, nothing can be rebuilt: the point's own row
+    disagrees and the next one goes on from its report.
+    """
+    events = feed_events(raw, fields=["details.scoredBy", "score", "matchStatus.matchState.state"])
+    ended = F.coalesce(is_status(END_STATE), F.lit(False))
+    rows = events.where(is_type("PointScored") | ended).select(
+        "match_id", "message_id", ended.alias("ended"), F.col("e.details.scoredBy").alias("scorer"),
+        *(F.col(f"e.score.{path}").alias(f"reported_{name}") for name, path in REPORTED.items()))
+    known = F.coalesce(F.col("scorer").isin(TEAM_A, TEAM_B), F.lit(False))
+    points = [F.col("reported_points_a"), F.col("reported_points_b")]
+    closes = F.col("ended") | ~known | F.coalesce((points[0] == "0") & (points[1] == "0"), F.lit(True))
+    report = F.struct("message_id", "ended", *(F.col(f"reported_{name}").alias(name) for name in REPORTED))
+    rows = MESSAGE_ORDER.last_before(rows, F.when(closes, report), "start").where(~F.col("ended"))
+
+    # What stood when the stretch began; a match begins at nothing, and a finished set gives way to the next.
+    fresh = F.coalesce(F.col("start.ended"), F.lit(True))
+    stood = lambda name: F.when(fresh, 0).otherwise(F.coalesce(F.col(f"start.{name}"), F.lit(0)))
+    new_set = _set_over(stood("games_a"), stood("games_b"))
+    games = {side: F.when(new_set, 0).otherwise(stood(f"games_{side}")).cast("long") for side in "ab"}
+    rows = rows.select(
+        "*", known.alias("known_scorer"), *(value.alias(f"from_games_{side}") for side, value in games.items()),
+        *(stood(f"sets_{side}").cast("long").alias(f"from_sets_{side}") for side in "ab"))
+    rows = rows.withColumn("in_tiebreak", (F.col("from_games_a") == 6) & (F.col("from_games_b") == 6))
+    so_far = Window.partitionBy("match_id", "start.message_id").orderBy("message_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("*", *(
+        (F.when(fresh, 0).otherwise(_count(F.col(f"start.points_{side}"), F.col("in_tiebreak"))) + F.count_if(F.col("scorer") == team).over(so_far))
+        .alias(f"won_{side}") for side, team in (("a", TEAM_A), ("b", TEAM_B))))
+
+    a, b, tiebreak = F.col("won_a"), F.col("won_b"), F.col("in_tiebreak")
+    game = _won(a, b, F.when(tiebreak, 7).otherwise(4))
+    rows = rows.select("*", game.alias("game"), *(
+        (F.col(f"from_games_{side}") + F.when(game & ahead, 1).otherwise(0)).alias(f"games_{side}") for side, ahead in (("a", a > b), ("b", b > a))))
+    over = F.col("game") & _set_over(F.col("games_a"), F.col("games_b"))
+    rebuilt = {
+        "points_a": F.when(F.col("game"), "0").otherwise(_show(a, b, tiebreak)), "points_b": F.when(F.col("game"), "0").otherwise(_show(b, a, tiebreak)),
+        "games_a": F.col("games_a"), "games_b": F.col("games_b"),
+        "sets_a": F.col("from_sets_a") + F.when(over & (a > b), 1).otherwise(0), "sets_b": F.col("from_sets_b") + F.when(over & (b > a), 1).otherwise(0),
+    }
+    rows = rows.select("match_id", "message_id", "scorer", "known_scorer", "in_tiebreak", *(f"reported_{name}" for name in REPORTED),
+                       *(F.when(F.col("known_scorer"), value).alias(name) for name, value in rebuilt.items()))
+    agree = lambda part: F.coalesce((F.col(f"{part}_a") == F.col(f"reported_{part}_a")) & (F.col(f"{part}_b") == F.col(f"reported_{part}_b")), F.lit(False))
+    return rows.select("match_id", "message_id", "scorer", "known_scorer", "in_tiebreak", *REPORTED, *(f"reported_{name}" for name in REPORTED),
+                       *(agree(part).alias(f"{part}_agree") for part in ("points", "games", "sets")))
 
 
 def score_replay_job(spark, folder: str) -> DataFrame:

@@ -139,3 +139,17 @@ def test_schema_of_odd_json(spark):
         "a": "double", "b": "array<double>", "c.x": "string", "c.y": "string", "d": "string", "x y`<:,": "bigint", "BIGINT": "boolean",
         "n": "string", "emp": "array<string>"}
     assert schema_rows(infer_json_schema(df.where("t = '{}' or t is null"), "t")) == []
+
+
+def test_one_hot_event_types_of_a_few_events(spark):
+    from courtline.plans.ingest import one_hot_event_types
+
+    # Events made up for the test; the cut payload has no type, and the repeat with an earlier time loses.
+    payloads = ["{'eventElementType': 'PointScored', 'details': {'scoredBy': 'TeamB'}}", "{'eventElementType': 'PointLet'}", "{'eventEl",
+                "{'eventElementType': 'Overrule'}"]
+    feed = spark.createDataFrame([(i, "m", str(i % 3), p, 10 - i) for i, p in enumerate(payloads)],
+                                 "_c0 long, match_id string, message_id string, match_element string, t long").selectExpr(
+        "*", "timestamp_seconds(t) AS ingest_ts")
+    got = one_hot_event_types(feed).orderBy("message_id")
+    assert got.columns == ["match_id", "message_id", "eventElementType_PointLet", "eventElementType_PointScored", "details_scoredBy_TeamB"]
+    assert [tuple(r) for r in got.collect()] == [("m", 0, 0, 1, 1), ("m", 1, 1, 0, 0), ("m", 2, 0, 0, 0)]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import numpy as np
 import pytest
@@ -115,6 +116,61 @@ def test_score_replay_follows_tennis_rules(spark):
     assert all(g[5] and g[6] for g in got)
 
 
+def _played_match(rng, first_message):
+    """The scored points of a best-of-three match played at random, as (message, event) with the score after each."""
+    sets, events, message = [0, 0], [], first_message
+    show = {0: "0", 1: "15", 2: "30", 3: "40"}
+    while max(sets) < 2:
+        games, over = [0, 0], False
+        while not over:
+            tiebreak, points = games == [6, 6], [0, 0]
+            while max(points) < (7 if tiebreak else 4) or abs(points[0] - points[1]) < 2:
+                winner = rng.choice([0, 1])
+                points[winner] += 1
+                message += rng.randint(1, 3)
+                shown = [str(p) for p in points] if tiebreak else [
+                    "AD" if min(points) >= 3 and p > o else "40" if p >= 3 else show[p] for p, o in (points, points[::-1])]
+                events.append([message, ("TeamA", "TeamB")[winner], *shown, *games, *sets])
+            games[winner] += 1
+            over = tiebreak or max(games) >= 6 and abs(games[0] - games[1]) >= 2
+            sets[winner] += over
+            events[-1][2:] = ["0", "0", *games, *sets]
+    return events
+
+
+def test_score_replay_flags_one_place_for_a_missing_scorer(spark):
+    rng = random.Random(4)
+    with_tiebreak = lambda events: any(e[4:6] == [6, 6] for e in events)
+    events = next(filter(with_tiebreak, (_played_match(rng, 0) for _ in range(1000))))
+    end = events[-1][0] + 1
+    again = _played_match(rng, end)
+    ended = {"eventElementType": "MatchStatusUpdate", "matchStatus": {"matchState": {"state": "MatchEnded"}}}
+    payloads = {e[0]: _scored(*e) for e in events + again} | {end: ended}
+    gap = events[len(events) // 2][0]
+    for missing in (None, gap):
+        if missing:
+            payloads[missing]["details"] = {}
+        rows = [(m, "m", str(m), json.dumps(p), dt.datetime(2026, 1, 1)) for m, p in payloads.items()]
+        feed = spark.createDataFrame(rows, "_c0 bigint, match_id string, message_id string, match_element string, ingest_ts timestamp")
+        got = replay.score_replay(feed).collect()
+        assert len(got) == len(events) + len(again)
+        assert [r["message_id"] for r in got if not (r["points_agree"] and r["games_agree"] and r["sets_agree"])] == [missing] * bool(missing)
+
+
+@pytest.mark.parametrize("job,label", [("point_win_model", "server_won"), ("match_outcome_model", "a_won")])
+def test_outcome_models_score_every_row_and_beat_chance(spark, job, label):
+    from conftest import data_root
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = getattr(models, f"{job}_job")(spark, os.path.join(data_root(), "sf0.01")).cache()
+    assert scored.where("probability is null or probability not between 0 and 1").count() == 0
+    held_out = scored.where("split = 'test'")
+    assert 0 < held_out.count() < scored.count()
+    # Only a few matches of this small table are held out, so whole matches are judged on all of them.
+    judged = held_out if label == "server_won" else scored
+    assert BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label).evaluate(judged) > 0.5
+
+
 def test_ace_model_scores_every_serve_and_beats_chance(spark):
     from conftest import data_root
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
