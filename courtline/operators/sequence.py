@@ -30,9 +30,17 @@ LONG_MIN = -(2**63)
 DEFAULT_CHUNK_WIDTH = 4096
 
 
-def chunk_of(column: str, width: int = DEFAULT_CHUNK_WIDTH) -> Column:
-    """Chunk key of an integer order column: ``column div width``; null sorts first."""
-    return F.coalesce(F.expr(f"`{column}` div {int(width)}"), F.lit(LONG_MIN))
+def chunk_of(column: str, width: int = DEFAULT_CHUNK_WIDTH, then: str | None = None) -> Column:
+    """Chunk key of an integer order column: ``column div width``; null sorts first.
+
+    Rows without a value are one chunk, or are chunked by the integer column
+    ``then``, the next one in the order. Their chunks stay below all others.
+    """
+    if then is None:
+        return F.coalesce(F.expr(f"`{column}` div {int(width)}"), F.lit(LONG_MIN))
+    room = 2**60
+    without = F.lit(LONG_MIN + 2 * room) + F.greatest(F.lit(-room), F.least(F.lit(room), F.expr(f"`{then}` div {int(width)}")))
+    return F.coalesce(F.expr(f"`{column}` div {int(width)}"), F.when(F.col(then).isNotNull(), without), F.lit(LONG_MIN))
 
 
 @dataclass(frozen=True)
@@ -41,21 +49,23 @@ class Ordering:
 
     ``order`` lists the sort columns, compared ascending with nulls first and
     breaking every tie. Rows are chunked by ``chunk_column div width``, which
-    must never decrease along that order.
+    must never decrease along that order. ``then`` chunks the rows that have no
+    value there.
     """
 
     group: tuple[str, ...]
     order: tuple[str, ...]
     chunk_column: str
     width: int = DEFAULT_CHUNK_WIDTH
+    then: str | None = None
 
     @staticmethod
     def by(group: Seq[str], order: Seq[str], chunk_column: str | None = None,
-           width: int = DEFAULT_CHUNK_WIDTH) -> Ordering:
-        return Ordering(tuple(group), tuple(order), chunk_column or order[0], width)
+           width: int = DEFAULT_CHUNK_WIDTH, then: str | None = None) -> Ordering:
+        return Ordering(tuple(group), tuple(order), chunk_column or order[0], width, then)
 
     def chunk(self) -> Column:
-        return chunk_of(self.chunk_column, self.width)
+        return chunk_of(self.chunk_column, self.width, self.then)
 
     # -- building blocks -------------------------------------------------
 

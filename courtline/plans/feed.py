@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.payload import event_time, int_text, with_payload
-from courtline.operators.sequence import Ordering
+from courtline.operators.sequence import CHUNK, Ordering
 from courtline.schema import END_STATE, HEADER_STATE
-from courtline.workspace import materialize
+from courtline.workspace import bucketed, materialize
 
 GROUP = ("match_id",)
 
 # Match order: payload seqNum (nulls first), ties broken by message number.
-MATCH_ORDER = Ordering.by(GROUP, ("seq_num", "message_id"), chunk_column="seq_num")
+MATCH_ORDER = Ordering.by(GROUP, ("seq_num", "message_id"), chunk_column="seq_num", then="message_id")
 # Message order: message number alone.
 MESSAGE_ORDER = Ordering.by(GROUP, ("message_id",))
 
@@ -56,6 +56,22 @@ def latest_copies(raw: DataFrame) -> DataFrame:
 HEADER_FIELDS = ("matchStatus", "timestamp")
 
 
+def dealt_events(raw: DataFrame, fields, where: Column | None = None, **columns: Column) -> DataFrame:
+    """Feed events in narrow rows, stored by match and message range for :data:`MESSAGE_ORDER`.
+
+    The latest copy of a message is found where the rows then lie, so one shuffle
+    serves for that and for all that is computed in message order. ``columns``
+    are taken from the parsed payload ``e``; of the latest copies, only those
+    that meet ``where`` (on ``columns``) are stored.
+    """
+    buckets = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = with_payload(keyed(raw), "match_element", "e", fields).select(
+        "match_id", "message_id", "ingest_ts", "_c0", *(value.alias(name) for name, value in columns.items()))
+    rows = rows.withColumn(CHUNK, MESSAGE_ORDER.chunk()).repartition(buckets, "match_id", CHUNK)
+    latest = latest_per_key(rows, ["match_id", CHUNK, "message_id"], ["ingest_ts", "_c0"]).drop("ingest_ts", "_c0")
+    return bucketed(latest if where is None else latest.where(where), ["match_id", CHUNK], "ordered-rows", buckets, dealt=True)
+
+
 def feed_events(raw: DataFrame, flag_parse: bool = False, fields=None) -> DataFrame:
     """Feed events with the parsed payload in column ``e``.
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.plans.feed import MATCH_ORDER, MESSAGE_ORDER, feed_events, is_status
+from courtline.plans.feed import MATCH_ORDER, MESSAGE_ORDER, dealt_events, feed_events, is_status
 from courtline.plans.feed_sql import FEED_EVENTS, HEADERS, js
 from courtline.schema import ACE, HEADER_STATE, OUTCOME_TYPES, TEAM_A, TEAM_B
 
@@ -32,9 +32,7 @@ def _flag(cond: Column) -> Column:
 
 def running_aces(raw: DataFrame) -> DataFrame:
     """Every feed event with its match's running ace count, in message order."""
-    ev = feed_events(raw, fields=["details.pointType"]).select(
-        "match_id", "message_id", _flag(F.col("e.details.pointType") == F.lit(ACE)).alias("ace")
-    )
+    ev = dealt_events(raw, ["details.pointType"], ace=_flag(F.col("e.details.pointType") == F.lit(ACE)))
     out = MESSAGE_ORDER.running_sum(ev, F.col("ace"), "total_match_aces")
     return out.select("match_id", "message_id", "total_match_aces")
 
@@ -91,8 +89,6 @@ LEDGER_COLUMNS = ("physio_called", "point_fault", "point_let", "team_a_scored",
 # Payload fields the start-anchored ledger reads.
 START_FIELDS = ("server.team", "details.scoredBy", "matchStatus.matchState.state",
                 "matchStatus.teamAPlayer1", "matchStatus.teamBPlayer1")
-# Payload fields the outcome ledger reads.
-OUTCOME_FIELDS = ("server.team", "details.scoredBy")
 
 
 def serve_ledger(raw: DataFrame) -> DataFrame:
@@ -166,18 +162,28 @@ def _fault_state() -> Column:
 
 
 def outcome_rows(events: DataFrame, serve_numbers: bool = False) -> DataFrame:
-    """Outcome-ledger rows (still chunk-partitioned) from feed events.
+    """:func:`number_outcomes` of parsed feed events."""
+    return number_outcomes(events.where(F.col("event_type").isin(*OUTCOME_TYPES)).select(
+        "match_id", "message_id", *(value.alias(name) for name, value in _outcome_columns("event_type").items())), serve_numbers)
+
+
+def _outcome_columns(event_type: str) -> dict[str, Column]:
+    return {"event_type": F.col(event_type), "server_team": F.col("e.server.team"), "scored_by": F.col("e.details.scoredBy")}
+
+
+def _stored_outcomes(raw: DataFrame) -> DataFrame:
+    return dealt_events(raw, ["eventElementType", "server.team", "details.scoredBy"], F.col("event_type").isin(*OUTCOME_TYPES),
+                        **_outcome_columns("e.eventElementType"))
+
+
+def number_outcomes(ev: DataFrame, serve_numbers: bool = False) -> DataFrame:
+    """Outcome-ledger rows (still chunk-partitioned) from the events of those types.
 
     With ``serve_numbers`` the same ordered pass also adds ``serve_number``:
     2 exactly when the latest earlier non-let row is a fault. A let carries the
     serve number over; a physio row or a scored point resets it to a first
     serve. Nothing carries from one match into another.
     """
-    ev = events.where(F.col("event_type").isin(*OUTCOME_TYPES)).select(
-        "match_id", "message_id", "event_type",
-        F.col("e.server.team").alias("server_team"),
-        F.col("e.details.scoredBy").alias("scored_by"),
-    )
     lasts = {"_after_fault": _fault_state()} if serve_numbers else {}
     ev = MESSAGE_ORDER.scan(ev, sums={"serve_id": F.lit(1)}, lasts=lasts)
     t = F.col("event_type")
@@ -203,17 +209,17 @@ SERVE_NUMBER_COLUMNS = ("match_id", "message_id", "server_team", "physio_called"
 
 def outcome_ledger(raw: DataFrame) -> DataFrame:
     """One numbered, indicator-encoded row per physio call, let, fault or scored point."""
-    return outcome_rows(feed_events(raw, fields=OUTCOME_FIELDS)).select(*OUTCOME_COLUMNS)
+    return number_outcomes(_stored_outcomes(raw)).select(*OUTCOME_COLUMNS)
 
 
 def serve_number(raw: DataFrame) -> DataFrame:
     """The outcome ledger plus the first/second serve number, carried through lets."""
-    return outcome_rows(feed_events(raw, fields=OUTCOME_FIELDS), serve_numbers=True).select(*SERVE_NUMBER_COLUMNS)
+    return number_outcomes(_stored_outcomes(raw), serve_numbers=True).select(*SERVE_NUMBER_COLUMNS)
 
 
 def first_serve_stats(raw: DataFrame) -> DataFrame:
     """Per match and serving side: first serves, first-serve faults, in-rate, double faults."""
-    rows = outcome_rows(feed_events(raw, fields=OUTCOME_FIELDS), serve_numbers=True)
+    rows = number_outcomes(_stored_outcomes(raw), serve_numbers=True)
     rows = rows.where(F.col("server_team").isin(TEAM_A, TEAM_B))
     first = F.col("serve_number") == 1
     t = F.col("event_type")

@@ -52,14 +52,15 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = None) -> DataFrame:
+def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = None, dealt: bool = False) -> DataFrame:
     """Write ``df`` once as a table bucketed by ``keys`` and return a scan of it.
 
     A bucketed scan is already hash-partitioned by ``keys``, so every later
     window, aggregate or join on those keys reads its bucket in place instead
     of shuffling the rows again, however many branches read the table. The
     table lives under a new run folder and is registered under a unique name.
-    ``buckets`` defaults to the session's shuffle partition count.
+    ``buckets`` defaults to the session's shuffle partition count. ``dealt``
+    says that ``df`` is already partitioned by ``keys`` into as many partitions.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
@@ -68,7 +69,7 @@ def bucketed(df: DataFrame, keys: list[str], job: str, buckets: int | None = Non
     # Hash-partitioning by the bucket keys into as many partitions as buckets
     # sends each bucket to one writer: one file per bucket instead of one per
     # bucket and task.
-    (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path).saveAsTable(name))
+    ((df if dealt else df.repartition(n, *keys)).write.bucketBy(n, *keys).option("path", path).saveAsTable(name))
     return spark.table(name)
 
 

@@ -84,3 +84,19 @@ def test_long_group_is_split_across_buckets(spark):
     for i in range(1, 20_001):
         total += i % 7
         assert got[i] == (total, i - 1 if i > 1 else None)
+
+
+def test_rows_without_an_order_value_are_split_too(spark):
+    # Made-up rows: most have no value in the first order column, as in a match without sequence numbers.
+    from courtline.operators.sequence import CHUNK
+
+    rows = [("g", None if i < 300 else i % 7, i - 150, i % 3) for i in range(320)]
+    df = spark.createDataFrame(rows, "g string, seq long, rid long, v long")
+    order = Ordering.by(["g"], ["seq", "rid"], width=16, then="rid")
+    out = order.scan(df, neighbours=["rid"], sums={"total": F.col("v")}).collect()
+    assert len({r[CHUNK] for r in out if r["seq"] is None}) >= 18
+    total, before = 0, None
+    for r in sorted(out, key=lambda r: (r["seq"] is not None, r["seq"] or 0, r["rid"])):
+        total += r["v"]
+        assert (r["total"], r["prev_rid"]) == (total, before)
+        before = r["rid"]
