@@ -24,12 +24,13 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
-def map_texts(docs: DataFrame, column: str, schema: str | StructType, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """Apply ``function`` to ``docs`` in slices of limited size."""
+def map_texts(docs: DataFrame, column: str, schema: str | StructType, function: Callable[[pa.RecordBatch], pa.RecordBatch],
+              most: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``function`` to ``docs`` in slices of about ``most`` bytes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, most):
                 yield function(part)
 
     return docs.mapInArrow(run, schema)

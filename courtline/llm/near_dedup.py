@@ -33,13 +33,17 @@ from courtline.llm.batches import map_texts
 from courtline.llm.components import connected_components
 from courtline.llm.shingles import mix, shingle_sets
 from courtline.sources.tables import read_table
-from courtline.workspace import RoundState
+from courtline.workspace import RoundState, bucketed
 
 WORDS_EACH = 5
 #: Links have 100 * |both| >= LEAST_PERCENT * |either|.
 LEAST_PERCENT = 75
 #: 32 bands of 4 bins: a pair at the threshold shares no bucket once in 190,000 times.
 BINS, BAND_BINS = 128, 4
+#: Hashing takes about a hundred bytes for each byte of text, so it goes in small slices.
+HASHED_BYTES = 500_000
+#: Up to so many identifiers (about 100 MB) are sent to every task; with more of them, the texts are shuffled instead.
+SENT_IDS = 4_000_000
 
 
 @lru_cache(maxsize=1)
@@ -88,7 +92,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             pa.array([band_keys(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
         ], names=["id", "n_shingles", "set_id", "bands"])
 
-    return map_texts(docs.select("id", "text"), "text", "id long, n_shingles long, set_id binary, bands array<long>", sign)
+    return map_texts(docs.select("id", "text"), "text", "id long, n_shingles long, set_id binary, bands array<long>", sign, HASHED_BYTES)
 
 
 def _full_sets(docs: DataFrame) -> DataFrame:
@@ -99,7 +103,10 @@ def _full_sets(docs: DataFrame) -> DataFrame:
                                            pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                           names=["set_id", "shingles"])
 
-    return map_texts(docs.select("text"), "text", "set_id binary, shingles array<long>", collect).dropDuplicates(["set_id"])
+    # Every round joins the sets by their identifier, so they are stored by it once.
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = map_texts(docs.select("text"), "text", "set_id binary, shingles array<long>", collect, HASHED_BYTES)
+    return bucketed(sets.repartition(buckets, "set_id").dropDuplicates(["set_id"]), ["set_id"], "near-dedup-sets", buckets, dealt=True)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,8 +151,9 @@ def similar_sets(docs: DataFrame, signed: DataFrame, state: RoundState) -> DataF
     known = members.groupBy("node").agg(F.sum("size").alias("known"))
     going = state.keep("going", members.join(known, "node").select(
         "bucket", "node", F.col("node").alias("root"), F.struct(-F.col("known"), "node").alias("rank")))
-    ids = members.select("id").distinct()
-    sets = state.keep("sets", _full_sets(docs.join(ids, docs["id"].eqNullSafe(ids["id"]), "left_semi")))
+    ids = state.keep("ids", members.select("id").distinct())
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    sets = _full_sets(docs.join(ids, docs["id"].eqNullSafe(ids["id"]), "left_semi"))
 
     roots, found = going.select("node", "root").distinct(), True
 
