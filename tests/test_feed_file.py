@@ -62,6 +62,15 @@ def test_missing_and_double_columns_are_named(spark, columns, named):
         process_feed_file(spark, path)
 
 
+def test_a_quoted_empty_name_is_the_index(spark):
+    path = write(["", "match_id", "message_id", "match_element"], [(3, "7", 1, "{'eventElementType': 'PointLet'}"), (2, "7", 1, "{}")])
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('""' + text)
+    assert rows_of(process_feed_file(spark, path)) == [("7", 1, "PointLet", 0, 0, 0)]
+
+
 def test_files_with_different_headers_are_not_mixed(spark):
     path = write(["a", "b"], [(1, 2)])
     with open(path.replace("feed", "more"), "w", encoding="utf-8") as file:
