@@ -1,13 +1,23 @@
-"""Remove passages that an earlier document has already, to the byte.
+"""Remove passages that an earlier document has already.
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a
-document with a smaller identifier. Strings are looked up in groups: each
-string belongs to the least hash of the short strings in it, which is the same
-wherever the string stands, and neighbouring strings mostly belong together, so
-a stretch of them is one row with its text. Stretches whose group has only one
-document are left out by a filter of fixed size before anything is exchanged.
-The others are sorted by group and identifier, and each task reads its groups
-in that order and remembers only the distinct strings of the group at hand.
+document with a smaller identifier. Of all suffixes of the texts only those at
+anchors are sorted. An anchor is the place of the least hash of ``SHORT`` bytes
+within a string of ``LENGTH`` bytes. It is the same wherever the string stands,
+so equal strings meet at equal suffixes. A suffix is kept as far as its strings
+reach, with the bytes that they have before the anchor.
+
+Each task sorts the suffixes of a slice of texts and sends them as front-coded
+runs: only what differs from the suffix before is stored. The runs of one part
+of all anchors are merged by a loser tree. It knows how much each contender
+shares with the last winner, so that it compares only what follows. In the merged
+order a suffix shares most with one of its neighbours, and strings that reach
+further than that occur once. The strings that are left are told apart by a hash
+of 64 bits; the least identifier of each decides.
+
+A passage that many documents share is one suffix in each run, however many of a
+slice's documents have it. A part is held in memory by one task, so the number of
+shuffle partitions has to grow with the texts.
 
 A null text is empty and a null identifier the largest one. Rows that share an
 identifier are not earlier than each other.
@@ -16,6 +26,7 @@ identifier are not earlier than each other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +39,22 @@ from courtline.sources.tables import read_table
 from courtline.workspace import RoundState
 
 LENGTH = 50
-#: Bytes of the short strings whose least hash names a group.
-SHORT = 16
-#: The filter of groups with several documents has two to this power bits.
-FILTER_BITS = 27
+#: Bytes of the short strings whose least hash is an anchor: one number of 64 bits.
+SHORT = 8
+#: Most bytes that a string has before its anchor.
+BEFORE = LENGTH - SHORT
+#: Bytes of text whose suffixes make a run, and bytes whose anchors are sought at a time.
+RUN_BYTES, BLOCK_BYTES = 16_000_000, 1_000_000
+#: A suffix is compared by words of eight bytes.
+WORDS = -(-LENGTH // 8)
+#: Suffixes whose strings are compared at a time.
+AT_ONCE = 8_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64(0xFFFFFFFF)
+#: The bytes from the anchor on, then those before it, nearest first.
+_COLUMNS = np.concatenate([np.arange(BEFORE, BEFORE + LENGTH), np.arange(BEFORE)[::-1]])
+_PLACES = np.arange(LENGTH + BEFORE, dtype=np.uint8)
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -50,56 +71,228 @@ def string_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Group, text number, first and last start of each stretch of strings that belong to one group."""
-    none = np.zeros(0, np.int64)
-    if len(data) < LENGTH:
-        return none.astype(np.uint64), none, none, none
-    eights = _eights(data)
-    least = mix(eights[:-8] * _ODD + mix(eights[8:]))
-    places, width = LENGTH - SHORT + 1, 1
-    while width * 2 <= places:
-        least, width = np.minimum(least[:-width], least[width:]), width * 2
-    if places > width:
-        least = np.minimum(least[: len(least) - (places - width)], least[places - width:])
-    starts = np.arange(len(least))
-    text = np.searchsorted(bounds, starts, side="right") - 1
-    inside = starts + LENGTH <= bounds[text + 1]
-    starts, text, least = starts[inside], text[inside], least[inside]
-    if not len(starts):
-        return least, none, none, none
-    new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])]))
-    return least[new], text[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]
-
-
-def _earlier(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of stretches sorted by group and identifier, the spans of strings that an earlier document has."""
-    last_group, seen, owner = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        if not len(batch):
-            continue
-        groups, ids, begins = (batch.column(c).to_numpy() for c in ("group", "id", "start"))
-        data, bounds = text_bytes(batch.column("bytes").cast(pa.binary()))
-        counts = np.diff(bounds) - LENGTH + 1
-        row = np.repeat(np.arange(len(batch)), counts)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hashes = string_hashes(data)[bounds[row] + place]
-        if groups[0] != last_group:
-            seen, owner = seen[:0], owner[:0]
-        # What is remembered comes first, and identifiers ascend: the first of equal strings is the earliest.
-        every, owners = np.concatenate([seen, hashes]), np.concatenate([owner, ids[row]])
-        distinct, first, same = np.unique(every, return_index=True, return_inverse=True)
-        known = owners[first][same[len(seen):]] < ids[row]
-        at = np.flatnonzero(known)
+def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, anchor, first and last start of each stretch of strings that have one anchor."""
+    found, texts = [np.zeros((4, 0), np.int64)], np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    for low in range(0, len(data) - LENGTH + 1, BLOCK_BYTES):
+        eights = _eights(data[low: low + BLOCK_BYTES + LENGTH - 1])
+        short = mix(eights)
+        # The place stands in the low half: of equal short strings the first one counts.
+        least, width = short & ~_LOW | np.arange(len(short), dtype=np.uint64), 1
+        while width * 2 <= BEFORE + 1:
+            least, width = np.minimum(least[:-width], least[width:]), width * 2
+        if rest := BEFORE + 1 - width:
+            least = np.minimum(least[:-rest], least[rest:])
+        starts, text = np.arange(low, low + len(least)), texts[low: low + len(least)]
+        inside = starts + LENGTH <= bounds[text + 1]
+        starts, text, anchor = starts[inside], text[inside], (least[inside] & _LOW).astype(np.int64) + low
+        new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+        if len(new):
+            found.append(np.array([text[new], anchor[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _shrink(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
+def _restore(small: bytes) -> bytes:
+    return pa.decompress(small[8:], int.from_bytes(small[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """``values`` compressed, the like bytes of all numbers side by side."""
+    return _shrink(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def _unpack(packed: bytes, dtype: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_restore(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _own(after: np.ndarray, before: np.ndarray, same: np.ndarray | int = 0) -> np.ndarray:
+    """Which columns of its row each suffix fills, but for the first ones that it shares with the row before."""
+    after, before = after.astype(np.uint8)[:, None], before.astype(np.uint8)[:, None]
+    own = (_PLACES < after) | (_PLACES >= LENGTH) & (_PLACES < before + np.uint8(LENGTH))
+    return own & (_PLACES >= np.asarray(same, np.uint8).reshape(-1, 1))
+
+
+RUN = "part int, ids binary, text_keys binary, text binary, start binary, after binary, before binary, same binary, bytes binary"
+
+
+def sorted_runs(batch: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """The suffixes at the anchors of all texts of ``batch`` (``id``, ``text_key``, ``text``), sorted and front-coded, one run for each part."""
+    data, bounds = text_bytes(batch.column("text"))
+    text, anchor, first, last = anchors(data, bounds)
+    after, before = LENGTH - (anchor - last), anchor - first
+    around = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+    rows = np.take(np.lib.stride_tricks.sliding_window_view(around, BEFORE + LENGTH)[anchor], _COLUMNS, axis=1)
+    rows *= _own(after, before)
+    heads = np.ascontiguousarray(rows[:, :SHORT]).view("<u8").ravel()
+    part = (mix(heads * _ODD) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel())
+    order = order[np.argsort(part[order], kind="stable")]
+    part, rows = part[order], rows[order]
+    same = np.zeros(len(rows), np.uint8)
+    differs = rows[1:] != rows[:-1]
+    same[1:] = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    same[cuts] = 0
+    own = _own(after[order], before[order], same)
+    ids, keys = (batch.column(c).to_numpy() for c in ("id", "text_key"))
+    out = []
+    for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
+        here = order[a:b]
+        texts, number = np.unique(text[here], return_inverse=True)
+        out.append((int(part[a]), _pack(np.diff(ids[texts], prepend=0)), _pack(keys[texts]), _pack(number.astype(np.uint32)),
+                    _pack((first[here] - bounds[text[here]]).astype(np.uint32)), _pack(after[here].astype(np.uint8)),
+                    _pack(before[here].astype(np.uint8)), _pack(same[a:b]), _pack(rows[a:b][own[a:b]])))
+    names = [c.split()[0] for c in RUN.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.binary() if i else pa.int32()) for i in range(len(names))], names=names)
+
+
+def merge_runs(runs: list[np.ndarray], shared: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge sorted ``runs`` of suffixes (rows of ``WORDS`` numbers) by a loser tree.
+
+    ``shared`` says how many words each suffix has in common with the one before
+    it in its run. Returns the run of each suffix in merged order, and how many
+    words it has in common with the one before it there.
+    """
+    leaves = 1 << max(1, (len(runs) - 1).bit_length())
+    words = [memoryview(np.ascontiguousarray(r, np.uint64).ravel()) for r in runs] + [memoryview(b"")] * (leaves - len(runs))
+    # After its last suffix a run shares -1 words, less than all others.
+    known = [iter([*s.tolist(), -1]) for s in shared] + [iter([-1])] * (leaves - len(runs))
+    at, common, losers = [0] * leaves, [next(k, -1) for k in known], [0] * leaves
+    order, counts = [], []
+
+    def play(a: int, b: int) -> tuple[int, int]:
+        """Winner and loser of two runs that share equally much with the last winner; the loser learns what it shares with this one."""
+        n = common[a]
+        if n >= 0:
+            x, y, i, j = words[a], words[b], at[a], at[b]
+            while n < WORDS and x[i + n] == y[j + n]:
+                n += 1
+            if n < WORDS and x[i + n] > y[j + n]:
+                a, b = b, a
+            common[b] = n
+        return a, b
+
+    best = [0] * leaves + list(range(leaves))
+    for node in range(leaves - 1, 0, -1):
+        a, b = best[2 * node], best[2 * node + 1]
+        best[node], losers[node] = play(a, b) if common[a] == common[b] else (a, b) if common[a] > common[b] else (b, a)
+    winner = best[1]
+    while (n := common[winner]) >= 0:
+        order.append(winner)
+        counts.append(n)
+        at[winner] += WORDS
+        n = common[winner] = next(known[winner])
+        node = winner + leaves >> 1
+        while node:
+            other = losers[node]
+            m = common[other]
+            # Who shares more with the last winner comes first; only equals look at words.
+            if m > n:
+                winner, losers[node], n = other, winner, m
+            elif m == n:
+                winner, losers[node] = play(winner, other)
+            node >>= 1
+    return np.array(order, np.int64), np.array(counts, np.int64)
+
+
+def _read_run(run: dict) -> tuple[np.ndarray, ...]:
+    """Rows, bytes shared with the row before, bytes after and before the anchor, identifier, text key and first start."""
+    same, after, before = (_unpack(run[c], np.uint8).astype(np.int64) for c in ("same", "after", "before"))
+    own = _own(after, before, same)
+    rows = np.zeros(own.shape, np.uint8)
+    rows[own] = _unpack(run["bytes"], np.uint8)
+    numbers = np.arange(len(rows))
+    for place in range(rows.shape[1]):
+        rows[:, place] = rows[np.maximum.accumulate(np.where(same <= place, numbers, 0)), place]
+    text = _unpack(run["text"], np.uint32)
+    return (rows, same, after, before, np.cumsum(_unpack(run["ids"], np.int64))[text], _unpack(run["text_keys"], np.int64)[text],
+            _unpack(run["start"], np.uint32).astype(np.int64))
+
+
+def _may_repeat(runs: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Which suffixes of all runs have a string that reaches no further than what they share with another suffix."""
+    heads, words, shared = [], [], []
+    for rows, same, *_ in runs:
+        new = same < LENGTH
+        new[0] = True
+        padded = np.zeros((int(new.sum()), WORDS * 8), np.uint8)
+        padded[:, :LENGTH] = rows[new, :LENGTH]
+        heads.append(new)
+        words.append(padded.view(">u8").astype(np.uint64))
+        shared.append(same[new] // 8)
+    order, common = merge_runs(words, shared)
+    # The suffixes of a run keep their order, so the run's number alone tells which one is meant.
+    merged = np.argsort(order, kind="stable")
+    every = np.empty((len(order), WORDS), np.uint64)
+    every[merged] = np.concatenate(words)
+    differing = np.minimum(common, WORDS - 1)[1:]
+    numbers = np.arange(1, len(every))
+    x = every[numbers, differing] ^ every[numbers - 1, differing]
+    both = np.minimum(differing * 8 + sum((x < np.uint64(1 << 64 - 8 * k)).astype(np.int64) for k in range(1, 8)) + (x == 0), LENGTH)
+    reach = np.zeros(len(every), np.int64)
+    reach[1:] = both
+    reach[:-1] = np.maximum(reach[:-1], both)
+    new = np.concatenate(heads)
+    suffix = np.cumsum(new) - 1
+    reach = reach[merged][suffix]
+    several = np.bincount(suffix)[suffix] > 1
+    return several | (reach + np.concatenate([r[3] for r in runs]) >= LENGTH)
+
+
+def _repeats(runs: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Of the runs of one part, the spans of strings that an earlier document has."""
+    read = [_read_run(run) for run in runs]
+    may = _may_repeat(read)
+    rows, same, after, before, ids, keys, begins = (np.concatenate(c) for c in zip(*read, strict=True))
+    # Suffixes that are equal to the one before in all bytes have the same strings, if as many.
+    first = np.concatenate([np.arange(len(r[0])) == 0 for r in read])
+    new = first | (same < rows.shape[1]) | (np.diff(after, prepend=0) != 0) | (np.diff(before, prepend=0) != 0)
+    distinct = np.cumsum(new) - 1
+    heads = np.flatnonzero(new)
+    least = np.minimum.reduceat(ids, heads)
+    kept = np.logical_or.reduceat(may, heads)
+    counts = np.where(kept, (after + before)[heads] - LENGTH + 1, 0)
+    slots = np.cumsum(counts) - counts
+    hashes = np.zeros(int(counts.sum()), np.uint64)
+    chosen = np.flatnonzero(kept)
+    for low in range(0, len(chosen), AT_ONCE):
+        some = chosen[low: low + AT_ONCE]
+        at = heads[some]
+        whole = rows[at][:, np.argsort(_COLUMNS)]
+        places = np.arange(-BEFORE, LENGTH)
+        data = whole[(places >= -before[at][:, None]) & (places < after[at][:, None])]
+        sizes = (after + before)[at]
+        row = np.repeat(np.arange(len(some)), counts[some])
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts[some]) - counts[some], counts[some])
+        hashes[slots[some[0]]: slots[some[0]] + len(row)] = string_hashes(data)[(np.cumsum(sizes) - sizes)[row] + place]
+    order = np.argsort(hashes)
+    cuts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    owner = np.empty(len(hashes), np.int64)
+    if len(cuts):
+        by_slot = np.repeat(least, counts)[order]
+        owner[order] = np.repeat(np.minimum.reduceat(by_slot, cuts), np.diff(np.append(cuts, len(order))))
+    entries = np.flatnonzero(kept[distinct])
+    for low in range(0, len(entries), AT_ONCE):
+        some = entries[low: low + AT_ONCE]
+        n = counts[distinct[some]]
+        row = np.repeat(some, n)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        at = np.flatnonzero(owner[slots[distinct[row]] + place] < ids[row])
         if len(at):
             cut = np.flatnonzero((np.diff(at) != 1) | (np.diff(row[at]) != 0))
             a, b = at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids[row[a]]), batch.column("text_key").take(pa.array(row[a])), pa.array(begins[row[a]] + place[a]),
-                pa.array(begins[row[b]] + place[b] + LENGTH)], names=["id", "text_key", "start", "end"])
-        # Only the last group can go on in the next batch.
-        tail = np.concatenate([np.full(len(seen), groups[0] == groups[-1]), groups[row] == groups[-1]])[first]
-        last_group, seen, owner = groups[-1], distinct[tail], owners[first][tail]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row[a]]), pa.array(keys[row[a]]), pa.array(begins[row[a]] + place[a]),
+                                              pa.array(begins[row[b]] + place[b] + LENGTH)], names=["id", "text_key", "start", "end"])
+
+
+def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats of each part; runs come sorted by part."""
+    for _, runs in groupby((run for batch in batches for run in batch.to_pylist()), key=lambda run: run["part"]):
+        yield from _repeats(list(runs))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -107,40 +300,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     state = RoundState(docs.sparkSession, "repeated-spans")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = rows.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
-
-    def groups(batch: pa.RecordBatch) -> pa.RecordBatch:
-        group, text, _, _ = stretches(*text_bytes(batch.column("text")))
-        return pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), batch.column("id").take(pa.array(text))], names=["group", "id"])
-
-    several = map_texts(keyed.select("id", "text"), "text", "group long, id long", groups).groupBy("group").agg(
-        F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    bit = F.shiftrightunsigned("group", 64 - FILTER_BITS)
-    words = several.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast({} % 64 as int))".format(
-        f"shiftrightunsigned(group, {64 - FILTER_BITS})")).alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, dtype=np.uint64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, bounds = text_bytes(batch.column("text"))
-        group, text, first, last = stretches(data, bounds)
-        place = group >> np.uint64(64 - FILTER_BITS)
-        may = (shared.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-        group, text, first, last = group[may], text[may], first[may], last[may]
-        whole = data.tobytes()
-        return pa.RecordBatch.from_arrays([
-            pa.array(group.view(np.int64)), batch.column("id").take(pa.array(text)), batch.column("text_key").take(pa.array(text)),
-            pa.array(first - bounds[text]), pa.array([whole[a: b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary()),
-        ], names=["group", "id", "text_key", "start", "bytes"])
-
-    found = map_texts(keyed.drop("doc_id"), "text", "group long, id long, text_key long, start long, bytes binary", candidates)
-    spans = found.repartition("group").sortWithinPartitions("group", "id").mapInArrow(_earlier, "id long, text_key long, start long, end long")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = map_texts(keyed.drop("doc_id"), "text", RUN, lambda batch: sorted_runs(batch, parts), RUN_BYTES)
+    spans = runs.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(_merged, "id long, text_key long, start long, end long")
     spans = state.keep("spans", spans.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
+    def shrink(batch: pa.RecordBatch) -> pa.RecordBatch:
+        small = pa.array([_shrink(text.encode()) for text in batch.column("text").to_pylist()], pa.binary())
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "id", "text_key")), small], names=["doc_id", "id", "text_key", "text"])
+
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         removed, kept, sizes = [], [], []
         for text, own in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            data, runs = text.encode(), []
+            data, runs = _restore(text), []
             for s in sorted(own or [], key=lambda s: s["start"]):
                 if runs and s["start"] <= runs[-1]["end"]:
                     runs[-1]["end"] = max(runs[-1]["end"], s["end"])
@@ -154,7 +326,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
             pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    return map_texts(keyed.join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans"), "text",
+    # Whole texts are shuffled to meet their spans, so they travel compressed.
+    small = map_texts(keyed, "text", "doc_id long, id long, text_key long, text binary", shrink)
+    return map_texts(small.join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans"), "text",
                      "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary", cut)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+
 from courtline.llm import repeated_spans
 
 
@@ -33,6 +35,21 @@ def run(spark, docs, folder):
     return sorted(map(tuple, repeated_spans.repeated_spans_job(spark, str(folder)).collect()), key=str)
 
 
+def test_merge_of_runs():
+    # Made-up suffixes of few different words, so that many share some or all of them.
+    rng = random.Random(5)
+    width = repeated_spans.WORDS
+    common = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b, strict=True)) if x != y), width)
+    for n_runs in (1, 2, 3, 5, 8, 11):
+        runs = [sorted({tuple(rng.choices((1, 2, 2**64 - 1), weights=(8, 1, 1), k=width)) for _ in range(rng.randrange(1, 60))}) for _ in range(n_runs)]
+        shared = [np.array([0, *map(common, run, run[1:])]) for run in runs]
+        order, counts = repeated_spans.merge_runs([np.array(run, np.uint64) for run in runs], shared)
+        rest = [iter(run) for run in runs]
+        merged = [next(rest[r]) for r in order]
+        assert merged == sorted(x for run in runs for x in run)
+        assert counts.tolist() == [0, *map(common, merged, merged[1:])]
+
+
 def test_made_up_texts(spark, tmp_path):
     # Made-up texts that share passages around the least length, repeat themselves and hold wide characters.
     rng = random.Random(9)
