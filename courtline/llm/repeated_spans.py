@@ -44,7 +44,9 @@ SHORT = 8
 #: Most bytes that a string has before its anchor.
 BEFORE = LENGTH - SHORT
 #: Bytes of text whose suffixes make a run, and bytes whose anchors are sought at a time.
-RUN_BYTES, BLOCK_BYTES = 16_000_000, 1_000_000
+RUN_BYTES, BLOCK_BYTES = 10_000_000, 1_000_000
+#: Parts that a task merges one after the other.
+PARTS_EACH = 4
 #: A suffix is compared by words of eight bytes.
 WORDS = -(-LENGTH // 8)
 #: Suffixes whose strings are compared at a time.
@@ -199,36 +201,36 @@ def merge_runs(runs: list[np.ndarray], shared: list[np.ndarray]) -> tuple[np.nda
     return np.array(order, np.int64), np.array(counts, np.int64)
 
 
-def _read_run(run: dict) -> tuple[np.ndarray, ...]:
-    """Rows, bytes shared with the row before, bytes after and before the anchor, identifier, text key and first start."""
-    same, after, before = (_unpack(run[c], np.uint8).astype(np.int64) for c in ("same", "after", "before"))
+def _read_runs(runs: list[dict]) -> tuple[np.ndarray, ...]:
+    """Of the suffixes of all runs: rows, bytes shared with the row before, bytes after and before the anchor, identifier, text key, first start."""
+    column = lambda name, dtype: np.concatenate([_unpack(run[name], dtype) for run in runs])
+    same, after, before = (column(name, np.uint8) for name in ("same", "after", "before"))
     own = _own(after, before, same)
     rows = np.zeros(own.shape, np.uint8)
-    rows[own] = _unpack(run["bytes"], np.uint8)
-    numbers = np.arange(len(rows))
+    rows[own] = column("bytes", np.uint8)
+    numbers = np.arange(len(rows), dtype=np.int32)
     for place in range(rows.shape[1]):
+        # The first suffix of a run shares nothing, so no run reads from another.
         rows[:, place] = rows[np.maximum.accumulate(np.where(same <= place, numbers, 0)), place]
-    text = _unpack(run["text"], np.uint32)
-    return (rows, same, after, before, np.cumsum(_unpack(run["ids"], np.int64))[text], _unpack(run["text_keys"], np.int64)[text],
-            _unpack(run["start"], np.uint32).astype(np.int64))
-
-
-def _may_repeat(runs: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Which suffixes of all runs have a string that reaches no further than what they share with another suffix."""
-    heads, words, shared = [], [], []
-    for rows, same, *_ in runs:
-        new = same < LENGTH
-        new[0] = True
-        padded = np.zeros((int(new.sum()), WORDS * 8), np.uint8)
-        padded[:, :LENGTH] = rows[new, :LENGTH]
-        heads.append(new)
-        words.append(padded.view(">u8").astype(np.uint64))
-        shared.append(same[new] // 8)
+    texts = [_unpack(run["text"], np.uint32) for run in runs]
+    ids = np.concatenate([np.cumsum(_unpack(run["ids"], np.int64))[text] for run, text in zip(runs, texts, strict=True)])
+    keys = np.concatenate([_unpack(run["text_keys"], np.int64)[text] for run, text in zip(runs, texts, strict=True)])
+    return rows, same, after.astype(np.int64), before.astype(np.int64), ids, keys, column("start", np.uint32).astype(np.int64)
+
+
+def _may_repeat(rows: np.ndarray, same: np.ndarray, before: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which suffixes have a string that reaches no further than what they share with another suffix; runs begin at ``first``."""
+    new = same < LENGTH
+    padded = np.zeros((int(new.sum()), WORDS * 8), np.uint8)
+    padded[:, :LENGTH] = rows[new, :LENGTH]
+    cuts = np.cumsum(new)[first[1:] - 1]
+    all_words = padded.view(">u8").astype(np.uint64)
+    words, shared = np.split(all_words, cuts), np.split(same[new] // 8, cuts)
     order, common = merge_runs(words, shared)
     # The suffixes of a run keep their order, so the run's number alone tells which one is meant.
     merged = np.argsort(order, kind="stable")
     every = np.empty((len(order), WORDS), np.uint64)
-    every[merged] = np.concatenate(words)
+    every[merged] = all_words
     differing = np.minimum(common, WORDS - 1)[1:]
     numbers = np.arange(1, len(every))
     x = every[numbers, differing] ^ every[numbers - 1, differing]
@@ -236,21 +238,19 @@ def _may_repeat(runs: list[tuple[np.ndarray, ...]]) -> np.ndarray:
     reach = np.zeros(len(every), np.int64)
     reach[1:] = both
     reach[:-1] = np.maximum(reach[:-1], both)
-    new = np.concatenate(heads)
     suffix = np.cumsum(new) - 1
     reach = reach[merged][suffix]
     several = np.bincount(suffix)[suffix] > 1
-    return several | (reach + np.concatenate([r[3] for r in runs]) >= LENGTH)
+    return several | (reach + before >= LENGTH)
 
 
 def _repeats(runs: list[dict]) -> Iterator[pa.RecordBatch]:
     """Of the runs of one part, the spans of strings that an earlier document has."""
-    read = [_read_run(run) for run in runs]
-    may = _may_repeat(read)
-    rows, same, after, before, ids, keys, begins = (np.concatenate(c) for c in zip(*read, strict=True))
+    rows, same, after, before, ids, keys, begins = _read_runs(runs)
+    first = np.cumsum([0, *(int.from_bytes(run["same"][:8], "little") for run in runs[:-1])])
+    may = _may_repeat(rows, same, before, first)
     # Suffixes that are equal to the one before in all bytes have the same strings, if as many.
-    first = np.concatenate([np.arange(len(r[0])) == 0 for r in read])
-    new = first | (same < rows.shape[1]) | (np.diff(after, prepend=0) != 0) | (np.diff(before, prepend=0) != 0)
+    new = (same < rows.shape[1]) | (np.diff(after, prepend=0) != 0) | (np.diff(before, prepend=0) != 0)
     distinct = np.cumsum(new) - 1
     heads = np.flatnonzero(new)
     least = np.minimum.reduceat(ids, heads)
@@ -291,7 +291,7 @@ def _repeats(runs: list[dict]) -> Iterator[pa.RecordBatch]:
 
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeats of each part; runs come sorted by part."""
-    for _, runs in groupby((run for batch in batches for run in batch.to_pylist()), key=lambda run: run["part"]):
+    for _, runs in groupby((run for batch in batches for i in range(len(batch)) for run in batch.slice(i, 1).to_pylist()), key=lambda run: run["part"]):
         yield from _repeats(list(runs))
 
 
@@ -300,9 +300,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     state = RoundState(docs.sparkSession, "repeated-spans")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = rows.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = map_texts(keyed.drop("doc_id"), "text", RUN, lambda batch: sorted_runs(batch, parts), RUN_BYTES)
-    spans = runs.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(_merged, "id long, text_key long, start long, end long")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = map_texts(keyed.drop("doc_id"), "text", RUN, lambda batch: sorted_runs(batch, tasks * PARTS_EACH), RUN_BYTES)
+    spans = runs.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part").mapInArrow(_merged, "id long, text_key long, start long, end long")
     spans = state.keep("spans", spans.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def shrink(batch: pa.RecordBatch) -> pa.RecordBatch:
