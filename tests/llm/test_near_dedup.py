@@ -71,3 +71,13 @@ def test_near_copies_beside_an_unlike_centre(spark):
     roots = near_dedup.similar_sets(docs, signed, RoundState(spark, "test"))
     root = {r.id: r.root for r in signed.join(roots, signed["set_id"] == roots["node"]).collect()}
     assert root[3] == root[4] not in (root.get(1), root.get(2))
+
+
+def test_documents_that_stay(spark):
+    # Made-up texts: a chain of near copies, equal texts, texts without words and unlike ones.
+    words = [f"word{i}" for i in range(60)]
+    rows = [(7, " ".join(words)), (3, " ".join([*words, "end"])), (9, " ".join([*words[1:], "end"])), (4, "same short text"), (2, "Same short TEXT"),
+            (5, None), (6, ""), (8, " ".join(f"other{i}" for i in range(60)))]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component_id string")
+    stay = near_dedup.without_near_copies(docs)
+    assert sorted(map(tuple, stay.collect())) == sorted(((*r, "x") for r in rows if r[0] in (2, 3, 5, 6, 8)), key=lambda r: r[0])
