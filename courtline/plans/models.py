@@ -177,8 +177,9 @@ def match_outcome_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     players' win records in earlier matches."""
     events = staged_events(raw, fields=["score.previousSetsScore", *HEADER_FIELDS])
     decided = decided_matches(events)
+    # A match that ended in its first set has no finished set.
     first = last_scored(events).select(
-        "match_id", F.col("history")[0].alias("s1"))
+        "match_id", F.get("history", F.lit(0)).alias("s1"))
     rows = decided.join(first, "match_id", "left")
     # Win records before each match, per player, in header time order.
     sides = rows.select("match_id", "header_time", F.col("player_a_num").alias("player_id"),

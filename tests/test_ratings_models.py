@@ -186,3 +186,23 @@ def test_ace_model_scores_every_serve_and_beats_chance(spark):
     test = scored.where("split = 'test'")
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="is_ace").evaluate(test)
     assert auc > 0.5
+
+
+def test_match_outcome_model_scores_matches_without_a_finished_set(spark):
+    # Made-up matches; in each third one a player gives up in the first set.
+    def status(state, **more):
+        return {"eventElementType": "MatchStatusUpdate", "timestamp": "2026-01-01T10:00:00.000Z",
+                "matchStatus": {"matchState": {"state": state, **more}, "teamAPlayersDetails": {"player1Id": "1"},
+                                "teamBPlayersDetails": {"player1Id": "2"}}}
+
+    rows = []
+    for m in range(30):
+        side = ("TeamA", "TeamB")[m % 2]
+        point = _scored(2, side, "15", "0", 0, 0, 0, 0)
+        point["score"]["previousSetsScore"] = [{"gamesA": 6 - m % 2 * 3, "gamesB": 3 + m % 2 * 3}] if m % 3 else []
+        for i, event in enumerate((status("PlayersArriveOnCourt"), point, status("MatchEnded", won=side)), 1):
+            rows.append((len(rows), f"m{m}", str(i), json.dumps(event | {"seqNum": i}), dt.datetime(2026, 1, 1)))
+    feed = spark.createDataFrame(rows, "_c0 bigint, match_id string, message_id string, match_element string, ingest_ts timestamp")
+    players = spark.createDataFrame([], "player_id bigint, hand string, country string")
+    got = {r.match_id: (r.first_set, r.first_set_margin) for r in models.match_outcome_model(feed, players).collect()}
+    assert got == {f"m{m}": (("none", None) if m % 3 == 0 else ("A", 3) if m % 2 == 0 else ("B", -3)) for m in range(30)}
