@@ -17,7 +17,7 @@ of 64 bits; the least identifier of each decides.
 
 A passage that many documents share is one suffix in each run, however many of a
 slice's documents have it. A part is held in memory by one task, so the number of
-shuffle partitions has to grow with the texts.
+parts and of the tasks that merge them grows with the texts.
 
 A null text is empty and a null identifier the largest one. Rows that share an
 identifier are not earlier than each other.
@@ -45,8 +45,8 @@ SHORT = 8
 BEFORE = LENGTH - SHORT
 #: Bytes of text whose suffixes make a run, and bytes whose anchors are sought at a time.
 RUN_BYTES, BLOCK_BYTES = 10_000_000, 1_000_000
-#: Parts that a task merges one after the other.
-PARTS_EACH = 4
+#: Parts that a task merges one after the other, and the most bytes of text whose anchors make a part on average.
+PARTS_EACH, PART_BYTES = 4, 8_000_000
 #: A suffix is compared by words of eight bytes.
 WORDS = -(-LENGTH // 8)
 #: Suffixes whose strings are compared at a time.
@@ -66,10 +66,12 @@ def _eights(data: np.ndarray) -> np.ndarray:
 
 def string_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``LENGTH`` bytes from each place on."""
-    eights, n = _eights(data), len(data) - LENGTH + 1
+    # Each word is mixed once for all the strings that hold it.
+    words, n = mix(_eights(data)), len(data) - LENGTH + 1
     out = np.zeros(n, dtype=np.uint64)
     for at in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
-        out = mix(out * _ODD + eights[at: at + n])
+        out *= _ODD
+        out += words[at: at + n]
     return out
 
 
@@ -195,8 +197,15 @@ def merge_runs(runs: list[np.ndarray], shared: list[np.ndarray]) -> tuple[np.nda
             # Who shares more with the last winner comes first; only equals look at words.
             if m > n:
                 winner, losers[node], n = other, winner, m
-            elif m == n:
-                winner, losers[node] = play(winner, other)
+            elif m == n >= 0:
+                # As in play, without the cost of a call for each node.
+                x, y, i, j = words[winner], words[other], at[winner], at[other]
+                while m < WORDS and x[i + m] == y[j + m]:
+                    m += 1
+                if m < WORDS and x[i + m] > y[j + m]:
+                    winner, other = other, winner
+                    losers[node] = other
+                common[other] = m
             node >>= 1
     return np.array(order, np.int64), np.array(counts, np.int64)
 
@@ -209,9 +218,12 @@ def _read_runs(runs: list[dict]) -> tuple[np.ndarray, ...]:
     rows = np.zeros(own.shape, np.uint8)
     rows[own] = column("bytes", np.uint8)
     numbers = np.arange(len(rows), dtype=np.int32)
-    for place in range(rows.shape[1]):
+    # Side by side in memory, the bytes of one place are read much faster.
+    places = np.ascontiguousarray(rows.T)
+    for place, column_bytes in enumerate(places):
         # The first suffix of a run shares nothing, so no run reads from another.
-        rows[:, place] = rows[np.maximum.accumulate(np.where(same <= place, numbers, 0)), place]
+        column_bytes[:] = column_bytes[np.maximum.accumulate(np.where(same <= place, numbers, 0))]
+    rows = np.ascontiguousarray(places.T)
     texts = [_unpack(run["text"], np.uint32) for run in runs]
     ids = np.concatenate([np.cumsum(_unpack(run["ids"], np.int64))[text] for run, text in zip(runs, texts, strict=True)])
     keys = np.concatenate([_unpack(run["text_keys"], np.int64)[text] for run, text in zip(runs, texts, strict=True)])
@@ -295,13 +307,20 @@ def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _repeats(list(runs))
 
 
+def split_work(text_size: int, partitions: int) -> tuple[int, int]:
+    """How many parts the anchors of ``text_size`` bytes make, and how many tasks merge them: at least ``partitions``."""
+    tasks = max(partitions, -(-text_size // (PART_BYTES * PARTS_EACH)))
+    return tasks * PARTS_EACH, tasks
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``removed`` (spans of bytes, end exclusive) and ``kept`` (binary) of each row of ``docs``."""
     state = RoundState(docs.sparkSession, "repeated-spans")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = rows.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = map_texts(keyed.drop("doc_id"), "text", RUN, lambda batch: sorted_runs(batch, tasks * PARTS_EACH), RUN_BYTES)
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts, tasks = split_work(size, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    runs = map_texts(keyed.drop("doc_id"), "text", RUN, lambda batch: sorted_runs(batch, parts), RUN_BYTES)
     spans = runs.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part").mapInArrow(_merged, "id long, text_key long, start long, end long")
     spans = state.keep("spans", spans.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 

@@ -68,3 +68,15 @@ def test_given_documents(spark, sf0001, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert run(spark, [], tmp_path) == []
+
+
+def test_parts_stay_small_as_texts_grow(spark, tmp_path, monkeypatch):
+    for size in (0, 10**8, 10**10, 10**12):
+        parts, tasks = repeated_spans.split_work(size, 8)
+        assert size / parts <= repeated_spans.PART_BYTES and parts / tasks <= repeated_spans.PARTS_EACH and tasks >= 8
+    # Made-up texts in many more parts than the session has shuffle partitions.
+    monkeypatch.setattr(repeated_spans, "PART_BYTES", 50)
+    rng = random.Random(3)
+    shared = ["".join(rng.choices("abcde ", k=n)) for n in (50, 70, 120)]
+    docs = [(i, rng.choice(shared) + "".join(rng.choices("fgh ", k=30)) + rng.choice(shared)) for i in range(60)]
+    assert run(spark, docs, tmp_path) == plain(docs)
