@@ -9,8 +9,10 @@ the site, not to the page, and are deleted.
 The markup has a say too. Blocks in elements that are labelled as something
 else (navigation, footers, adverts, forms, comments and the like) are never
 main text, although they may be unlike those of the neighbour. Where a page
-marks its article, only that is main text, and it stays even if the neighbour
-repeats it. A null page has no text; a page without a URL has no neighbour.
+marks articles, those with a line that the neighbour lacks are its main text, and
+the others are the site's, such as teasers. A passage that two articles share
+stays in both, and so does an article that the neighbour repeats as a whole if the
+page has no other. A null page has no text; a page without a URL has no neighbour.
 Neighbours are compared with, not copies of the page itself.
 """
 
@@ -53,11 +55,11 @@ def is_labelled(names: str) -> bool:
 
 
 class Block(NamedTuple):
-    """A line of text: whether an element around it is labelled as something else, whether it is marked as main text,
-    and whether such a label stands inside the element that marks it."""
+    """A line of text: whether an element around it is labelled as something else, the number of the element that marks it
+    as main text (0: none), and whether such a label stands inside that element."""
     text: str
     labelled: bool
-    main: bool
+    main: int
     labelled_inside: bool
 
 
@@ -69,7 +71,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         #: Open elements: tag, and what holds for a block inside.
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        self.marked = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -86,7 +89,11 @@ class _Blocks(HTMLParser):
         _, labelled, main, inside = self.open[-1]
         own = tag in FURNITURE or tag == "header" and not main or tag not in ("html", "body") and is_labelled(
             " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
-        self.open.append((tag, labelled or own, main or tag in MAIN, own if tag in MAIN and not main else inside or own))
+        if tag in MAIN and not main:
+            self.marked += 1
+            self.open.append((tag, labelled or own, self.marked, own))
+        else:
+            self.open.append((tag, labelled or own, main, inside or own))
 
     def left_open(self, tag: str) -> bool:
         """Whether an element of this kind is open that the new one ends: its end tag may be left out."""
@@ -120,6 +127,11 @@ def page_blocks(html: str | None) -> list[Block]:
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """The places in ``a`` of a longest common subsequence of ``a`` and ``b``."""
+    # Lines that both begin or end with need no table.
+    if head := _common(a, b):
+        return {*range(head), *(head + i for i in shared_lines(a[head:], b[head:]))}
+    if tail := _common(a[::-1], b[::-1]):
+        return {*range(len(a) - tail, len(a)), *shared_lines(a[:-tail], b[:-tail])}
     common = set(a) & set(b)
     places = [i for i, x in enumerate(a) if x in common]
     other = [x for x in b if x in common]
@@ -147,14 +159,18 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 def main_text(blocks: list[Block], neighbour: list[Block]) -> str:
     """The main text of a page, given the blocks of the page next to it."""
+    shared = shared_lines([b.text for b in blocks], [b.text for b in neighbour])
     if marked := [b for b in blocks if b.main]:
+        # A marked element that the neighbour has too is the site's, if another one has lines of the page's own.
+        own = {b.main for i, b in enumerate(blocks) if b.main and i not in shared and not b.labelled}
+        marked = [b for b in marked if b.main in own] or marked
         # Labels around the article count as long as they leave some of it, as they do for teasers in a sidebar.
         return " ".join(b.text for b in marked if not b.labelled) or " ".join(b.text for b in marked if not b.labelled_inside)
-    shared = shared_lines([b.text for b in blocks], [b.text for b in neighbour])
     return " ".join(b.text for i, b in enumerate(blocks) if not b.labelled and i not in shared)
 
 
-def _common(a: str, b: str) -> int:
+def _common(a: str | list[str], b: str | list[str]) -> int:
+    """How many characters or lines both begin with."""
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 

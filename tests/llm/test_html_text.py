@@ -48,6 +48,15 @@ def test_an_unmarked_article_survives_its_copy(spark):
     assert {r.page_id: r.text for r in html_text.extract_texts(pages).collect()} == {0: "Own", 1: "Own", 2: "Own", 9: "Other"}
 
 
+def test_marked_articles_that_the_neighbour_has_too():
+    # Made-up pages of one site: each has an article and a teaser that stands on all pages.
+    page = lambda own: html_text.page_blocks(f"<article>{own}<p>Same passage</p></article><article><p>Teaser</p><p>Read on</p></article>")
+    assert html_text.main_text(page("One"), page("Two")) == "One Same passage"
+    # An article under a second address, where only the site's lines differ, stays whole.
+    copy = lambda site: html_text.page_blocks(f"<div>{site}</div><article><h1>Head</h1><p>Text</p></article>")
+    assert html_text.main_text(copy("A"), copy("B")) == "Head Text"
+
+
 def test_pages(spark):
     # Made-up pages.
     page = lambda body: f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><li>Menu</nav>{body}<footer>&copy; x</footer>"
