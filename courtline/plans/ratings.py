@@ -6,15 +6,16 @@ per round to decide whether to stop, and every round's state is checkpointed
 to the shared checkpoint folder so plans stay short and a lost executor costs
 one round at most.
 
-Elo is inherently sequential per player, but matches between disjoint players
-do not interact. A match is *ready* once both its players have had every
-earlier match rated; all ready matches are rated together in one round. The
-number of rounds is the longest chain of matches linked through shared
-players, not the number of matches.
+Elo is inherently sequential per player, but matches between players who are
+not linked by any opponents do not interact. Each such group of players is rated
+by its own task, in blocks of ``BLOCK_MATCHES`` matches in time order: one round
+rates the next block of every group. A task holds one block at most, and the
+number of rounds is that of the largest group's blocks.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from courtline.workspace import RoundState, cut_lineage
 
 START_RATING = 1500.0
 K_FACTOR = 32.0
+#: Matches of one group of players that a task rates at a time.
+BLOCK_MATCHES = 50_000
 
 
 def _decided_in_order(events: DataFrame) -> DataFrame:
@@ -40,47 +43,65 @@ def _decided_in_order(events: DataFrame) -> DataFrame:
     return global_position(d, [F.col("header_time").asc_nulls_last(), F.col("match_id").asc()])
 
 
+def _linked_players(pairs: DataFrame, state: RoundState) -> DataFrame:
+    """``player_id`` and ``label``, the smallest id that links of ``pairs`` (``a``, ``b``) lead to.
+
+    Min-label propagation: every player takes the smallest label among itself
+    and its opponents until no label changes.
+    """
+    links = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    ).where(F.col("src") != F.col("dst")).distinct()
+    links = cut_lineage(links)
+    labels = cut_lineage(
+        pairs.select(F.col("a").alias("player_id")).unionByName(pairs.select(F.col("b").alias("player_id")))
+        .distinct().withColumn("label", F.col("player_id"))
+    )
+    while True:
+        offered = links.join(labels.select(F.col("player_id").alias("src"), "label"), "src").groupBy("dst").agg(
+            F.min("label").alias("offer")
+        )
+        new = labels.join(offered.withColumnRenamed("dst", "player_id"), "player_id", "left").select(
+            "player_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+            (F.col("offer") < F.col("label")).alias("_changed"),
+        )
+        new = state.keep("labels", new)
+        changed = new.where("_changed").limit(1).count()
+        labels = new.drop("_changed")
+        if changed == 0:
+            return labels
+
+
+def _rate(matches: pd.DataFrame) -> pd.DataFrame:
+    """Ratings after a block of matches, each row with both players' ratings before the block."""
+    ratings: dict[int, float] = {}
+    for a, b, w, ra, rb in matches.sort_values("pos")[["a", "b", "w", "ra", "rb"]].itertuples(index=False, name=None):
+        ra, rb = ratings.get(a, ra), ratings.get(b, rb)
+        ea, eb = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0)), 1.0 / (1.0 + 10.0 ** ((ra - rb) / 400.0))
+        ratings[a] = ra + K_FACTOR * ((w == a) - ea)
+        ratings[b] = rb + K_FACTOR * ((w == b) - eb)
+    return pd.DataFrame({"player_id": list(ratings), "new": list(ratings.values())}).astype({"player_id": "int64", "new": "float64"})
+
+
 def player_elo(raw: DataFrame) -> DataFrame:
     """Final Elo rating (start 1500, K = 32) and matches played for every player of a decided match."""
     matches = _decided_in_order(staged_events(raw, fields=HEADER_FIELDS))
-    # Each player's k-th decided match in time order.
-    sides = matches.select("match_id", "pos", F.col("a").alias("player_id")).unionByName(
-        matches.select("match_id", "pos", F.col("b").alias("player_id"))
-    )
-    per_player = Ordering.by(["player_id"], ["pos"]).number(sides, "k").drop("_chunk")
-    ka = per_player.select("match_id", F.col("player_id").alias("a"), F.col("k").alias("ka"))
-    kb = per_player.select("match_id", F.col("player_id").alias("b"), F.col("k").alias("kb"))
-    # Static: every decided match with its index in each player's sequence.
-    indexed = cut_lineage(matches.join(ka, ["match_id", "a"]).join(kb, ["match_id", "b"])
-                          .select("match_id", "a", "b", "w", "ka", "kb"))
     state = RoundState(raw.sparkSession, "elo")
-    ratings = state.keep("ratings", (
-        sides.groupBy("player_id").agg(F.count(F.lit(1)).alias("matches"))
-        .select("player_id", F.lit(START_RATING).alias("rating"), F.lit(0).cast("bigint").alias("done"), "matches")
-    ))
-    while True:
-        # A match is ready when it is the next unrated match of both its players.
-        ra = ratings.select(F.col("player_id").alias("a"), F.col("rating").alias("ra"),
-                            (F.col("done") + 1).alias("ka"))
-        rb = ratings.select(F.col("player_id").alias("b"), F.col("rating").alias("rb"),
-                            (F.col("done") + 1).alias("kb"))
-        ready = indexed.join(ra, ["a", "ka"]).join(rb, ["b", "kb"])
-        ea = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("rb") - F.col("ra")) / 400.0))
-        eb = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("ra") - F.col("rb")) / 400.0))
-        a_won = F.col("w") == F.col("a")
-        new_a = F.when(a_won, F.col("ra") + K_FACTOR * (1.0 - ea)).otherwise(F.col("ra") - K_FACTOR * ea)
-        new_b = F.when(a_won, F.col("rb") - K_FACTOR * eb).otherwise(F.col("rb") + K_FACTOR * (1.0 - eb))
-        updates = ready.select(F.col("a").alias("player_id"), new_a.alias("new")).unionByName(
-            ready.select(F.col("b").alias("player_id"), new_b.alias("new")))
-        nxt = state.keep("ratings", ratings.join(updates, "player_id", "left").select(
-            "player_id", F.coalesce("new", "rating").alias("rating"),
-            (F.col("done") + F.when(F.col("new").isNotNull(), 1).otherwise(0)).alias("done"),
-            "matches", F.col("new").isNotNull().alias("_moved"),
-        ))
-        ratings = nxt.drop("_moved")
-        if nxt.where("_moved").limit(1).count() == 0:
-            break
-    return ratings.select("player_id", "rating", F.col("matches").cast("bigint"))
+    groups = _linked_players(matches.select("a", "b"), state).select(F.col("player_id").alias("a"), F.col("label").alias("group"))
+    # Each match's block within its group of players, in time order.
+    numbered = Ordering.by(["group"], ["pos"]).number(matches.join(groups, "a"), "n")
+    blocks = cut_lineage(numbered.select("group", "pos", "a", "b", "w", F.expr(f"(n - 1) div {BLOCK_MATCHES}").alias("block")))
+    ratings = state.keep("ratings", blocks.select(F.explode(F.array("a", "b")).alias("player_id")).groupBy("player_id").agg(
+        F.lit(START_RATING).alias("rating"), F.count(F.lit(1)).alias("matches")))
+    last = blocks.agg(F.max("block")).first()[0]
+    for block in range(0 if last is None else last + 1):
+        now = blocks.where(F.col("block") == block)
+        for side in ("a", "b"):
+            now = now.join(ratings.select(F.col("player_id").alias(side), F.col("rating").alias(f"r{side}")), side)
+        new = now.groupBy("group").applyInPandas(_rate, "player_id bigint, new double")
+        ratings = state.keep("ratings", ratings.join(new, "player_id", "left").select(
+            "player_id", F.coalesce("new", "rating").alias("rating"), "matches"))
+    return ratings.select("player_id", "rating", "matches")
 
 
 def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
@@ -126,36 +147,11 @@ def player_win_rank(raw: DataFrame, damping: float = 0.85, tol: float = 1e-10) -
 
 
 def player_groups(raw: DataFrame) -> DataFrame:
-    """Connected components of the played-each-other graph, labelled by their smallest id.
-
-    Min-label propagation: every player takes the smallest label among itself
-    and its opponents until no label changes.
-    """
+    """Connected components of the played-each-other graph, labelled by their smallest id."""
     h = player_ids(headers(feed_events(raw, fields=HEADER_FIELDS))).select(
         F.col("player_a_num").alias("a"), F.col("player_b_num").alias("b")
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    links = h.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        h.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    links = cut_lineage(links)
-    labels = cut_lineage(
-        h.select(F.col("a").alias("player_id")).unionByName(h.select(F.col("b").alias("player_id")))
-        .distinct().withColumn("label", F.col("player_id"))
-    )
-    state = RoundState(raw.sparkSession, "player-groups")
-    while True:
-        offered = links.join(labels.select(F.col("player_id").alias("src"), "label"), "src").groupBy("dst").agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offered.withColumnRenamed("dst", "player_id"), "player_id", "left").select(
-            "player_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        new = state.keep("labels", new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
+    labels = _linked_players(h, RoundState(raw.sparkSession, "player-groups"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("player_id", F.col("label").alias("group_id"),
                                                 F.col("size").cast("bigint"))

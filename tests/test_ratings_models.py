@@ -157,6 +157,28 @@ def test_score_replay_flags_one_place_for_a_missing_scorer(spark):
         assert [r["message_id"] for r in got if not (r["points_agree"] and r["games_agree"] and r["sets_agree"])] == [missing] * bool(missing)
 
 
+@pytest.mark.parametrize("block", [7, 50_000])
+def test_elo_takes_few_rounds_for_a_long_chain_of_matches(spark, monkeypatch, block):
+    # Made-up results: two groups of players, the first with 40 matches of one player in a row.
+    rng = random.Random(6)
+    results = [(1, rng.randrange(2, 6)) for _ in range(40)] + [tuple(rng.sample(range(10, 14), 2)) for _ in range(10)]
+    matches = [(f"m{i:02}", i + 1, a, b, rng.choice((a, b))) for i, (a, b) in enumerate(results)]
+    rating = {}
+    for _, _, a, b, w in matches:
+        ra, rb = rating.get(a, 1500.0), rating.get(b, 1500.0)
+        won = 32 * ((w == a) - 1 / (1 + 10 ** ((rb - ra) / 400)))
+        rating[a], rating[b] = ra + won, rb - won
+    kept, keep = [], ratings.RoundState.keep
+    monkeypatch.setattr(ratings.RoundState, "keep", lambda self, name, df: kept.append(name) or keep(self, name, df))
+    monkeypatch.setattr(ratings, "BLOCK_MATCHES", block)
+    monkeypatch.setattr(ratings, "staged_events", lambda raw, fields: raw)
+    monkeypatch.setattr(ratings, "_decided_in_order", lambda events: events)
+    table = spark.createDataFrame(matches, "match_id string, pos bigint, a bigint, b bigint, w bigint")
+    got = {r.player_id: r.rating for r in ratings.player_elo(table).collect()}
+    assert got == pytest.approx(rating)
+    assert kept.count("ratings") == 1 + -(-40 // block)
+
+
 @pytest.mark.parametrize("job,label", [("point_win_model", "server_won"), ("match_outcome_model", "a_won")])
 def test_outcome_models_score_every_row_and_beat_chance(spark, job, label):
     from conftest import data_root
