@@ -13,6 +13,7 @@ from courtline.functions.flatten import flatten_struct
 from courtline.functions.payload import parse_strict, with_payload
 from courtline.functions.schema_infer import infer_json_schema, schema_rows
 from courtline.plans import ingest, players
+from courtline.sources import csv_export
 from courtline.sources.csv_export import read_csv_strings, read_feed_csv_typed, write_csv
 
 FEED = "_c0 bigint, match_id string, message_id string, match_element string, ingest_ts timestamp"
@@ -92,6 +93,16 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
         assert typed[i].ingest_ts == rows[i][4]
 
 
+def test_csv_export_splits_what_one_task_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "FILE_ROWS", 10)
+    # Made-up payloads with a newline inside, all in one partition.
+    df = spark.createDataFrame([(i, "m", str(i), f"a\n{i}", T0) for i in range(95)], FEED).coalesce(1)
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_feed_csv_typed(spark, str(tmp_path / "csv"))
+    assert len(back.inputFiles()) == 10
+    assert sorted(map(tuple, back.collect())) == [(i, "m", i, f"a\n{i}", T0) for i in range(95)]
+
+
 def test_sorted_export_orders_numbers_numerically(spark):
     rows = [(0, "a", "10", None, T0), (1, "a", "9", None, T0), (2, "a", None, None, T0), (3, "a", " 9", None,
             T0 - dt.timedelta(seconds=1)), (4, "b", "1", None, T0), (5, "a", "x", None, T0)]
