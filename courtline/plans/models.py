@@ -24,6 +24,7 @@ from courtline.plans.feed import HEADER_FIELDS, MESSAGE_ORDER, decided_matches,
 from courtline.plans.scores import last_scored
 from courtline.schema import ACE, DOUBLE_FAULT, OUTCOME_TYPES, TEAM_A, TEAM_B
 from courtline.sources.tables import read_match_feed, read_players
+from courtline.workspace import materialize
 
 HOLDOUT_BUCKETS = 5
 
@@ -42,9 +43,10 @@ def fit_and_score(rows: DataFrame, label: str, categorical: list[str], numeric:
     """Train logistic regression on the ``train`` split and score every row.
 
     Adds ``probability`` (of label 1). Null categories get their own index;
-    null numbers become 0 with a ``<name>_missing`` indicator.
+    null numbers become 0 with a ``<name>_missing`` indicator. The rows are
+    written once, as indexing, training and scoring each read them.
     """
-    filled = rows
+    rows = filled = materialize(rows, "model-rows")
     nums = []
     for c in numeric:
         filled = filled.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(
@@ -73,10 +75,13 @@ def _server_relative(points_a: Column, points_b: Column, server: Column) -> tupl
     return mine, theirs
 
 
-def serve_rows(raw: DataFrame, players: DataFrame) -> DataFrame:
-    """Every serve (a fault or a scored point) with its serve number, the score
-    before it, match context and the server's registered hand and country."""
-    events = staged_events(raw, fields=["server.team", "details", "score", *HEADER_FIELDS])
+#: What the serve models read of a payload.
+SERVE_FIELDS = ("server.team", "details", "score", *HEADER_FIELDS)
+
+
+def serve_rows(events: DataFrame, players: DataFrame) -> DataFrame:
+    """Every serve (a fault or a scored point) of the staged ``events`` with its serve number,
+    the score before it, match context and the server's registered hand and country."""
     scored = F.col("event_type") == "PointScored"
     ev = events.where(F.col("event_type").isin(*OUTCOME_TYPES)).select(
         "match_id", "message_id", "event_type",
@@ -118,7 +123,7 @@ def ace_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Chance that each serve is an ace, from server side, serve number, score before
     the serve, set number, tie-break, match length and the server's hand and country."""
     # The point scored by a double fault follows its second fault and is no serve of its own.
-    rows = serve_rows(raw, players).where((F.col("event_type") == "PointFault") | ~F.col("point_type").eqNullSafe(DOUBLE_FAULT))
+    rows = serve_rows(staged_events(raw, fields=SERVE_FIELDS), players).where((F.col("event_type") == "PointFault") | ~F.col("point_type").eqNullSafe(DOUBLE_FAULT))
     rows = rows.withColumn("is_ace", ((F.col("event_type") == "PointScored") & (F.col("point_type") == ACE))
                            .cast("double")).withColumn("split", split_of(F.col("match_id")))
     scored = fit_and_score(
@@ -155,10 +160,11 @@ def _player_history(events: DataFrame) -> DataFrame:
 def point_win_model(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Chance that the server wins each point, from serve number, the game score before
     the point and the server's service record in earlier matches."""
-    rows = serve_rows(raw, players).where(
+    events = staged_events(raw, fields=SERVE_FIELDS)
+    rows = serve_rows(events, players).where(
         (F.col("event_type") == "PointScored") & F.col("server_team").isin(TEAM_A, TEAM_B)
         & F.col("scored_by").isin(TEAM_A, TEAM_B))
-    hist = _player_history(staged_events(raw, fields=["server.team", "details.scoredBy", *HEADER_FIELDS])).select(
+    hist = _player_history(events).select(
         "match_id", F.col("side").alias("server_team"), "prior_served", "prior_won")
     rows = rows.join(hist, ["match_id", "server_team"], "left")
     rows = rows.withColumn("server_won", (F.col("scored_by") == F.col("server_team")).cast("double")).withColumn(

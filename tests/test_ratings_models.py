@@ -193,6 +193,13 @@ def test_outcome_models_score_every_row_and_beat_chance(spark, job, label):
     assert BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label).evaluate(judged) > 0.5
 
 
+def test_point_win_model_parses_the_feed_once(spark, sf001, monkeypatch):
+    parses, staged = [], models.staged_events
+    monkeypatch.setattr(models, "staged_events", lambda raw, fields: parses.append(fields) or staged(raw, fields))
+    models.point_win_model_job(spark, sf001)
+    assert len(parses) == 1
+
+
 def test_ace_model_scores_every_serve_and_beats_chance(spark):
     from conftest import data_root
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
