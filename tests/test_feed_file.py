@@ -9,7 +9,8 @@ import pytest
 
 from courtline.plans.feed_file import SECOND_SERVES, process_feed_file
 from courtline.plans import ledgers
-from courtline.sources.csv_export import read_csv_by_name, write_csv
+from courtline.sources import csv_export
+from courtline.sources.csv_export import read_csv_by_name, read_feed_csv_by_name, write_csv
 from oracle import assert_same, rows_of
 
 #: A short match made up for the test: a repeated message, a fault, an ace, a won set, a cut payload.
@@ -79,6 +80,44 @@ def test_files_with_different_headers_are_not_mixed(spark):
         read_csv_by_name(spark, os.path.dirname(path), ["a", "b"]).collect()
 
 
+@pytest.fixture
+def small_parts(spark, monkeypatch):
+    """Reads every CSV file as a large one, in parts of 400 bytes."""
+    monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+#: Fields made up for the test: line breaks, blank lines, quotes, commas and spaces in many places.
+FIELDS = [None, "", " ", "a\nb", "\n", "\n\n", '"', '""', '"\n"', 'say ""\n"hi", he said\n', "a\r\nb", "x,y", " padded ", "é\n" * 60, "\\", '\\"']
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_is_read_in_parts(spark, small_parts, monkeypatch, end):
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    rows = [(str(i), a, b) for i, (a, b) in enumerate((a, b) for a in FIELDS for b in FIELDS)]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "large.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(end + 'n,"b",A' + end + end.join(",".join((n, quoted(b), quoted(a))) for n, a, b in rows) + end + end)
+    parts = read_csv_by_name(spark, path, ["n", "a", "b"], position="at")
+    assert parts.rdd.getNumPartitions() > 1
+    got = [tuple(r)[:3] for r in sorted(parts.collect(), key=lambda r: r["at"])]
+    assert got == [tuple(v and v.replace(end, "\n") for v in row) for row in rows]
+    monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 2**20)
+    assert rows_of(read_csv_by_name(spark, path, ["n", "a", "b"])) == got
+
+
+def test_large_files_keep_header_checks_and_row_order(spark, small_parts):
+    path = write(["message_id", "match_id", "match_element"], [(i, "7", "a\nb") for i in range(99)])
+    rows = read_feed_csv_by_name(spark, path).orderBy("_c0").collect()
+    assert [(r.message_id, r.match_element) for r in rows] == [(str(i), "a\nb") for i in range(99)]
+    with open(path.replace("feed", "more"), "w", encoding="utf-8") as file:
+        file.write("match_id,message_id,match_element\n3,4,5\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_feed_csv_by_name(spark, os.path.dirname(path)).collect()
+
+
 def test_same_ledger_as_from_the_table(spark, sf0001):
     raw = spark.read.parquet(os.path.join(sf0001, "match_feed.parquet"))
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
