@@ -9,11 +9,11 @@ reach, with the bytes that they have before the anchor.
 
 Each task sorts the suffixes of a slice of texts and sends them as front-coded
 runs: only what differs from the suffix before is stored. The runs of one part
-of all anchors are merged by a loser tree. It knows how much each contender
-shares with the last winner, so that it compares only what follows. In the merged
-order a suffix shares most with one of its neighbours, and strings that reach
-further than that occur once. The strings that are left are told apart by a hash
-of 64 bits; the least identifier of each decides.
+of all anchors are merged by loser trees. They know how much each contender
+shares with the last winner, so that only those that share equally much are
+compared. In the merged order a suffix shares most with one of its neighbours, and
+strings that reach further than that occur once. The strings that are left are
+told apart by a hash of 64 bits; the least identifier of each decides.
 
 A passage that many documents share is one suffix in each run, however many of a
 slice's documents have it. A part is held in memory by one task, so the number of
@@ -44,13 +44,15 @@ SHORT = 8
 #: Most bytes that a string has before its anchor.
 BEFORE = LENGTH - SHORT
 #: Bytes of text whose suffixes make a run, and bytes whose anchors are sought at a time.
-RUN_BYTES, BLOCK_BYTES = 10_000_000, 1_000_000
+RUN_BYTES, BLOCK_BYTES = 10_000_000, 30_000
 #: Parts that a task merges one after the other, and the most bytes of text whose anchors make a part on average.
 PARTS_EACH, PART_BYTES = 4, 8_000_000
 #: A suffix is compared by words of eight bytes.
 WORDS = -(-LENGTH // 8)
+#: Suffixes that a loser tree merges, about.
+STRETCH = 128
 #: Suffixes whose strings are compared at a time.
-AT_ONCE = 8_000
+AT_ONCE = 2_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -77,27 +79,29 @@ def string_hashes(data: np.ndarray) -> np.ndarray:
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, anchor, first and last start of each stretch of strings that have one anchor."""
-    found, texts = [np.zeros((4, 0), np.int64)], np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-    for low in range(0, len(data) - LENGTH + 1, BLOCK_BYTES):
-        eights = _eights(data[low: low + BLOCK_BYTES + LENGTH - 1])
-        short = mix(eights)
+    n = max(0, len(data) - LENGTH + 1)
+    anchor, new = np.empty(n, np.int32), np.ones(n, bool)
+    for low in range(0, n, BLOCK_BYTES):
+        short = mix(_eights(data[low: low + BLOCK_BYTES + LENGTH - 1]))
         # The place stands in the low half: of equal short strings the first one counts.
         least, width = short & ~_LOW | np.arange(len(short), dtype=np.uint64), 1
         while width * 2 <= BEFORE + 1:
             least, width = np.minimum(least[:-width], least[width:]), width * 2
         if rest := BEFORE + 1 - width:
             least = np.minimum(least[:-rest], least[rest:])
-        starts, text = np.arange(low, low + len(least)), texts[low: low + len(least)]
-        inside = starts + LENGTH <= bounds[text + 1]
-        starts, text, anchor = starts[inside], text[inside], (least[inside] & _LOW).astype(np.int64) + low
-        new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-        if len(new):
-            found.append(np.array([text[new], anchor[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]]))
-    return tuple(np.concatenate(found, axis=1))
+        anchor[low: low + BLOCK_BYTES] = (least & _LOW).astype(np.int32) + low
+    np.not_equal(anchor[1:], anchor[:-1], out=new[1:])
+    # Strings that would end in the next text are stretches of their own, which are left out.
+    for starts in (bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - LENGTH + 1)):
+        new[starts[starts < n]] = True
+    first = np.flatnonzero(new)
+    last, text = np.append(first, n)[1:] - 1, np.searchsorted(bounds, first, "right") - 1
+    inside = first + LENGTH <= bounds[text + 1]
+    return text[inside], anchor[first[inside]].astype(np.int64), first[inside], last[inside]
 
 
 def _shrink(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=1).compress(data, asbytes=True)
 
 
 def _restore(small: bytes) -> bytes:
@@ -144,7 +148,7 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     own = _own(after[order], before[order], same)
     ids, keys = (batch.column(c).to_numpy() for c in ("id", "text_key"))
     out = []
-    for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
+    for a, b in zip(cuts, np.append(cuts, len(part))[1:], strict=True):
         here = order[a:b]
         texts, number = np.unique(text[here], return_inverse=True)
         out.append((int(part[a]), _pack(np.diff(ids[texts], prepend=0)), _pack(keys[texts]), _pack(number.astype(np.uint32)),
@@ -155,59 +159,66 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> pa.RecordBatch:
 
 
 def merge_runs(runs: list[np.ndarray], shared: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge sorted ``runs`` of suffixes (rows of ``WORDS`` numbers) by a loser tree.
+    """Merge sorted ``runs`` of suffixes (rows of ``WORDS`` numbers) by loser trees.
 
     ``shared`` says how many words each suffix has in common with the one before
     it in its run. Returns the run of each suffix in merged order, and how many
     words it has in common with the one before it there.
+
+    The merged order is cut into stretches of about equal length. Each has a tree,
+    and all trees take a step at a time together.
     """
-    leaves = 1 << max(1, (len(runs) - 1).bit_length())
-    words = [memoryview(np.ascontiguousarray(r, np.uint64).ravel()) for r in runs] + [memoryview(b"")] * (leaves - len(runs))
-    # After its last suffix a run shares -1 words, less than all others.
-    known = [iter([*s.tolist(), -1]) for s in shared] + [iter([-1])] * (leaves - len(runs))
-    at, common, losers = [0] * leaves, [next(k, -1) for k in known], [0] * leaves
-    order, counts = [], []
-
-    def play(a: int, b: int) -> tuple[int, int]:
-        """Winner and loser of two runs that share equally much with the last winner; the loser learns what it shares with this one."""
-        n = common[a]
-        if n >= 0:
-            x, y, i, j = words[a], words[b], at[a], at[b]
-            while n < WORDS and x[i + n] == y[j + n]:
-                n += 1
-            if n < WORDS and x[i + n] > y[j + n]:
-                a, b = b, a
-            common[b] = n
-        return a, b
-
-    best = [0] * leaves + list(range(leaves))
+    words, known = np.concatenate(runs).astype(np.uint64, copy=False), np.concatenate([*shared, [0]])
+    sizes = np.array([len(run) for run in runs])
+    ends, leaves = np.cumsum(sizes), 1 << max(1, (len(runs) - 1).bit_length())
+    keys = words.astype(">u8").view(f"S{WORDS * 8}").ravel()
+    # With many runs the stretches are longer, so that all trees together stay as small as the suffixes.
+    cuts = np.sort(keys[::max(STRETCH, leaves // 4) // 8])[8::8]
+    edges = np.zeros((leaves, len(cuts) + 2), np.int64)
+    for run, (a, b) in enumerate(zip(ends - sizes, ends, strict=True)):
+        edges[run] = [a, *(a + np.searchsorted(keys[a:b], cuts)), b]
+    lengths = np.diff(edges).sum(axis=0)
+    # The longest stretches come first, so that those not yet merged stay side by side.
+    longest = np.argsort(-lengths)
+    begin, lengths, trees = (np.cumsum(lengths) - lengths)[longest], lengths[longest], len(longest)
+    # A contender is a run within a stretch. These tell its next suffix, its end and the words it shares with the last winner.
+    at, end = edges[:, :-1][:, longest].ravel(), edges[:, 1:][:, longest].ravel()
+    # One that has no suffix left shares less than all others, and never as much as another one.
+    none = ~np.repeat(np.arange(leaves), trees)
+    common, losers = np.where(at < end, 0, none), np.zeros((leaves, trees), np.int64)
+
+    def play(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Winners and losers. Who shares more with the last winner comes first; only equals look at words, and the loser learns what it shares with this one."""
+        m, n = common[a], common[b]
+        second = n > m
+        if len(equal := np.flatnonzero(m == n)):
+            s, t = a[equal], b[equal]
+            x, y = words.take(at[s], axis=0), words.take(at[t], axis=0)
+            differs = (x != y).argmax(axis=1)
+            place = differs + np.arange(0, x.size, WORDS)
+            x, y = x.ravel()[place], y.ravel()[place]
+            second[equal] = x > y
+            common[np.where(x > y, s, t)] = np.where(x == y, WORDS, differs)
+        return np.where(second, b, a), np.where(second, a, b)
+
+    best = [*losers, *np.arange(leaves * trees).reshape(leaves, trees)]
     for node in range(leaves - 1, 0, -1):
-        a, b = best[2 * node], best[2 * node + 1]
-        best[node], losers[node] = play(a, b) if common[a] == common[b] else (a, b) if common[a] > common[b] else (b, a)
-    winner = best[1]
-    while (n := common[winner]) >= 0:
-        order.append(winner)
-        counts.append(n)
-        at[winner] += WORDS
-        n = common[winner] = next(known[winner])
-        node = winner + leaves >> 1
-        while node:
-            other = losers[node]
-            m = common[other]
-            # Who shares more with the last winner comes first; only equals look at words.
-            if m > n:
-                winner, losers[node], n = other, winner, m
-            elif m == n >= 0:
-                # As in play, without the cost of a call for each node.
-                x, y, i, j = words[winner], words[other], at[winner], at[other]
-                while m < WORDS and x[i + m] == y[j + m]:
-                    m += 1
-                if m < WORDS and x[i + m] > y[j + m]:
-                    winner, other = other, winner
-                    losers[node] = other
-                common[other] = m
+        best[node], losers[node] = play(best[2 * node], best[2 * node + 1])
+    winner, losers = best[1], losers.ravel()
+    order, counts = np.empty((2, len(words)), np.int64)
+    for step, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        winner = winner[:n]
+        order[begin[:n] + step], counts[begin[:n] + step] = at[winner], common[winner]
+        at[winner] += 1
+        common[winner] = np.where(at[winner] < end[winner], known[at[winner]], none[winner])
+        node = winner // trees + leaves >> 1
+        while node[0]:
+            place = node * trees + np.arange(n)
+            winner, losers[place] = play(winner, losers[place])
             node >>= 1
-    return np.array(order, np.int64), np.array(counts, np.int64)
+    begin = begin[(lengths > 0) & (begin > 0)]
+    counts[begin] = (words[order[begin]] != words[order[begin - 1]]).argmax(axis=1)
+    return np.repeat(np.arange(len(runs)), sizes)[order], counts
 
 
 def _read_runs(runs: list[dict]) -> tuple[np.ndarray, ...]:
@@ -217,21 +228,19 @@ def _read_runs(runs: list[dict]) -> tuple[np.ndarray, ...]:
     own = _own(after, before, same)
     rows = np.zeros(own.shape, np.uint8)
     rows[own] = column("bytes", np.uint8)
-    numbers = np.arange(len(rows), dtype=np.int32)
-    # Side by side in memory, the bytes of one place are read much faster.
-    places = np.ascontiguousarray(rows.T)
-    for place, column_bytes in enumerate(places):
-        # The first suffix of a run shares nothing, so no run reads from another.
-        column_bytes[:] = column_bytes[np.maximum.accumulate(np.where(same <= place, numbers, 0))]
-    rows = np.ascontiguousarray(places.T)
+    # The first suffix of a run shares nothing, so no run reads from another.
+    whole, width = memoryview(rows.ravel()), rows.shape[1]
+    for at, shared in zip(range(0, rows.size, width), same.tolist(), strict=True):
+        if shared:
+            whole[at: at + shared] = whole[at - width: at - width + shared]
     texts = [_unpack(run["text"], np.uint32) for run in runs]
     ids = np.concatenate([np.cumsum(_unpack(run["ids"], np.int64))[text] for run, text in zip(runs, texts, strict=True)])
     keys = np.concatenate([_unpack(run["text_keys"], np.int64)[text] for run, text in zip(runs, texts, strict=True)])
     return rows, same, after.astype(np.int64), before.astype(np.int64), ids, keys, column("start", np.uint32).astype(np.int64)
 
 
-def _may_repeat(rows: np.ndarray, same: np.ndarray, before: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which suffixes have a string that reaches no further than what they share with another suffix; runs begin at ``first``."""
+def _reach(rows: np.ndarray, same: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many bytes from its anchor on each suffix shares with the one most like it; runs begin at ``first``."""
     new = same < LENGTH
     padded = np.zeros((int(new.sum()), WORDS * 8), np.uint8)
     padded[:, :LENGTH] = rows[new, :LENGTH]
@@ -251,26 +260,24 @@ def _may_repeat(rows: np.ndarray, same: np.ndarray, before: np.ndarray, first: n
     reach[1:] = both
     reach[:-1] = np.maximum(reach[:-1], both)
     suffix = np.cumsum(new) - 1
-    reach = reach[merged][suffix]
-    several = np.bincount(suffix)[suffix] > 1
-    return several | (reach + before >= LENGTH)
+    return np.where(np.bincount(suffix) > 1, LENGTH, reach[merged])[suffix]
 
 
 def _repeats(runs: list[dict]) -> Iterator[pa.RecordBatch]:
     """Of the runs of one part, the spans of strings that an earlier document has."""
     rows, same, after, before, ids, keys, begins = _read_runs(runs)
     first = np.cumsum([0, *(int.from_bytes(run["same"][:8], "little") for run in runs[:-1])])
-    may = _may_repeat(rows, same, before, first)
+    # A string that goes on beyond what its suffix shares with another one occurs once.
+    after = np.minimum(after, _reach(rows, same, first))
     # Suffixes that are equal to the one before in all bytes have the same strings, if as many.
     new = (same < rows.shape[1]) | (np.diff(after, prepend=0) != 0) | (np.diff(before, prepend=0) != 0)
     distinct = np.cumsum(new) - 1
     heads = np.flatnonzero(new)
     least = np.minimum.reduceat(ids, heads)
-    kept = np.logical_or.reduceat(may, heads)
-    counts = np.where(kept, (after + before)[heads] - LENGTH + 1, 0)
+    counts = np.maximum((after + before)[heads] - LENGTH + 1, 0)
     slots = np.cumsum(counts) - counts
     hashes = np.zeros(int(counts.sum()), np.uint64)
-    chosen = np.flatnonzero(kept)
+    chosen = np.flatnonzero(counts)
     for low in range(0, len(chosen), AT_ONCE):
         some = chosen[low: low + AT_ONCE]
         at = heads[some]
@@ -287,7 +294,7 @@ def _repeats(runs: list[dict]) -> Iterator[pa.RecordBatch]:
     if len(cuts):
         by_slot = np.repeat(least, counts)[order]
         owner[order] = np.repeat(np.minimum.reduceat(by_slot, cuts), np.diff(np.append(cuts, len(order))))
-    entries = np.flatnonzero(kept[distinct])
+    entries = np.flatnonzero(counts[distinct])
     for low in range(0, len(entries), AT_ONCE):
         some = entries[low: low + AT_ONCE]
         n = counts[distinct[some]]
@@ -323,6 +330,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = map_texts(keyed.drop("doc_id"), "text", RUN, lambda batch: sorted_runs(batch, parts), RUN_BYTES)
     spans = runs.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part").mapInArrow(_merged, "id long, text_key long, start long, end long")
     spans = state.keep("spans", spans.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    # The shuffled runs are no longer needed. Spark deletes such files when the JVM of its driver collects garbage.
+    docs.sparkSession.sparkContext._jvm.System.gc()
 
     def shrink(batch: pa.RecordBatch) -> pa.RecordBatch:
         small = pa.array([_shrink(text.encode()) for text in batch.column("text").to_pylist()], pa.binary())

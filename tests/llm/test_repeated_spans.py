@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from courtline.llm import repeated_spans
 
@@ -50,6 +51,30 @@ def test_merge_of_runs():
         assert counts.tolist() == [0, *map(common, merged, merged[1:])]
 
 
+def test_merge_in_many_stretches(monkeypatch):
+    monkeypatch.setattr(repeated_spans, "STRETCH", 8)
+    test_merge_of_runs()
+
+
+def test_short_texts_have_no_suffixes():
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "text_key": [1, 2, 3], "text": ["abc", "", "abc"]})
+    assert repeated_spans.sorted_runs(batch, 4).num_rows == 0
+
+
+def test_only_strings_within_shared_bytes_are_hashed(monkeypatch):
+    # Made-up texts that begin with the same string and go on differently from its end.
+    rng, size = random.Random(4), repeated_spans.LENGTH
+    shared = "".join(rng.choices("abcdefgh", k=size))
+    texts = [shared + chr(ord("A") + i) + "".join(rng.choices("ijklmnopqrstuvwxyz", k=300)) for i in range(20)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(20)), "text_key": list(range(20)), "text": texts})
+    hashed, hashes = [], repeated_spans.string_hashes
+    monkeypatch.setattr(repeated_spans, "string_hashes", lambda data: hashed.append(len(data)) or hashes(data))
+    runs = [run for part in (batch.slice(0, 10), batch.slice(10)) for run in repeated_spans.sorted_runs(part, 1).to_pylist()]
+    found = [row for spans in repeated_spans._repeats(runs) for row in spans.to_pylist()]
+    assert sorted((r["id"], r["start"], r["end"]) for r in found) == [(i, 0, size) for i in range(1, 20)]
+    assert sum(hashed) == 20 * size
+
+
 def test_made_up_texts(spark, tmp_path):
     # Made-up texts that share passages around the least length, repeat themselves and hold wide characters.
     rng = random.Random(9)
